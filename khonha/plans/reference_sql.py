@@ -1,0 +1,100 @@
+"""Brute-force SQL statements of what the search jobs compute, for DuckDB.
+
+Each statement reads the raw input tables by name and states the result of
+one job without any of the job's blocking or pruning: every query meets
+every corpus row.  The test suite runs them in DuckDB and compares.
+"""
+
+# Sellable catalog: the latest qualifying row per product id.
+ELIGIBLE_CTE = """
+eligible AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC) AS rn
+    FROM product_catalog
+    WHERE product_photo IS NOT NULL AND product_price > 0)
+  WHERE rn = 1
+)"""
+
+# Signed trigram hashing of every text in the CTE named {texts}: one row per
+# (text, bucket) with a non-zero sum, plus squared norms per text.
+HASH_VECTOR_CTE = """
+grams_{name} AS (
+  SELECT text, unnest(list_transform(
+           range(1, length(' ' || lower(text) || ' ') - 1),
+           lambda i: substring(' ' || lower(text) || ' ', i, 3))) AS g
+  FROM (SELECT DISTINCT text FROM {texts} WHERE text IS NOT NULL)
+),
+hv_{name} AS (
+  SELECT text, h % 64 AS b, sum(CASE WHEN h % 128 < 64 THEN 1 ELSE -1 END) AS v
+  FROM (SELECT text, ('0x' || substr(md5(g), 1, 8))::BIGINT AS h FROM grams_{name})
+  GROUP BY text, b
+),
+n2_{name} AS (SELECT text, sum(v * v) AS n2 FROM hv_{name} GROUP BY text)"""
+
+
+def hash_vectors(name: str, texts: str) -> str:
+    return HASH_VECTOR_CTE.format(name=name, texts=texts)
+
+
+# All-pairs cosine of query texts {q} against corpus {c} (cid, text), ranked.
+TOP_K_CTE = """
+dots_{name} AS (
+  SELECT a.text AS qtext, b.text AS ctext, sum(a.v * b.v) AS dot
+  FROM hv_{q} a JOIN hv_{c} b ON a.b = b.b
+  GROUP BY 1, 2
+),
+scored_{name} AS (
+  SELECT q.text AS qtext, c.cid,
+         CASE WHEN coalesce(nq.n2, 0) = 0 OR coalesce(nc.n2, 0) = 0 THEN 0.0
+              ELSE coalesce(d.dot, 0)::DOUBLE / sqrt((nq.n2 * nc.n2)::DOUBLE) END AS score
+  FROM (SELECT DISTINCT text FROM {qtexts} WHERE text IS NOT NULL) q
+  CROSS JOIN {corpus} c
+  LEFT JOIN dots_{name} d ON d.qtext = q.text AND d.ctext = c.text
+  LEFT JOIN n2_{q} nq ON nq.text = q.text
+  LEFT JOIN n2_{c} nc ON nc.text = c.text
+),
+ranked_{name} AS (
+  SELECT * FROM (
+    SELECT qtext, cid, score,
+           row_number() OVER (PARTITION BY qtext ORDER BY score DESC, cid) AS rank
+    FROM scored_{name})
+  WHERE rank <= {k}
+)"""
+
+
+def top_k(name: str, q: str, c: str, qtexts: str, corpus: str, k: int) -> str:
+    return TOP_K_CTE.format(name=name, q=q, c=c, qtexts=qtexts, corpus=corpus, k=k)
+
+
+def _keyword_report(corpus_text: str) -> str:
+    return f"""
+WITH {ELIGIBLE_CTE},
+kw AS (
+  SELECT row_number() OVER (ORDER BY source_no, row_no) - 1 AS qid, keyword AS text
+  FROM keyword_lists
+),
+corpus AS ({corpus_text}),
+{hash_vectors('q', 'kw')},
+{hash_vectors('c', 'corpus')},
+{top_k('s', 'q', 'c', 'kw', 'corpus', 10)}
+SELECT kw.qid::BIGINT AS "index", kw.text AS keyword,
+       coalesce(list(r.cid::BIGINT ORDER BY r.rank) FILTER (WHERE r.cid IS NOT NULL), [])
+         AS corpus_ids,
+       coalesce(list(r.score ORDER BY r.rank) FILTER (WHERE r.cid IS NOT NULL), [])
+         AS scores,
+       coalesce(list(e.product_name_th ORDER BY r.rank) FILTER (WHERE r.cid IS NOT NULL), [])
+         AS product_name_ths,
+       coalesce(list(e.merchant_id::BIGINT ORDER BY r.rank) FILTER (WHERE r.cid IS NOT NULL), [])
+         AS merchant_ids
+FROM kw
+LEFT JOIN ranked_s r ON r.qtext = kw.text
+LEFT JOIN eligible e ON e.product_id = r.cid
+WHERE kw.text IS NOT NULL
+GROUP BY kw.qid, kw.text
+"""
+
+
+# For every keyword row, the ten best sellable products by raw Thai name.
+KEYWORD_NAME_REPORT_SQL = _keyword_report(
+    "SELECT product_id AS cid, product_name_th AS text FROM eligible "
+    "WHERE product_name_th IS NOT NULL")
