@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from khonha.session import reliable_checkpoint
+
 
 def dense_index(df: DataFrame, order: Sequence[Column | str], id_col: str,
                 partitions: int | None = None) -> DataFrame:
@@ -26,9 +28,8 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], id_col: str,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .checkpoint(eager=True))
+    ranged = reliable_checkpoint(df.repartitionByRange(n, *order_cols)
+                                 .sortWithinPartitions(*order_cols))
     local = (ranged.withColumn("_range", F.spark_partition_id())
              .withColumn("_local", F.monotonically_increasing_id()
                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,31 +40,45 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is read from ``spark.checkpoint.dir`` or from the context's checkpoint
     directory.  Jobs that cut lineage or keep streaming state write beneath
-    it, so it must be reachable from every executor.
+    it, so on a cluster it must be reachable from every executor and a
+    missing setting is an error.  A local-mode session without one (one
+    machine, as in tests) gets a fresh temporary folder.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared path")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a shared path")
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set(_CHECKPOINT_KEY, root)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` when none is set."""
-    try:
-        root = checkpoint_root(spark)
-    except RuntimeError:
-        root = fallback.rstrip("/")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not spark.conf.get(_CHECKPOINT_KEY, None) and \
+            not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.conf.set(_CHECKPOINT_KEY, fallback.rstrip("/"))
+    return checkpoint_root(spark)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name beneath the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint it survives the loss of the executors that
+    computed it, and its partitions and row order stay fixed for every later
+    read.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
