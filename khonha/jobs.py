@@ -200,7 +200,7 @@ def _report(spark, folder, input_type, export: bool) -> DataFrame:
     table = "search_report" if input_type == "name" else "search_report_name_desc"
     saved = report_plan.run_search_report(
         _t(spark, folder, "keyword_lists"), _t(spark, folder, "product_catalog"),
-        table, f"{root}/export" if export else None, input_type=input_type)
+        table, f"{root}/table", f"{root}/export" if export else None, input_type=input_type)
     return saved.select(*report_plan.REPORT_COLUMNS)
 
 

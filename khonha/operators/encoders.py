@@ -164,22 +164,28 @@ class ProjectedEncoder(Encoder):
         return len(self.matrix)
 
     def vector(self, text: Column) -> Column:
-        w = np.asarray(self.matrix, dtype=np.float64)
+        return project_vector(self.base.vector(text), self.matrix)
 
-        @pandas_udf("array<float>")
-        def project(vectors: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for series in vectors:
-                out = [None] * len(series)
-                idx = [i for i, v in enumerate(series) if v is not None]
-                if idx:
-                    x = np.stack([np.asarray(series.iloc[i], dtype=np.float64)
-                                  for i in idx])
-                    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
-                    y = (x @ w.T).astype(np.float32)
-                    for row, i in enumerate(idx):
-                        out[i] = y[row]
-                yield pd.Series(out, dtype=object)
-        return project(self.base.vector(text))
+
+def project_vector(vector: Column, matrix) -> Column:
+    """``W x / |x|`` as a native expression; null stays null, zero stays zero.
+
+    The matrix is a literal of the plan, one row per output element.
+    """
+    rows = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in matrix])
+
+    def apply(x: Column) -> Column:
+        def scaled(norm: Column) -> Column:
+            return F.transform(rows, lambda r: F.when(norm == 0, F.lit(0.0)).otherwise(
+                F.aggregate(F.zip_with(r, x, lambda a, b: a * b), F.lit(0.0),
+                            lambda acc, v: acc + v) / norm).cast("float"))
+        return _bind(F.sqrt(F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v * v)), scaled)
+    return F.when(vector.isNull(), F.lit(None).cast("array<float>")).otherwise(
+        _bind(vector.cast("array<double>"), apply))
+
+
+def _bind(value: Column, body) -> Column:
+    return F.transform(F.array(value), body)[0]
 
 
 def embed_column(df: DataFrame, text_col: str, encoder: Encoder | None = None,

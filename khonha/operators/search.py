@@ -129,8 +129,10 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    q = queries.select(query_key, vector)
-    c = corpus.select(corpus_key, vector)
+    # Fresh aliases: both sides may come from one plan, and shared attribute
+    # ids would let the cogroup prune one side's columns.
+    q = queries.select(F.col(query_key).alias(query_key), F.col(vector).alias(vector))
+    c = corpus.select(F.col(corpus_key).alias(corpus_key), F.col(vector).alias(vector))
     spark = queries.sparkSession
     if query_blocks is None or corpus_blocks is None:
         nq = q.select(query_key).count() if query_blocks is None else 0

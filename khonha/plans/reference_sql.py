@@ -98,3 +98,412 @@ GROUP BY kw.qid, kw.text
 KEYWORD_NAME_REPORT_SQL = _keyword_report(
     "SELECT product_id AS cid, product_name_th AS text FROM eligible "
     "WHERE product_name_th IS NOT NULL")
+
+
+# For every keyword row, the ten best sellable products by cleaned prompt.
+PROMPT_TEXT = """
+'This product is ' || coalesce(product_name_th, 'None')
+|| CASE WHEN coalesce(product_name_en, '') <> '' THEN ' or ' || product_name_en ELSE '' END
+|| CASE WHEN coalesce(product_description_th, '') <> '' OR coalesce(product_description_en, '') <> ''
+        THEN ' have the following description ' || concat_ws(' or ',
+             nullif(product_description_th, ''), nullif(product_description_en, ''))
+        ELSE '' END
+|| '.'"""
+
+CLEAN_PATTERN = ("[^A-Za-z1-9 \\x{0E01}-\\x{0E25}\\x{0E27}-\\x{0E3A}"
+                 "\\x{0E40}-\\x{0E4D}\\x{2018}\\x{2019}\\x{FEFF}]")
+
+
+def clean(expr: str) -> str:
+    return f"regexp_replace({expr}, '{CLEAN_PATTERN}', '', 'g')"
+
+
+KEYWORD_PROMPT_REPORT_SQL = _keyword_report(
+    f"SELECT product_id AS cid, {clean(PROMPT_TEXT)} AS text FROM eligible")
+
+ELIGIBLE_PRODUCTS_SQL = f"""
+WITH {ELIGIBLE_CTE}
+SELECT product_id, merchant_id, product_name_en, product_name_th, product_description_th,
+       product_description_en, product_photo
+FROM eligible"""
+
+DISTINCT_PRODUCTS_SQL = """
+SELECT DISTINCT product_id, merchant_id, product_name_en, product_name_th,
+       product_description_th, product_description_en, product_photo
+FROM product_catalog WHERE product_photo IS NOT NULL AND product_price > 0"""
+
+CORPUS_NAMES_SQL = f"""
+WITH {ELIGIBLE_CTE}
+SELECT product_id::VARCHAR AS cid, product_name_th AS text FROM eligible
+WHERE product_name_th IS NOT NULL"""
+
+CORPUS_PROMPTS_SQL = f"""
+WITH {ELIGIBLE_CTE}
+SELECT product_id::VARCHAR AS cid, {clean(PROMPT_TEXT)} AS text FROM eligible"""
+
+CLEAN_NAMES_SQL = f"""
+SELECT name, {clean('name')} AS cleaned
+FROM (SELECT DISTINCT product_name_th AS name FROM product_catalog
+      WHERE product_name_th IS NOT NULL)"""
+
+PRODUCT_PROMPTS_SQL = f"""
+SELECT product_id, updated_at, {PROMPT_TEXT} AS prompt
+FROM (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_id, updated_at) AS rn
+        FROM product_catalog) WHERE rn = 1)"""
+
+JOINED_LOG_CTE = """
+joined AS (
+  SELECT l.search_term, p.product_id, p.product_name_en, p.product_name_th, l.shop_name
+  FROM search_history l JOIN product_catalog p ON TRY_CAST(l.menu_id AS BIGINT) = p.product_id
+)"""
+
+INTERACTIONS_CTE = JOINED_LOG_CTE + f""",
+cleaned AS (
+  SELECT search_term, product_id::VARCHAR AS product_id, product_name_en, product_name_th,
+         shop_name,
+         {clean("nullif(product_name_th, '')")} AS c_product_name_th,
+         {clean("nullif(product_name_en, '')")} AS c_product_name_en
+  FROM joined WHERE product_name_th IS NOT NULL
+),
+interactions AS (SELECT DISTINCT * FROM cleaned),
+sets AS (
+  SELECT search_term, list_sort(list(DISTINCT product_id::BIGINT)) AS product_ids,
+         count(*) AS count
+  FROM interactions WHERE search_term IS NOT NULL
+  GROUP BY search_term HAVING count(*) >= 10
+),
+qrels AS (
+  SELECT row_number() OVER (ORDER BY search_term) - 1 AS qid, search_term AS text,
+         product_ids, count, len(product_ids) AS n_relevant
+  FROM sets
+),
+judged AS (SELECT qid, unnest(product_ids) AS pid FROM qrels)"""
+
+JOIN_SEARCH_LOG_SQL = f"WITH {JOINED_LOG_CTE} SELECT * FROM joined"
+
+TRAINING_PAIRS_CTE = """
+pairs AS (
+  SELECT l.search_term AS anchor, p.product_name_th AS positive, p.product_id
+  FROM search_history l JOIN product_catalog p ON l.menu_id = p.product_id::VARCHAR
+)"""
+
+TRAINING_PAIRS_SQL = f"WITH {TRAINING_PAIRS_CTE} SELECT * FROM pairs"
+
+CLEAN_INTERACTIONS_SQL = f"WITH {INTERACTIONS_CTE} SELECT * FROM cleaned"
+
+DISTINCT_INTERACTIONS_SQL = f"WITH {INTERACTIONS_CTE} SELECT * FROM interactions"
+
+IMPLICATION_FLAGS_SQL = f"""
+WITH {INTERACTIONS_CTE}
+SELECT search_term, product_id, product_name_th, shop_name,
+       CASE WHEN search_term IS NOT NULL AND contains(product_name_th, search_term)
+            THEN 1 ELSE 0 END AS implication_flag
+FROM interactions"""
+
+SHOP_FLAGS_SQL = f"""
+WITH {INTERACTIONS_CTE}
+SELECT search_term, product_id, shop_name,
+       CASE WHEN search_term IS NOT DISTINCT FROM shop_name THEN 1 ELSE 0 END
+         AS search_shop_flag
+FROM interactions"""
+
+COUNT_SHOP_SEARCHES_SQL = f"""
+WITH {INTERACTIONS_CTE}
+SELECT coalesce(sum(CASE WHEN search_term IS NOT DISTINCT FROM shop_name THEN 1 ELSE 0 END),
+                0)::BIGINT AS n
+FROM interactions"""
+
+RELEVANCE_SETS_SQL = f"WITH {INTERACTIONS_CTE} SELECT * FROM sets"
+
+BUILD_QRELS_SQL = f"""
+WITH {INTERACTIONS_CTE}
+SELECT qid::BIGINT AS qid, text, n_relevant::BIGINT AS n_relevant FROM qrels"""
+
+BUILD_EVAL_SET_SQL = f"""
+WITH {INTERACTIONS_CTE}
+SELECT qid::BIGINT AS qid, text AS search_term, unnest(product_ids)::VARCHAR AS cid, count
+FROM qrels"""
+
+ASSIGN_QUERY_IDS_SQL = """
+SELECT search_term, (row_number() OVER (ORDER BY search_term) - 1)::BIGINT AS qid
+FROM (SELECT DISTINCT search_term FROM search_history WHERE search_term IS NOT NULL)"""
+
+MERGE_KEYWORDS_SQL = """
+SELECT (row_number() OVER (ORDER BY source_no, row_no) - 1)::BIGINT AS qid,
+       source_no, row_no, keyword
+FROM keyword_lists"""
+
+COUNT_DISTINCT_KEYWORDS_SQL = """
+SELECT count(*)::BIGINT AS n FROM (SELECT DISTINCT keyword FROM keyword_lists)"""
+
+ANCHOR_GROUPS_CTE = TRAINING_PAIRS_CTE + """,
+groups AS (
+  SELECT anchor, list_sort(list(DISTINCT product_id)) AS product_ids, count(*) AS count,
+         list_sort(list(DISTINCT positive) FILTER (WHERE positive IS NOT NULL)) AS positives
+  FROM pairs WHERE anchor IS NOT NULL
+  GROUP BY anchor HAVING count(*) > 1 AND anchor <> ' '
+)"""
+
+ANCHOR_GROUPS_SQL = f"""
+WITH {ANCHOR_GROUPS_CTE}
+SELECT anchor, product_ids, count, coalesce(positives, []) AS positives FROM groups"""
+
+UNREACHABLE_SQL = f"""
+WITH {ELIGIBLE_CTE}, {INTERACTIONS_CTE}
+SELECT j.qid::BIGINT AS qid, count(*)::BIGINT AS n_relevant,
+       count(*) FILTER (WHERE e.product_id IS NULL)::BIGINT AS n_unreachable
+FROM judged j
+LEFT JOIN (SELECT product_id FROM eligible WHERE product_name_th IS NOT NULL) e
+  ON e.product_id = j.pid
+GROUP BY j.qid"""
+
+TRAIN_EVAL_OVERLAP_SQL = f"""
+WITH {ANCHOR_GROUPS_CTE}, {INTERACTIONS_CTE}
+SELECT (SELECT count(*) FROM groups)::BIGINT AS anchors,
+       (SELECT count(*) FROM qrels)::BIGINT AS eval_terms,
+       (SELECT count(*) FROM groups g JOIN qrels q ON g.anchor = q.text)::BIGINT AS shared"""
+
+
+def _vector_list(name: str, texts: str) -> str:
+    """Dense 64-element FLOAT lists for the texts of ``texts`` (after hv_{name})."""
+    return f"""
+vec_{name} AS (
+  SELECT t.text, list(coalesce(h.v, 0)::FLOAT ORDER BY b.b) AS vector
+  FROM (SELECT DISTINCT text FROM {texts} WHERE text IS NOT NULL) t
+  CROSS JOIN range(64) AS b(b)
+  LEFT JOIN hv_{name} h ON h.text = t.text AND h.b = b.b
+  GROUP BY t.text
+)"""
+
+
+_NAME_CORPUS = ("corpus AS (SELECT product_id AS cid, product_name_th AS text FROM eligible "
+                "WHERE product_name_th IS NOT NULL)")
+
+_KEYWORD_HITS = f"""
+WITH {ELIGIBLE_CTE},
+kw AS (
+  SELECT row_number() OVER (ORDER BY source_no, row_no) - 1 AS qid, keyword AS text
+  FROM keyword_lists
+),
+{_NAME_CORPUS},
+{hash_vectors('q', 'kw')},
+{hash_vectors('c', 'corpus')},
+{top_k('s', 'q', 'c', 'kw', 'corpus', 10)},
+hits AS (
+  SELECT kw.qid::BIGINT AS qid, r.rank::INTEGER AS rank, r.cid::BIGINT AS cid, r.score
+  FROM kw JOIN ranked_s r ON r.qtext = kw.text
+)"""
+
+SEMANTIC_SEARCH_SQL = _KEYWORD_HITS + "\nSELECT qid, rank, cid, score FROM hits"
+
+ENRICH_HITS_SQL = _KEYWORD_HITS + """
+SELECT h.qid, h.cid, h.rank, h.score, e.product_name_th, e.merchant_id
+FROM hits h LEFT JOIN eligible e ON e.product_id = h.cid"""
+
+ATTACH_QUERIES_SQL = _KEYWORD_HITS + """
+SELECT h.qid, kw.text AS keyword, h.rank, h.cid, h.score
+FROM hits h LEFT JOIN kw ON kw.qid = h.qid"""
+
+COLLECT_RESULTS_SQL = _KEYWORD_HITS + """
+SELECT h.qid, list(h.cid ORDER BY h.rank) AS corpus_ids, list(h.score ORDER BY h.rank) AS scores,
+       list(e.product_name_th ORDER BY h.rank) AS product_name_ths,
+       list(e.merchant_id::BIGINT ORDER BY h.rank) AS merchant_ids
+FROM hits h LEFT JOIN eligible e ON e.product_id = h.cid
+GROUP BY h.qid"""
+
+EMBED_COLUMN_SQL = f"""
+WITH names AS (SELECT DISTINCT product_name_th AS text FROM product_catalog
+               WHERE product_name_th IS NOT NULL),
+{hash_vectors('n', 'names')},
+{_vector_list('n', 'names')}
+SELECT text, vector FROM vec_n"""
+
+EMBED_REQUESTS_SQL = f"""
+WITH {hash_vectors('r', 'embedding_requests')},
+{_vector_list('r', 'embedding_requests')}
+SELECT q.request_id, q.text, v.vector AS embeddings
+FROM embedding_requests q LEFT JOIN vec_r v ON v.text = q.text"""
+
+BACKFILL_SQL = f"""
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC) AS rn
+    FROM product_catalog) WHERE rn = 1
+),
+names AS (
+  SELECT nullif(product_name_th, '') AS text FROM latest
+  UNION SELECT nullif(product_name_en, '') FROM latest
+),
+{hash_vectors('n', 'names')},
+{_vector_list('n', 'names')}
+SELECT l.product_id, th.vector AS th_vector, en.vector AS en_vector
+FROM latest l
+LEFT JOIN vec_n th ON th.text = nullif(l.product_name_th, '')
+LEFT JOIN vec_n en ON en.text = nullif(l.product_name_en, '')"""
+
+USABLE_VECTORS_CTE = """
+latest_vec AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, lang
+                                 ORDER BY encoded_at DESC, vector DESC NULLS LAST) AS rn
+    FROM product_vectors) WHERE rn = 1
+),
+usable AS (SELECT * FROM latest_vec WHERE vector IS NOT NULL AND len(vector) = 64)"""
+
+
+def _cosine(a: str, b: str) -> str:
+    return (f"CASE WHEN list_inner_product({a}::DOUBLE[], {a}::DOUBLE[]) = 0 "
+            f"OR list_inner_product({b}::DOUBLE[], {b}::DOUBLE[]) = 0 THEN 0.0 "
+            f"ELSE list_inner_product({a}::DOUBLE[], {b}::DOUBLE[]) / "
+            f"sqrt(list_inner_product({a}::DOUBLE[], {a}::DOUBLE[]) * "
+            f"list_inner_product({b}::DOUBLE[], {b}::DOUBLE[])) END")
+
+
+COSINE_TOP_K_SQL = f"""
+WITH {USABLE_VECTORS_CTE},
+scored AS (
+  SELECT q.product_id AS query_id, c.product_id AS cid, {_cosine('q.vector', 'c.vector')} AS score
+  FROM (SELECT * FROM usable WHERE lang = 'en') q
+  CROSS JOIN (SELECT * FROM usable WHERE lang = 'th') c
+)
+SELECT query_id, rank::INTEGER AS rank, cid, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, cid) AS rank
+  FROM scored) WHERE rank <= 10"""
+
+NAME_VECTOR_AGREEMENT_SQL = f"""
+WITH {USABLE_VECTORS_CTE}
+SELECT t.product_id, {_cosine('t.vector', 'e.vector')} AS score, t.encoded_at AS th_at,
+       e.encoded_at AS en_at
+FROM (SELECT * FROM usable WHERE lang = 'th') t
+JOIN (SELECT * FROM usable WHERE lang = 'en') e ON e.product_id = t.product_id"""
+
+VECTOR_COVERAGE_SQL = f"""
+WITH {ELIGIBLE_CTE}, {USABLE_VECTORS_CTE},
+flags AS (
+  SELECT e.product_id,
+         EXISTS (SELECT 1 FROM usable u WHERE u.product_id = e.product_id AND u.lang = 'th')
+           AS has_th,
+         EXISTS (SELECT 1 FROM usable u WHERE u.product_id = e.product_id AND u.lang = 'en')
+           AS has_en
+  FROM eligible e
+)
+SELECT * FROM flags WHERE NOT has_th OR NOT has_en"""
+
+_EVAL_HITS = f"""
+WITH {ELIGIBLE_CTE}, {INTERACTIONS_CTE},
+{_NAME_CORPUS},
+{hash_vectors('q', 'qrels')},
+{hash_vectors('c', 'corpus')},
+{top_k('e', 'q', 'c', 'qrels', 'corpus', 100)},
+hits AS (SELECT q.qid, r.rank, r.cid FROM qrels q JOIN ranked_e r ON r.qtext = q.text),
+rel AS (
+  SELECT h.qid, h.rank, row_number() OVER (PARTITION BY h.qid ORDER BY h.rank) AS j
+  FROM hits h JOIN judged g ON g.qid = h.qid AND g.pid = h.cid
+),
+per AS (
+  SELECT q.qid, q.n_relevant AS r,
+         count(x.rank) FILTER (WHERE x.rank <= 10) AS h10,
+         min(x.rank) FILTER (WHERE x.rank <= 10) AS first10,
+         coalesce(sum(1.0 / log2(x.rank + 1)) FILTER (WHERE x.rank <= 10), 0) AS dcg,
+         coalesce(sum(x.j::DOUBLE / x.rank) FILTER (WHERE x.rank <= 100), 0) AS ap
+  FROM qrels q LEFT JOIN rel x ON x.qid = q.qid
+  GROUP BY q.qid, q.n_relevant
+)"""
+
+
+def _metric_sql(value: str) -> str:
+    return _EVAL_HITS + f"\nSELECT qid::BIGINT AS qid, ({value})::DOUBLE AS value FROM per"
+
+
+ACCURACY_SQL = _metric_sql("CASE WHEN h10 > 0 THEN 1.0 ELSE 0.0 END")
+PRECISION_SQL = _metric_sql("h10 / 10.0")
+RECALL_SQL = _metric_sql("h10::DOUBLE / r")
+MRR_SQL = _metric_sql("CASE WHEN first10 IS NULL THEN 0.0 ELSE 1.0 / first10 END")
+NDCG_SQL = _metric_sql(
+    "dcg / list_sum(list_transform(range(1, least(10, r) + 1), lambda i: 1.0 / log2(i + 1)))")
+MAP_SQL = _metric_sql("ap / least(100, r)")
+
+LOG_SEARCH_REPORT_SQL = f"""
+WITH {ELIGIBLE_CTE}, {INTERACTIONS_CTE},
+{_NAME_CORPUS},
+{hash_vectors('q', 'qrels')},
+{hash_vectors('c', 'corpus')},
+{top_k('e', 'q', 'c', 'qrels', 'corpus', 10)}
+SELECT q.qid::BIGINT AS qid, q.text AS search_term,
+       coalesce(list(r.cid::BIGINT ORDER BY r.rank) FILTER (WHERE r.cid IS NOT NULL), [])
+         AS corpus_ids,
+       coalesce(list(r.score ORDER BY r.rank) FILTER (WHERE r.cid IS NOT NULL), []) AS scores,
+       coalesce(list(e.product_name_th ORDER BY r.rank) FILTER (WHERE r.cid IS NOT NULL), [])
+         AS product_name_ths,
+       coalesce(list(e.merchant_id::BIGINT ORDER BY r.rank) FILTER (WHERE r.cid IS NOT NULL), [])
+         AS merchant_ids,
+       q.product_ids AS logged_ids,
+       count(r.cid) FILTER (WHERE list_contains(q.product_ids, r.cid))::INTEGER AS hits_relevant
+FROM qrels q
+LEFT JOIN ranked_e r ON r.qtext = q.text
+LEFT JOIN eligible e ON e.product_id = r.cid
+GROUP BY q.qid, q.text, q.product_ids"""
+
+ATTACH_LOGGED_CHOICE_SQL = f"""
+WITH {ELIGIBLE_CTE}, {INTERACTIONS_CTE},
+{_NAME_CORPUS},
+{hash_vectors('q', 'qrels')},
+{hash_vectors('c', 'corpus')},
+{top_k('e', 'q', 'c', 'qrels', 'corpus', 10)},
+lists AS (
+  SELECT q.qid, q.text, coalesce(list(r.cid::BIGINT ORDER BY r.rank)
+                                 FILTER (WHERE r.cid IS NOT NULL), []) AS corpus_ids
+  FROM qrels q LEFT JOIN ranked_e r ON r.qtext = q.text
+  GROUP BY q.qid, q.text
+)
+SELECT l.qid::BIGINT AS qid, i.search_term, i.product_id, i.shop_name, l.corpus_ids,
+       list_contains(l.corpus_ids, i.product_id::BIGINT) AS in_top
+FROM interactions i JOIN lists l ON l.text = i.search_term"""
+
+# Query name -> the statement that states its result.
+ORACLES = {
+    "search_report": KEYWORD_NAME_REPORT_SQL,
+    "search_report_prompt": KEYWORD_PROMPT_REPORT_SQL,
+    "eligible_products": ELIGIBLE_PRODUCTS_SQL,
+    "distinct_products": DISTINCT_PRODUCTS_SQL,
+    "build_corpus_names": CORPUS_NAMES_SQL,
+    "build_corpus_prompts": CORPUS_PROMPTS_SQL,
+    "clean_text": CLEAN_NAMES_SQL,
+    "product_prompt": PRODUCT_PROMPTS_SQL,
+    "join_search_log": JOIN_SEARCH_LOG_SQL,
+    "training_pairs": TRAINING_PAIRS_SQL,
+    "clean_interactions": CLEAN_INTERACTIONS_SQL,
+    "distinct_interactions": DISTINCT_INTERACTIONS_SQL,
+    "implication_flags": IMPLICATION_FLAGS_SQL,
+    "shop_search_flags": SHOP_FLAGS_SQL,
+    "count_shop_searches": COUNT_SHOP_SEARCHES_SQL,
+    "relevance_sets": RELEVANCE_SETS_SQL,
+    "build_qrels": BUILD_QRELS_SQL,
+    "build_eval_set": BUILD_EVAL_SET_SQL,
+    "assign_query_ids": ASSIGN_QUERY_IDS_SQL,
+    "merge_keywords": MERGE_KEYWORDS_SQL,
+    "count_distinct_keywords": COUNT_DISTINCT_KEYWORDS_SQL,
+    "anchor_groups": ANCHOR_GROUPS_SQL,
+    "unreachable_judgments": UNREACHABLE_SQL,
+    "train_eval_overlap": TRAIN_EVAL_OVERLAP_SQL,
+    "semantic_search": SEMANTIC_SEARCH_SQL,
+    "enrich_hits": ENRICH_HITS_SQL,
+    "attach_queries": ATTACH_QUERIES_SQL,
+    "collect_results": COLLECT_RESULTS_SQL,
+    "embed_column": EMBED_COLUMN_SQL,
+    "embed_text_requests": EMBED_REQUESTS_SQL,
+    "stream_text_requests": EMBED_REQUESTS_SQL,
+    "backfill_name_vectors": BACKFILL_SQL,
+    "cosine_top_k": COSINE_TOP_K_SQL,
+    "name_vector_agreement": NAME_VECTOR_AGREEMENT_SQL,
+    "vector_coverage": VECTOR_COVERAGE_SQL,
+    "accuracy_at_k": ACCURACY_SQL,
+    "precision_at_k": PRECISION_SQL,
+    "recall_at_k": RECALL_SQL,
+    "mrr_at_k": MRR_SQL,
+    "ndcg_at_k": NDCG_SQL,
+    "map_at_k": MAP_SQL,
+    "log_search_report": LOG_SEARCH_REPORT_SQL,
+    "attach_logged_choice": ATTACH_LOGGED_CHOICE_SQL,
+}

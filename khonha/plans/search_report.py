@@ -63,15 +63,17 @@ def search_report(keywords: DataFrame, catalog: DataFrame, encoder: Encoder | No
 
 
 def run_search_report(keywords: DataFrame, catalog: DataFrame, table: str,
-                      export_path: str | None = None, encoder: Encoder | None = None,
-                      k: int = 10, input_type: str = "name") -> DataFrame:
+                      table_path: str | None = None, export_path: str | None = None,
+                      encoder: Encoder | None = None, k: int = 10,
+                      input_type: str = "name") -> DataFrame:
     """Build the report, overwrite ``table`` and optionally export it as CSV.
 
     The table carries an ``input_type`` column so name and prompt reports
-    can share it.  Returns the saved table.
+    can share it; ``table_path`` stores it outside the warehouse folder.
+    Returns the saved table.
     """
     report = search_report(keywords, catalog, encoder, k, input_type)
-    save_table(report.withColumn("input_type", F.lit(input_type)), table)
+    save_table(report.withColumn("input_type", F.lit(input_type)), table, path=table_path)
     saved = keywords.sparkSession.table(table)
     if export_path:
         export_report(saved.drop("input_type"), export_path)
