@@ -317,13 +317,16 @@ def filter_runs_by_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_json_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Config documents with their known fields; reasons for malformed files
+    are written to a side table ``json_document_errors``."""
     docs = file_ops.read_json_documents(_files(spark, folder), "/configs/")
+    save_table(docs.where(~F.col("valid")).select("path", "error"), "json_document_errors",
+               path=scratch_path(spark, "json-errors"))
     return docs.select(
         "path", "valid",
         file_ops.json_field("document", "model_name", "string").alias("model_name"),
         file_ops.json_field("document", "batch_size", "integer").alias("batch_size"),
-        file_ops.json_field("document", "lang", "string").alias("lang"),
-        "error")
+        file_ops.json_field("document", "lang", "string").alias("lang"))
 
 
 # ---- vector store --------------------------------------------------------

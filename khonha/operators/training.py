@@ -121,51 +121,92 @@ def triplet_texts(negatives: DataFrame, eligible: DataFrame) -> DataFrame:
                    & F.col("negative").isNotNull()))
 
 
+def text_vectors(df: DataFrame, columns: list[str], encoder: Encoder | None = None) -> DataFrame:
+    """``(text, vector)`` for the distinct non-null texts of ``columns``.
+
+    Each text is encoded once however often it repeats; joins back to the
+    rows are broadcast when the table is small and skew-split otherwise.
+    """
+    encoder = encoder or HashingEncoder()
+    texts = None
+    for c in columns:
+        part = df.select(F.col(c).alias("text")).where(F.col("text").isNotNull())
+        texts = part if texts is None else texts.unionByName(part)
+    texts = texts.distinct()
+    return texts.select("text", encoder.vector(F.col("text")).alias("vector"))
+
+
+def with_vectors(df: DataFrame, columns: dict[str, str], encoder: Encoder | None = None
+                 ) -> DataFrame:
+    """Add a vector column per text column (``{text_col: vector_col}``)."""
+    vecs = text_vectors(df, list(columns), encoder)
+    out = df
+    for text_col, vec_col in columns.items():
+        v = vecs.select(F.col("text").alias(f"_{vec_col}_t"), F.col("vector").alias(vec_col))
+        out = out.join(v, out[text_col] == v[f"_{vec_col}_t"], "left").drop(f"_{vec_col}_t")
+    return out
+
+
 def triplet_loss(triplets: DataFrame, encoder: Encoder | None = None,
                  margin: float = 1.0) -> DataFrame:
     """Margin triplet loss ``max(|a-p| - |a-n| + margin, 0)``, Euclidean.
 
-    Returns one row: ``triplets``, ``mean_loss`` and ``positive_share``.
+    Identical triplets are counted first and each distinct text is encoded
+    once.  Returns one row: ``triplets``, ``mean_loss`` and ``positive_share``.
     """
-    encoder = encoder or HashingEncoder()
-    vecs = triplets.select(encoder.vector(F.col("anchor")).alias("a"),
-                           encoder.vector(F.col("positive")).alias("p"),
-                           encoder.vector(F.col("negative")).alias("n"))
+    counted = triplets.groupBy("anchor", "positive", "negative").agg(
+        F.count(F.lit(1)).alias("_n"))
+    vecs = with_vectors(counted, {"anchor": "a", "positive": "p", "negative": "n"}, encoder)
     loss = F.greatest(euclidean("a", "p") - euclidean("a", "n") + F.lit(margin), F.lit(0.0))
-    scored = vecs.select(loss.alias("loss"))
-    return scored.agg(F.count(F.lit(1)).alias("triplets"),
-                      F.avg("loss").alias("mean_loss"),
-                      F.avg((F.col("loss") > 0).cast("double")).alias("positive_share"))
+    scored = vecs.select("_n", loss.alias("loss"))
+    total = F.sum("_n")
+    return scored.agg(total.alias("triplets"),
+                      (F.sum(F.col("loss") * F.col("_n")) / total).alias("mean_loss"),
+                      (F.sum((F.col("loss") > 0).cast("long") * F.col("_n")) / total)
+                      .alias("positive_share"))
 
 
 def _pack(batch_size: int):
-    """First-fit packing of one shard: no string twice within a batch."""
+    """First-fit packing of one shard: no string twice within a batch.
+
+    Each triplet goes to the first open batch that holds none of its texts.
+    ``holding[t]`` counts the open batches that hold text ``t``; when it
+    equals the number of open batches the scan is skipped, so a text shared
+    by many triplets opens its new batches in constant time.
+    """
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_row", kind="stable")
-        batches: list[set] = []
+        members: list[set] = []
         sizes: list[int] = []
+        open_ids: list[int] = []
+        holding: dict = {}
         assigned = np.empty(len(pdf), dtype=np.int64)
-        open_from = 0
         for i, (a, p, n) in enumerate(zip(pdf["anchor"], pdf["positive"], pdf["negative"])):
             texts = {t for t in (a, p, n) if t is not None}
             placed = -1
-            for b in range(open_from, len(batches)):
-                if sizes[b] < batch_size and not (texts & batches[b]):
-                    placed = b
-                    break
+            if not any(holding.get(t, 0) >= len(open_ids) for t in texts):
+                for b in open_ids:
+                    if not (texts & members[b]):
+                        placed = b
+                        break
             if placed < 0:
-                batches.append(set())
+                members.append(set())
                 sizes.append(0)
-                placed = len(batches) - 1
-            batches[placed] |= texts
+                placed = len(members) - 1
+                open_ids.append(placed)
+            members[placed] |= texts
             sizes[placed] += 1
+            for t in texts:
+                holding[t] = holding.get(t, 0) + 1
+            if sizes[placed] >= batch_size:
+                open_ids.remove(placed)
+                for t in members[placed]:
+                    holding[t] -= 1
             assigned[i] = placed
-            while open_from < len(batches) and sizes[open_from] >= batch_size:
-                open_from += 1
         shard = int(pdf["_shard"].iloc[0]) if len(pdf) else 0
         return pd.DataFrame({"_row": pdf["_row"].to_numpy(), "_shard": shard,
-                             "_local": assigned, "_full": np.asarray(sizes)[assigned]
-                             >= batch_size})
+                             "_local": assigned,
+                             "_full": np.asarray(sizes)[assigned] >= batch_size})
     return pack
 
 

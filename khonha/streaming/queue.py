@@ -140,7 +140,8 @@ def reply_rows(embedded: DataFrame) -> DataFrame:
 def run_queue_worker(spark: SparkSession, source: str, replies_path: str,
                      rejected_path: str, checkpoint: str, encoder: Encoder | None = None,
                      max_files_per_trigger: int = 1, available_now: bool = True,
-                     processing_time: str = "10 seconds") -> list[StreamingQuery]:
+                     processing_time: str = "10 seconds",
+                     partitions: int | None = None) -> list[StreamingQuery]:
     """Start the reply and quarantine streams; returns both queries.
 
     Replies are written as Parquet rows ``(message_id, type, data, reply)``
@@ -148,8 +149,13 @@ def run_queue_worker(spark: SparkSession, source: str, replies_path: str,
     ``rejected_path`` with their reason.  Each stream has its own checkpoint
     under ``checkpoint``.  ``available_now`` processes what is there and
     stops; otherwise the worker polls every ``processing_time`` for ever.
+    Messages of a batch are spread over ``partitions`` tasks (default: the
+    cluster's parallelism) before embedding, since one queue file is one
+    input split and embedding is the costly step.
     """
-    parsed = parse_messages(read_messages(spark, source, max_files_per_trigger))
+    messages = read_messages(spark, source, max_files_per_trigger)
+    parts = partitions or spark.sparkContext.defaultParallelism
+    parsed = parse_messages(messages.repartition(parts) if parts > 1 else messages)
     accepted, rejected = split_rejected(parsed)
     rows = reply_rows(embed_message_products(accepted, encoder))
     queries = []
