@@ -118,10 +118,10 @@ def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
                       StructField("score", DoubleType())])
     kernel = _screen_kernel(k, oversample, query_key, corpus_key, to_arrow_schema(out))
     qx = (queries.select(F.col(query_key).alias(query_key), F.col("vector").alias("vector"))
-          .withColumn("_qb", F.pmod(F.xxhash64(query_key), F.lit(qb)))
+          .withColumn("_qb", F.pmod(F.xxhash64(query_key), F.lit(qb)).cast("int"))
           .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)))))
     cx = (corpus.select(F.col(corpus_key).alias(corpus_key), F.col("vector").alias("vector"))
-          .withColumn("_cb", F.pmod(F.xxhash64(corpus_key), F.lit(cb)))
+          .withColumn("_cb", F.pmod(F.xxhash64(corpus_key), F.lit(cb)).cast("int"))
           .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
     cand = qx.groupBy("_qb", "_cb").cogroup(cx.groupBy("_qb", "_cb")).applyInArrow(kernel, out)
     w = Window.partitionBy(query_key).orderBy(F.desc("score"), F.asc(corpus_key))

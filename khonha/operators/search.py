@@ -152,9 +152,9 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
     from pyspark.sql.pandas.types import to_arrow_schema
     kernel = _block_kernel(k, query_key, corpus_key, vector, to_arrow_schema(out))
 
-    qx = (q.withColumn("_qb", F.pmod(F.xxhash64(query_key), F.lit(query_blocks)))
+    qx = (q.withColumn("_qb", F.pmod(F.xxhash64(query_key), F.lit(query_blocks)).cast("int"))
           .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(corpus_blocks - 1)))))
-    cx = (c.withColumn("_cb", F.pmod(F.xxhash64(corpus_key), F.lit(corpus_blocks)))
+    cx = (c.withColumn("_cb", F.pmod(F.xxhash64(corpus_key), F.lit(corpus_blocks)).cast("int"))
           .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
     partial = (qx.groupBy("_qb", "_cb")
                .cogroup(cx.groupBy("_qb", "_cb"))

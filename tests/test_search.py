@@ -79,3 +79,19 @@ def test_kernel_keeps_all_ties_before_cut():
     c = np.array([[1.0, 0.0], [1.0, 0.0], [1.0, 0.0], [0.0, 1.0]])
     qi, rank, ck, score = top_k_block(q, keys, c, 2)
     assert list(ck) == [3, 5] and list(rank) == [1, 2] and list(score) == [1.0, 1.0]
+
+
+def test_many_blocks_on_stored_vectors_match_numpy(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from khonha.operators.vector_store import usable_vectors
+    from khonha.sources.tables import scan_table
+
+    usable = usable_vectors(scan_table(spark, sf001, "product_vectors"))
+    queries = usable.where(F.col("lang") == "en").select(F.col("product_id").alias("qid"), "vector")
+    corpus = usable.where(F.col("lang") == "th").select(F.col("product_id").alias("cid"), "vector")
+    q = [(r.qid, list(r.vector)) for r in queries.collect()]
+    c = [(r.cid, list(r.vector)) for r in corpus.collect()]
+    want = sorted((a, b, cc, round(d, 9)) for a, b, cc, d in brute(q, c, 10))
+    for qb, cb in ((1, 1), (3, 5), (2, 9)):
+        assert rows(cosine_top_k(queries, corpus, 10, query_blocks=qb, corpus_blocks=cb)) == want
