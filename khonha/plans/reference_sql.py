@@ -507,3 +507,198 @@ ORACLES = {
     "log_search_report": LOG_SEARCH_REPORT_SQL,
     "attach_logged_choice": ATTACH_LOGGED_CHOICE_SQL,
 }
+
+
+# Queue bodies: validity, shape and the product list of accepted messages.
+PARSED_MESSAGES_CTE = """
+msgs AS (
+  SELECT row_number() OVER () AS rid, coalesce(message_id, '') AS message_id, body, sent_at
+  FROM queue_messages
+),
+shaped AS (
+  SELECT *, json_valid(body) AS valid,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS kind,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+              THEN json_type(body, '$.data') END AS data_kind,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                   AND json_type(body, '$.data') = 'ARRAY'
+              THEN json_extract(body, '$.data[*]') END AS elems
+  FROM msgs
+),
+parsed AS (
+  SELECT rid, message_id, body, sent_at,
+         CASE WHEN NOT valid THEN 'body is not valid JSON'
+              WHEN kind <> 'OBJECT' THEN 'body is not a JSON object'
+              WHEN data_kind IS NULL THEN NULL
+              WHEN data_kind = 'NULL' THEN 'data is null'
+              WHEN data_kind <> 'ARRAY' THEN 'data is not an array'
+              WHEN list_contains(list_transform(elems, lambda e: json_type(e)), 'NULL')
+                THEN 'data holds a null element'
+              WHEN len(list_filter(elems, lambda e: json_type(e) <> 'OBJECT')) > 0
+                THEN 'data holds an element that is not an object'
+         END AS reason,
+         CASE WHEN data_kind IS NULL THEN [] ELSE elems END AS elems
+  FROM shaped
+),
+products AS (
+  SELECT rid, message_id, reason,
+         CASE WHEN reason IS NULL THEN list_transform(elems, lambda e: {
+           'product_id': CASE WHEN coalesce(json_type(e, '$.product_id'), 'NULL') = 'NULL'
+                              THEN NULL ELSE json_extract(e, '$.product_id')::VARCHAR END,
+           'product_name_th': json_extract_string(e, '$.product_name_th'),
+           'product_name_en': json_extract_string(e, '$.product_name_en')}) END AS products
+  FROM parsed
+)"""
+
+PARSE_MESSAGES_SQL = f"""
+WITH {PARSED_MESSAGES_CTE}
+SELECT message_id, CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status,
+       len(products)::INTEGER AS n_products, products
+FROM products"""
+
+READ_MESSAGES_SQL = """
+SELECT coalesce(message_id, '') AS message_id, body, sent_at FROM queue_messages"""
+
+# Embedded names of every accepted message, one vector list per product.
+MESSAGE_VECTORS_CTE = PARSED_MESSAGES_CTE + """,
+items AS (
+  SELECT p.rid, p.message_id, u.pos, u.item
+  FROM products p, unnest(p.products) WITH ORDINALITY AS u(item, pos)
+  WHERE p.reason IS NULL
+),
+names AS (
+  SELECT nullif(item.product_name_th, '') AS text FROM items
+  UNION SELECT nullif(item.product_name_en, '') FROM items
+),""" + hash_vectors("n", "names") + "," + _vector_list("n", "names") + """,
+embedded AS (
+  SELECT i.rid, list({'product_id': i.item.product_id, 'th': th.vector, 'en': en.vector}
+                     ORDER BY i.pos) AS vectors
+  FROM items i
+  LEFT JOIN vec_n th ON th.text = nullif(i.item.product_name_th, '')
+  LEFT JOIN vec_n en ON en.text = nullif(i.item.product_name_en, '')
+  GROUP BY i.rid
+)"""
+
+EMBED_MESSAGES_SQL = f"""
+WITH {MESSAGE_VECTORS_CTE}
+SELECT p.message_id, len(p.products)::INTEGER AS n_products, coalesce(e.vectors, []) AS vectors
+FROM products p LEFT JOIN embedded e ON e.rid = p.rid
+WHERE p.reason IS NULL"""
+
+QUEUE_REPLIES_SQL = f"""
+WITH {MESSAGE_VECTORS_CTE}
+SELECT p.message_id, 'PRODUCT_NAME_TRANSFORMED' AS type,
+       coalesce(list_transform(e.vectors, lambda v: {{'product_id': v.product_id,
+         'product_name_th': v.th, 'product_name_en': v.en}}), []) AS data
+FROM products p LEFT JOIN embedded e ON e.rid = p.rid
+WHERE p.reason IS NULL"""
+
+REJECTED_MESSAGES_SQL = f"""
+WITH {PARSED_MESSAGES_CTE}
+SELECT p.message_id, m.body, p.reason FROM parsed p JOIN msgs m ON m.rid = p.rid
+WHERE p.reason IS NOT NULL"""
+
+# Seeded negatives: slot 0..N-1 by product id, one draw per pair occurrence.
+NEGATIVES_CTE = ELIGIBLE_CTE + "," + TRAINING_PAIRS_CTE + """,
+slots AS (SELECT product_id, row_number() OVER (ORDER BY product_id) - 1 AS slot FROM eligible),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY anchor, positive, product_id) AS occurrence
+  FROM pairs WHERE positive IS NOT NULL
+),
+hashed AS (
+  SELECT n.*, s.slot AS p,
+         ('0x' || substr(md5('42|' || coalesce(anchor, '') || '|' || n.product_id::VARCHAR
+                             || '|' || occurrence::VARCHAR), 1, 16))::UBIGINT AS h
+  FROM numbered n LEFT JOIN slots s ON s.product_id = n.product_id
+),
+drawn AS (
+  SELECT h.*, CASE WHEN p IS NULL THEN h % (SELECT count(*) FROM slots)
+                   WHEN h % ((SELECT count(*) FROM slots) - 1) >= p
+                     THEN h % ((SELECT count(*) FROM slots) - 1) + 1
+                   ELSE h % ((SELECT count(*) FROM slots) - 1) END AS s
+  FROM hashed h
+),
+negatives AS (
+  SELECT d.anchor, d.positive, d.product_id, t.product_id AS negative_id
+  FROM drawn d JOIN slots t ON t.slot = d.s
+)"""
+
+SAMPLE_NEGATIVES_SQL = f"WITH {NEGATIVES_CTE} SELECT * FROM negatives"
+
+TRAINING_TRIPLETS_SQL = f"""
+WITH {NEGATIVES_CTE},
+groups AS (
+  SELECT anchor FROM pairs WHERE anchor IS NOT NULL
+  GROUP BY anchor HAVING count(*) > 1 AND anchor <> ' '
+)
+SELECT n.anchor, n.positive, n.product_id, n.negative_id, e.product_name_th AS negative
+FROM negatives n JOIN groups g ON g.anchor = n.anchor
+LEFT JOIN eligible e ON e.product_id = n.negative_id"""
+
+# Saved metric files: cells of every data row of the CSVs directly in a folder.
+RUN_CELLS_CTE = """
+files AS (
+  SELECT path, regexp_replace(content::VARCHAR, '^\\\\xEF\\\\xBB\\\\xBF', '') AS text,
+         CASE WHEN starts_with(path, '/runs/eval_10/') THEN 'name' ELSE 'name_desc' END
+           AS input_type,
+         regexp_extract(path, '[^/]+$') AS file_label
+  FROM run_files
+  WHERE regexp_matches(path, '^/runs/eval_10(_desc)?/[^/]+\\.csv$')
+),
+lines AS (
+  SELECT input_type, file_label,
+         list_filter(string_split(replace(text, '\\x0D\\x0A', '\\x0A'), '\\x0A'),
+                     lambda s: s <> '') AS ls
+  FROM files
+),
+rows_ AS (
+  SELECT input_type, file_label, string_split(ls[1], ',') AS header, u.line, u.row_no
+  FROM lines, unnest(ls[2:]) WITH ORDINALITY AS u(line, row_no)
+  WHERE len(ls) >= 1
+),
+cells AS (
+  SELECT input_type, file_label, row_no::INTEGER AS row_no, header[i] AS col,
+         nullif(string_split(line, ',')[i], '') AS value
+  FROM rows_, range(1, len(header) + 1) AS t(i)
+),
+runs AS (
+  SELECT input_type, file_label, row_no,
+         TRY_CAST(max(value) FILTER (WHERE col = 'cos_sim-Accuracy@10') AS DOUBLE) AS acc10,
+         TRY_CAST(max(value) FILTER (WHERE col = 'cos_sim-MRR@10') AS DOUBLE) AS mrr10,
+         TRY_CAST(max(value) FILTER (WHERE col = 'epoch') AS BIGINT) AS epoch,
+         TRY_CAST(max(value) FILTER (WHERE col = 'steps') AS BIGINT) AS steps
+  FROM cells GROUP BY input_type, file_label, row_no
+),
+board AS (
+  SELECT (row_number() OVER (ORDER BY acc10 DESC NULLS LAST, file_label, input_type,
+                                      epoch, row_no) - 1)::BIGINT AS "index",
+         file_label, input_type, epoch, steps, acc10
+  FROM runs
+)"""
+
+LEADERBOARD_SQL = f"WITH {RUN_CELLS_CTE} SELECT * FROM board"
+
+BEST_RUN_SQL = f"""WITH {RUN_CELLS_CTE}
+SELECT file_label, input_type FROM board WHERE "index" = 0"""
+
+FILTER_RUNS_SQL = f"""WITH {RUN_CELLS_CTE}
+SELECT * FROM board WHERE contains(file_label, 'mini')"""
+
+RANK_RUNS_SQL = f"""WITH {RUN_CELLS_CTE}
+SELECT (row_number() OVER (ORDER BY mrr10 DESC NULLS LAST, file_label, input_type, row_no)
+        - 1)::BIGINT AS "index", file_label, input_type, row_no, mrr10 AS value
+FROM runs"""
+
+ORACLES.update({
+    "parse_queue_messages": PARSE_MESSAGES_SQL,
+    "read_queue_messages": READ_MESSAGES_SQL,
+    "split_rejected_messages": REJECTED_MESSAGES_SQL,
+    "embed_message_products": EMBED_MESSAGES_SQL,
+    "queue_embedding_worker": QUEUE_REPLIES_SQL,
+    "sample_negatives": SAMPLE_NEGATIVES_SQL,
+    "build_training_triplets": TRAINING_TRIPLETS_SQL,
+    "leaderboard_from_files": LEADERBOARD_SQL,
+    "best_run": BEST_RUN_SQL,
+    "filter_runs_by_label": FILTER_RUNS_SQL,
+    "rank_runs": RANK_RUNS_SQL,
+})
