@@ -261,9 +261,11 @@ def map_at_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retrieval_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean of all six metrics for the hashing encoder on names and prompts."""
+    """Leaderboard of mean metrics: hashing encoders of 64 and 128 buckets on
+    names and on prompts, one row per encoder and corpus type."""
     ev = _eval(spark, folder)
-    return ev_plan.compare_encoders(ev, {"hashing-trigram-64": HashingEncoder()})
+    return ev_plan.compare_encoders(ev, {"hashing-trigram-64": HashingEncoder(64),
+                                         "hashing-trigram-128": HashingEncoder(128)})
 
 
 def evaluate_reverse(spark: SparkSession, folder: str) -> DataFrame:

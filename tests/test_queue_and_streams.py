@@ -79,7 +79,8 @@ def test_worker_restart_adds_no_duplicates(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = os.path.join(work, "in")
     df = messages(spark)
-    df.limit(7).coalesce(1).write.parquet(os.path.join(src, "part1"))
+    early = F.col("message_id").isin(list(BODIES)[:7])
+    df.where(early).coalesce(1).write.parquet(os.path.join(src, "part1"))
     paths = dict(source=os.path.join(src, "*"), replies_path=os.path.join(work, "replies"),
                  rejected_path=os.path.join(work, "rejected"),
                  checkpoint=os.path.join(work, "ck"))
@@ -92,7 +93,8 @@ def test_worker_restart_adds_no_duplicates(spark):
     first = spark.read.parquet(paths["replies_path"]).count()
     drain()
     assert spark.read.parquet(paths["replies_path"]).count() == first
-    df.exceptAll(df.limit(7)).coalesce(1).write.parquet(os.path.join(src, "part2"))
+    df.where(~early | F.col("message_id").isNull()).coalesce(1).write.parquet(
+        os.path.join(src, "part2"))
     drain()
     replies = spark.read.parquet(paths["replies_path"])
     rejected = spark.read.parquet(paths["rejected_path"])
