@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from khonha.operators.search import _exact_rows, _matrix, _blocks, DEFAULT_BLOCK_ROWS
+from khonha.operators.search import _exact_rows, _matrix, block_layout
 
 
 def approx_distinct_terms(log: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -102,17 +102,14 @@ def _screen_kernel(k: int, oversample: int, qkey: str, ckey: str, out_schema):
 
 def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
                  query_key: str = "query_id", corpus_key: str = "cid",
-                 oversample: int = 3, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 oversample: int = 3, block_rows: int | None = None) -> DataFrame:
     """Top-k by cosine with a single-precision screen and exact re-scoring.
 
     Returned scores are exact; a true neighbour is missed only when the
     float32 screen ranks it below ``oversample * k`` others.
     """
-    nq = queries.select(query_key).count()
-    nc = corpus.select(corpus_key).count()
-    qb, cb = _blocks(nq, block_rows), _blocks(nc, block_rows)
-    cb = max(cb, min(math.ceil(queries.sparkSession.sparkContext.defaultParallelism / qb),
-                     _blocks(nc, 256)))
+    qb, cb = block_layout(queries.select(query_key).count(), corpus.select(corpus_key).count(),
+                          queries.sparkSession.sparkContext.defaultParallelism, block_rows)
     out = StructType([StructField(query_key, queries.schema[query_key].dataType),
                       StructField(corpus_key, corpus.schema[corpus_key].dataType),
                       StructField("score", DoubleType())])

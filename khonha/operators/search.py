@@ -29,8 +29,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-DEFAULT_BLOCK_ROWS = 8192
-QUERY_CHUNK = 512
+MIN_BLOCK_ROWS = 256
+MAX_BLOCK_ROWS = 65536
+# Score matrix cells per query chunk inside a task (8 bytes each).
+CHUNK_CELLS = 1 << 24
+DEFAULT_BLOCK_ROWS = None
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -63,9 +66,10 @@ def top_k_block(q: np.ndarray, c_keys: np.ndarray, c: np.ndarray, k: int):
     nc = c.shape[0]
     kk = min(k, nc)
     parts = []
-    for start in range(0, q.shape[0], QUERY_CHUNK):
-        qs = q[start:start + QUERY_CHUNK]
-        denom = np.sqrt(q_sq[start:start + QUERY_CHUNK, None] * c_sq[None, :])
+    chunk = max(16, CHUNK_CELLS // max(nc, 1))
+    for start in range(0, q.shape[0], chunk):
+        qs = q[start:start + chunk]
+        denom = np.sqrt(q_sq[start:start + chunk, None] * c_sq[None, :])
         with np.errstate(divide="ignore", invalid="ignore"):
             approx = np.where(denom == 0, 0.0, (qs @ c.T) / denom)
         if kk < nc:
@@ -114,9 +118,30 @@ def _blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
 
+def block_layout(nq: int, nc: int, parallelism: int,
+                 block_rows: int | None = None) -> tuple[int, int]:
+    """Query and corpus block counts for an exact search of ``nq x nc``.
+
+    Rows shuffled are ``nq * corpus_blocks + nc * query_blocks``; for a fixed
+    amount of work per task that is least when both sides use blocks of the
+    same size.  The size aims at about one block pair per core, bounded to
+    ``[MIN_BLOCK_ROWS, MAX_BLOCK_ROWS]`` so tasks stay neither trivial nor
+    too large for one Python worker.
+    """
+    if block_rows is None:
+        ideal = math.sqrt(max(nq, 1) * max(nc, 1) / max(parallelism, 1))
+        block_rows = int(min(MAX_BLOCK_ROWS, max(MIN_BLOCK_ROWS, ideal)))
+    query_blocks = _blocks(nq, block_rows)
+    corpus_blocks = _blocks(nc, block_rows)
+    # A small query side fills the cluster by splitting the corpus further.
+    want = math.ceil(parallelism / query_blocks)
+    corpus_blocks = max(corpus_blocks, min(want, _blocks(nc, MIN_BLOCK_ROWS)))
+    return query_blocks, corpus_blocks
+
+
 def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
                  query_key: str = "qid", corpus_key: str = "cid",
-                 vector: str = "vector", block_rows: int = DEFAULT_BLOCK_ROWS,
+                 vector: str = "vector", block_rows: int | None = DEFAULT_BLOCK_ROWS,
                  query_blocks: int | None = None,
                  corpus_blocks: int | None = None) -> DataFrame:
     """Exact k most cosine-similar corpus rows for every query row.
@@ -135,16 +160,10 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
     c = corpus.select(F.col(corpus_key).alias(corpus_key), F.col(vector).alias(vector))
     spark = queries.sparkSession
     if query_blocks is None or corpus_blocks is None:
-        nq = q.select(query_key).count() if query_blocks is None else 0
-        nc = c.select(corpus_key).count() if corpus_blocks is None else 0
-        parallelism = spark.sparkContext.defaultParallelism
-        if query_blocks is None:
-            query_blocks = _blocks(nq, block_rows)
-        if corpus_blocks is None:
-            corpus_blocks = _blocks(nc, block_rows)
-            # Enough tasks to keep the cluster busy, none under 256 rows.
-            want = math.ceil(parallelism / query_blocks)
-            corpus_blocks = max(corpus_blocks, min(want, _blocks(nc, 256)))
+        qb, cb = block_layout(q.select(query_key).count(), c.select(corpus_key).count(),
+                              spark.sparkContext.defaultParallelism, block_rows)
+        query_blocks = query_blocks or qb
+        corpus_blocks = corpus_blocks or cb
     qt = q.schema[query_key].dataType
     ct = c.schema[corpus_key].dataType
     out = StructType([StructField(query_key, qt), StructField("rank", IntegerType()),
