@@ -702,3 +702,123 @@ ORACLES.update({
     "filter_runs_by_label": FILTER_RUNS_SQL,
     "rank_runs": RANK_RUNS_SQL,
 })
+
+
+REQUEST_SEARCH_SQL = f"""
+WITH {ELIGIBLE_CTE},
+{_NAME_CORPUS},
+{hash_vectors('q', 'embedding_requests')},
+{hash_vectors('c', 'corpus')},
+{top_k('s', 'q', 'c', 'embedding_requests', 'corpus', 10)}
+SELECT r.request_id, h.rank::INTEGER AS rank, h.cid::BIGINT AS cid, h.score
+FROM embedding_requests r JOIN ranked_s h ON h.qtext = r.text"""
+
+# Triplet loss over drawn negatives: |x - y|^2 = |x|^2 + |y|^2 - 2 x.y on the
+# sparse bucket sums.
+TRIPLET_LOSS_SQL = f"""
+WITH {NEGATIVES_CTE},
+trip AS (
+  SELECT n.anchor, n.positive, e.product_name_th AS negative
+  FROM negatives n JOIN eligible e ON e.product_id = n.negative_id
+  WHERE n.anchor IS NOT NULL AND e.product_name_th IS NOT NULL
+),
+texts AS (SELECT anchor AS text FROM trip UNION SELECT positive FROM trip
+          UNION SELECT negative FROM trip),
+{hash_vectors('t', 'texts')},
+text_pairs AS (SELECT DISTINCT anchor AS x, positive AS y FROM trip
+               UNION SELECT DISTINCT anchor, negative FROM trip),
+dots AS (
+  SELECT p.x, p.y, coalesce(sum(a.v * b.v), 0) AS d
+  FROM text_pairs p LEFT JOIN hv_t a ON a.text = p.x LEFT JOIN hv_t b ON b.text = p.y AND b.b = a.b
+  GROUP BY p.x, p.y
+),
+dist AS (
+  SELECT d.x, d.y, sqrt((coalesce(nx.n2, 0) + coalesce(ny.n2, 0) - 2 * d.d)::DOUBLE) AS dist
+  FROM dots d LEFT JOIN n2_t nx ON nx.text = d.x LEFT JOIN n2_t ny ON ny.text = d.y
+),
+losses AS (
+  SELECT greatest(ap.dist - an.dist + 1.0, 0.0) AS loss
+  FROM trip t
+  JOIN dist ap ON ap.x = t.anchor AND ap.y = t.positive
+  JOIN dist an ON an.x = t.anchor AND an.y = t.negative
+)
+SELECT count(*)::BIGINT AS triplets, avg(loss) AS mean_loss,
+       avg(CASE WHEN loss > 0 THEN 1.0 ELSE 0.0 END) AS positive_share
+FROM losses"""
+
+ORACLES.update({
+    "stream_request_search": REQUEST_SEARCH_SQL,
+    "triplet_loss": TRIPLET_LOSS_SQL,
+})
+
+
+def _decoded(blob: str) -> str:
+    """UTF-8 text of a blob, else its bytes read as ISO-8859-1 code points."""
+    latin1 = (f"array_to_string(list_transform(regexp_extract_all({blob}::VARCHAR, "
+              f"'\\\\x[0-9A-F]{{2}}|.'), lambda t: CASE WHEN starts_with(t, '\\x') "
+              f"AND len(t) = 4 THEN chr(('0x' || substr(t, 3, 2))::INTEGER) ELSE t END), '')")
+    return f"coalesce(try(decode({blob})), {latin1})"
+
+
+def _csv_cells(folders: dict) -> str:
+    conds = " OR ".join(f"regexp_matches(path, '^{f}[^/]+\\.csv$')" for f in folders)
+    kind = " ".join(f"WHEN starts_with(path, '{f}') AND NOT contains(substr(path, "
+                    f"{len(f) + 1}), '/') THEN '{t}'" for f, t in folders.items())
+    return f"""
+csv_files AS (
+  SELECT CASE {kind} END AS input_type, regexp_extract(path, '[^/]+$') AS file_label,
+         regexp_replace({_decoded('content')}, '^\\x{{FEFF}}', '') AS text
+  FROM run_files WHERE {conds}
+),
+csv_lines AS (
+  SELECT input_type, file_label,
+         list_filter(string_split(replace(text, chr(13) || chr(10), chr(10)), chr(10)),
+                     lambda s: s <> '') AS ls
+  FROM csv_files
+),
+csv_rows AS (
+  SELECT input_type, file_label, string_split(ls[1], ',') AS header, u.line, u.row_no
+  FROM csv_lines, unnest(ls[2:]) WITH ORDINALITY AS u(line, row_no)
+  WHERE len(ls) >= 1
+),
+csv_cells AS (
+  SELECT input_type, file_label, row_no::INTEGER AS row_no, header[i] AS "column",
+         nullif(string_split(line, ',')[i], '') AS value
+  FROM csv_rows, range(1, len(header) + 1) AS t(i)
+)"""
+
+
+LABELLED_CSV_SQL = f"""
+WITH {_csv_cells({'/runs/eval_10/': 'name'})}
+SELECT file_label, row_no, "column", value FROM csv_cells"""
+
+MERGE_RUNS_SQL = f"""
+WITH {_csv_cells({'/runs/eval_10/': 'name', '/runs/eval_10_desc/': 'name_desc'})}
+SELECT input_type, file_label, row_no, "column", value FROM csv_cells"""
+
+ORACLES.update({
+    "read_labelled_csv": LABELLED_CSV_SQL,
+    "merge_runs": MERGE_RUNS_SQL,
+})
+
+
+JSON_DOCUMENTS_SQL = """
+WITH docs AS (
+  SELECT path, try(decode(content)) AS text FROM run_files
+  WHERE starts_with(path, '/configs/') AND ends_with(path, '.json')
+),
+checked AS (
+  SELECT path, text, coalesce(json_valid(text), false) AS valid,
+         CASE WHEN json_valid(text) THEN json_type(text) END AS kind
+  FROM docs
+)
+SELECT path, valid,
+       CASE WHEN kind = 'OBJECT' AND json_type(text, '$.model_name') = 'VARCHAR'
+            THEN json_extract_string(text, '$.model_name') END AS model_name,
+       CASE WHEN kind = 'OBJECT' AND json_type(text, '$.batch_size') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(text, '$.batch_size') AS BIGINT) END AS batch_size,
+       CASE WHEN kind = 'OBJECT' AND json_type(text, '$.lang') = 'VARCHAR'
+            THEN json_extract_string(text, '$.lang') END AS lang
+FROM checked"""
+
+ORACLES["read_json_documents"] = JSON_DOCUMENTS_SQL
