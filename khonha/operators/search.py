@@ -185,20 +185,24 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
             .where(F.col("rank") <= k))
 
 
-def semantic_search(queries: DataFrame, corpus: DataFrame, encoder=None, k: int = 10,
-                    dedupe: bool = True, **search_options) -> DataFrame:
-    """Embed query texts and return the k best corpus products per query.
+def embed_corpus(corpus: DataFrame, encoder=None) -> DataFrame:
+    """``(cid, vector)`` for a ``(product_id, text)`` corpus."""
+    from khonha.operators.encoders import HashingEncoder
+    encoder = encoder or HashingEncoder()
+    return corpus.select(F.col("product_id").alias("cid"),
+                         encoder.vector(F.col("text")).alias("vector"))
 
-    ``queries`` is ``(qid, text)`` and ``corpus`` is ``(product_id, text)``.
-    Returns ``(qid, rank, cid, score)`` with ``cid`` the product id.  With
-    ``dedupe`` each distinct query text is embedded and searched once and
-    its hits are joined back, so repeated keywords cost nothing extra and
+
+def search_vectors(queries: DataFrame, corpus_vecs: DataFrame, encoder=None, k: int = 10,
+                   dedupe: bool = True, **search_options) -> DataFrame:
+    """Embed ``(qid, text)`` queries and search precomputed ``(cid, vector)`` rows.
+
+    With ``dedupe`` each distinct query text is embedded and searched once
+    and its hits are joined back, so repeated texts cost nothing extra and
     get equal hits.
     """
     from khonha.operators.encoders import HashingEncoder
     encoder = encoder or HashingEncoder()
-    corpus_vecs = corpus.select(F.col("product_id").alias("cid"),
-                                encoder.vector(F.col("text")).alias("vector"))
     queries = queries.where(F.col("text").isNotNull())
     if not dedupe:
         qv = queries.select("qid", encoder.vector(F.col("text")).alias("vector"))
@@ -211,6 +215,17 @@ def semantic_search(queries: DataFrame, corpus: DataFrame, encoder=None, k: int
             .select("qid", "rank", "cid", "score"))
 
 
+def semantic_search(queries: DataFrame, corpus: DataFrame, encoder=None, k: int = 10,
+                    dedupe: bool = True, **search_options) -> DataFrame:
+    """Embed query texts and return the k best corpus products per query.
+
+    ``queries`` is ``(qid, text)`` and ``corpus`` is ``(product_id, text)``.
+    Returns ``(qid, rank, cid, score)`` with ``cid`` the product id.
+    """
+    return search_vectors(queries, embed_corpus(corpus, encoder), encoder, k, dedupe,
+                          **search_options)
+
+
 def enrich_hits(hits: DataFrame, eligible: DataFrame) -> DataFrame:
     """Add each hit's Thai name and merchant (one catalog row per product)."""
     products = eligible.select(F.col("product_id").alias("cid"), "product_name_th",

@@ -822,3 +822,20 @@ SELECT path, valid,
 FROM checked"""
 
 ORACLES["read_json_documents"] = JSON_DOCUMENTS_SQL
+
+
+QUEUE_REPLY_TEXT_SQL = f"""
+WITH {MESSAGE_VECTORS_CTE},
+replies AS (
+  SELECT p.message_id, coalesce(list_transform(e.vectors, lambda v: json_object(
+           'product_id', CASE WHEN v.product_id IS NULL THEN NULL ELSE json(v.product_id) END,
+           'product_name_th', v.th, 'product_name_en', v.en)), []) AS items
+  FROM products p LEFT JOIN embedded e ON e.rid = p.rid
+  WHERE p.reason IS NULL
+)
+SELECT message_id,
+       '{{"type":"PRODUCT_NAME_TRANSFORMED","data":[' || array_to_string(items, ',') || ']}}'
+         AS reply
+FROM replies"""
+
+ORACLES["write_queue_replies"] = QUEUE_REPLY_TEXT_SQL
