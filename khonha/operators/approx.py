@@ -6,8 +6,9 @@
   pruned), sums the summaries by term and keeps terms over a threshold.
   Each estimate undercounts by at most ``N / (m + 1)``, and only candidate
   terms (at most ``m`` per partition) are shuffled.
-* :func:`approx_top_k` screens the corpus in single precision, keeps a few
-  times k candidates per query and re-scores those exactly.
+* :func:`approx_top_k` screens 8-bit codes of the vectors in blocks (a
+  quarter of the shuffle bytes of an exact search), keeps a few times k
+  candidates per query and re-scores only those exactly.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from khonha.operators.search import _exact_rows, _matrix, block_layout
+from khonha.operators.search import _matrix, block_layout
 
 
 def approx_distinct_terms(log: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -75,53 +76,84 @@ def approx_frequent_terms(log: DataFrame, support: float = 0.01,
             .select(F.col("term").alias("search_term"), "est_count"))
 
 
-def _screen_kernel(k: int, oversample: int, qkey: str, ckey: str, out_schema):
+def quantize(vector) -> "Column":
+    """8-bit codes of the unit-scaled vector: ``round(127 * x / |x|)``."""
+    def codes(norm):
+        return F.transform(vector, lambda x: F.when(norm == 0, F.lit(0)).otherwise(
+            F.round(F.lit(127.0) * x / norm)).cast("tinyint"))
+    norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda acc, x: acc + x * x))
+    return F.transform(F.array(norm), codes)[0]
+
+
+def _screen_kernel(m: int, qkey: str, ckey: str, out_schema):
     def kernel(left: pa.Table, right: pa.Table) -> pa.Table:
-        left = left.filter(pc.is_valid(left["vector"]))
-        right = right.filter(pc.is_valid(right["vector"]))
         if left.num_rows == 0 or right.num_rows == 0:
             return out_schema.empty_table()
-        q, c = _matrix(left["vector"]), _matrix(right["vector"])
+        q = _matrix(left["codes"]).astype(np.float32)
+        c = _matrix(right["codes"]).astype(np.float32)
         qk = left[qkey].to_numpy(zero_copy_only=False)
         ck = right[ckey].to_numpy(zero_copy_only=False)
-        qn = q / np.maximum(np.sqrt(_exact_rows(q, q)), 1e-300)[:, None]
-        cn = c / np.maximum(np.sqrt(_exact_rows(c, c)), 1e-300)[:, None]
-        approx = qn.astype(np.float32) @ cn.astype(np.float32).T
-        m = min(k * oversample, c.shape[0])
-        cand = np.argpartition(-approx, m - 1, axis=1)[:, :m]
-        rows = np.repeat(np.arange(q.shape[0]), m)
+        cn = np.sqrt((c * c).sum(axis=1))
+        cn[cn == 0] = 1.0
+        approx = (q @ c.T) / cn[None, :]
+        keep = min(m, c.shape[0])
+        cand = np.argpartition(-approx, keep - 1, axis=1)[:, :keep]
+        rows = np.repeat(np.arange(q.shape[0]), keep)
         cols = cand.reshape(-1)
-        den = np.sqrt(_exact_rows(q[rows], q[rows]) * _exact_rows(c[cols], c[cols]))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            score = np.where(den == 0, 0.0, _exact_rows(q[rows], c[cols]) / den)
         return pa.table({qkey: pa.array(qk[rows], type=out_schema.field(qkey).type),
                          ckey: pa.array(ck[cols], type=out_schema.field(ckey).type),
-                         "score": pa.array(score, type=pa.float64())}, schema=out_schema)
+                         "approx": pa.array(approx[rows, cols].astype(np.float64))},
+                        schema=out_schema)
     return kernel
 
 
 def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
                  query_key: str = "query_id", corpus_key: str = "cid",
-                 oversample: int = 3, block_rows: int | None = None) -> DataFrame:
-    """Top-k by cosine with a single-precision screen and exact re-scoring.
-
-    Returned scores are exact; a true neighbour is missed only when the
-    float32 screen ranks it below ``oversample * k`` others.
+                 oversample: int = 3, block_rows: int | None = None,
+                 exact_below_bytes: int = 1 << 30, width: int = 64) -> DataFrame:
+    """Top-k by cosine from 8-bit codes, re-scored exactly.
+
+    Vectors are scaled to unit length and rounded to 8-bit codes, so the
+    blocked screen shuffles a quarter of the bytes of an exact search.  The
+    screen keeps ``oversample * k`` candidates per query (by approximate
+    score, over all blocks), and only those are joined back to the original
+    vectors and scored exactly in double.  A true neighbour is missed only
+    when rounding pushes it below ``oversample * k`` others; returned scores
+    are exact, and ranks order them with ties to the smaller key.
+
+    When the exact plan would replicate fewer than ``exact_below_bytes`` of
+    vectors through the shuffle, the exact search is cheaper than the extra
+    joins of the screen, and its answer meets every bound, so it is used.
     """
-    qb, cb = block_layout(queries.select(query_key).count(), corpus.select(corpus_key).count(),
-                          queries.sparkSession.sparkContext.defaultParallelism, block_rows)
+    from khonha.functions.vectors import cosine
+    from khonha.operators.search import cosine_top_k
+    spark = queries.sparkSession
+    nq, nc = queries.select(query_key).count(), corpus.select(corpus_key).count()
+    qb, cb = block_layout(nq, nc, spark.sparkContext.defaultParallelism, block_rows)
+    if (nq * cb + nc * qb) * width * 4 < exact_below_bytes:
+        return cosine_top_k(queries, corpus, k, query_key, corpus_key,
+                            query_blocks=qb, corpus_blocks=cb)
+    m = k * oversample
     out = StructType([StructField(query_key, queries.schema[query_key].dataType),
                       StructField(corpus_key, corpus.schema[corpus_key].dataType),
-                      StructField("score", DoubleType())])
-    kernel = _screen_kernel(k, oversample, query_key, corpus_key, to_arrow_schema(out))
-    qx = (queries.select(F.col(query_key).alias(query_key), F.col("vector").alias("vector"))
+                      StructField("approx", DoubleType())])
+    kernel = _screen_kernel(m, query_key, corpus_key, to_arrow_schema(out))
+    qx = (queries.where(F.col("vector").isNotNull())
+          .select(F.col(query_key).alias(query_key), quantize(F.col("vector")).alias("codes"))
           .withColumn("_qb", F.pmod(F.xxhash64(query_key), F.lit(qb)).cast("int"))
           .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)))))
-    cx = (corpus.select(F.col(corpus_key).alias(corpus_key), F.col("vector").alias("vector"))
+    cx = (corpus.where(F.col("vector").isNotNull())
+          .select(F.col(corpus_key).alias(corpus_key), quantize(F.col("vector")).alias("codes"))
           .withColumn("_cb", F.pmod(F.xxhash64(corpus_key), F.lit(cb)).cast("int"))
           .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
     cand = qx.groupBy("_qb", "_cb").cogroup(cx.groupBy("_qb", "_cb")).applyInArrow(kernel, out)
-    w = Window.partitionBy(query_key).orderBy(F.desc("score"), F.asc(corpus_key))
-    return (cand.withColumn("rank", F.row_number().over(w).cast(IntegerType()))
+    best = Window.partitionBy(query_key).orderBy(F.desc("approx"), F.asc(corpus_key))
+    cand = cand.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= m)
+    qv = queries.select(F.col(query_key).alias(query_key), F.col("vector").alias("_qv"))
+    cv = corpus.select(F.col(corpus_key).alias(corpus_key), F.col("vector").alias("_cv"))
+    scored = (cand.join(qv, query_key).join(cv, corpus_key)
+              .select(query_key, corpus_key, cosine("_qv", "_cv").alias("score")))
+    final = Window.partitionBy(query_key).orderBy(F.desc("score"), F.asc(corpus_key))
+    return (scored.withColumn("rank", F.row_number().over(final).cast(IntegerType()))
             .where(F.col("rank") <= k)
             .select(query_key, "rank", corpus_key, "score"))

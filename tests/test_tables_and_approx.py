@@ -78,3 +78,20 @@ def test_approx_top_k_recall(spark, sf001):
     approx = {(r.query_id, r.cid) for r in jobs.approx_top_k_products(spark, sf001).collect()}
     pairs = [k for k in exact if isinstance(k, tuple)]
     assert sum(1 for p in pairs if p in approx) >= 0.9 * len(pairs)
+
+
+def test_screened_path_recall_and_exact_scores(spark, sf001):
+    from khonha.operators.approx import approx_top_k
+    from khonha.operators.vector_store import usable_vectors
+
+    usable = usable_vectors(scan_table(spark, sf001, "product_vectors"))
+    queries = usable.where(F.col("lang") == "en").select(
+        F.col("product_id").alias("query_id"), "vector")
+    corpus = usable.where(F.col("lang") == "th").select(F.col("product_id").alias("cid"), "vector")
+    exact = {(r.query_id, r.cid): r.score for r in jobs.cosine_top_k(spark, sf001).collect()}
+    screened = approx_top_k(queries, corpus, 10, exact_below_bytes=0).collect()
+    got = {(r.query_id, r.cid): r.score for r in screened}
+    assert sum(1 for p in exact if p in got) >= 0.9 * len(exact)
+    for p, score in got.items():
+        if p in exact:
+            assert abs(score - exact[p]) <= 1e-6 * max(1.0, abs(exact[p]))
