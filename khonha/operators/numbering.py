@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +29,12 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], id_col: str,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = reliable_checkpoint(df.repartitionByRange(n, *order_cols)
+    # Range bounds are sampled by one job and the checkpoint written by
+    # another; keeping the input for both saves computing it twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = reliable_checkpoint(source.repartitionByRange(n, *order_cols)
                                  .sortWithinPartitions(*order_cols))
+    source.unpersist()
     local = (ranged.withColumn("_range", F.spark_partition_id())
              .withColumn("_local", F.monotonically_increasing_id()
                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))

@@ -20,6 +20,10 @@ def save_table(df: DataFrame, name: str, bucket_by: str | None = None,
     writer.saveAsTable(name)
 
 
+# How exported CSV files mark a null field.
+CSV_NULL = "\\N"
+
+
 def nested_as_json(df: DataFrame) -> DataFrame:
     """Replace list, map and struct columns by their JSON text (nulls kept)."""
     cols = []
@@ -35,13 +39,17 @@ def nested_as_json(df: DataFrame) -> DataFrame:
 def export_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a report as files in parallel, overwriting the folder.
 
-    CSV cannot hold lists, so nested columns become JSON text; quoted fields
-    keep tabs, newlines and Thai text intact.
+    CSV cannot hold lists, so nested columns become JSON text.  Fields are
+    written untrimmed and quoted where needed, so spaces, tabs, newlines and
+    Thai text survive; null is written as ``\\N`` so it stays distinct from
+    ''.  :func:`read_exported_csv` reads the files back the same way.
     """
     if fmt == "csv":
         (nested_as_json(df).write.mode("overwrite")
-         .option("header", "true").option("multiLine", "true")
-         .option("escape", '"').option("encoding", "UTF-8")
+         .option("header", "true").option("escape", '"').option("encoding", "UTF-8")
+         .option("ignoreLeadingWhiteSpace", "false")
+         .option("ignoreTrailingWhiteSpace", "false")
+         .option("nullValue", CSV_NULL)
          .csv(path))
     elif fmt == "parquet":
         df.write.mode("overwrite").parquet(path)
@@ -55,4 +63,7 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Sequence[tuple[st
     """Read an exported CSV report back with a declared ``(name, type)`` schema."""
     ddl = ", ".join(f"`{n}` {t}" for n, t in columns)
     return (spark.read.schema(ddl).option("header", "true").option("multiLine", "true")
-            .option("escape", '"').option("encoding", "UTF-8").csv(path))
+            .option("escape", '"').option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("nullValue", CSV_NULL).csv(path))
