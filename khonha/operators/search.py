@@ -139,11 +139,70 @@ def block_layout(nq: int, nc: int, parallelism: int,
     return query_blocks, corpus_blocks
 
 
+# The broadcast plan ships the query matrix to every task; it is used only
+# when the matrix (as float64) stays within this many bytes.
+BROADCAST_QUERY_BYTES = 64 << 20
+BROADCAST_QUERY_ROWS = 200_000
+
+
+def _merge_top_k(parts, k: int):
+    """Keep, per query index, the k best ``(score desc, key asc)`` candidates."""
+    qi, keys, score = (np.concatenate(x) for x in zip(*parts))
+    sel = np.lexsort((keys, -score, qi))
+    qi, keys, score = qi[sel], keys[sel], score[sel]
+    first = np.r_[0, np.flatnonzero(np.diff(qi)) + 1]
+    rank = np.arange(len(qi)) - np.repeat(first, np.diff(np.r_[first, len(qi)])) + 1
+    keep = rank <= k
+    return qi[keep], keys[keep], score[keep]
+
+
+def _broadcast_kernel(handle, k: int, ckey: str, vec: str, out_schema: pa.Schema):
+    def run(batches):
+        q_keys, q = handle.value
+        best = None
+        for batch in batches:
+            t = pa.Table.from_batches([batch])
+            t = t.filter(pc.is_valid(t[vec]))
+            if t.num_rows == 0:
+                continue
+            c = _matrix(t[vec])
+            if c.shape[1] != q.shape[1]:
+                raise ValueError(f"query width {q.shape[1]} != corpus width {c.shape[1]}")
+            qi, _, keys, score = top_k_block(q, t[ckey].to_numpy(zero_copy_only=False), c, k)
+            parts = [(qi, keys, score)] + ([best] if best is not None else [])
+            best = _merge_top_k(parts, k)
+        if best is not None:
+            qi, keys, score = best
+            yield pa.record_batch([
+                pa.array(q_keys[qi], type=out_schema.field(0).type),
+                pa.array(np.zeros(len(qi), dtype=np.int32), type=pa.int32()),
+                pa.array(keys, type=out_schema.field(2).type),
+                pa.array(score, type=pa.float64())], schema=out_schema)
+    return run
+
+
+def _broadcast_queries(q: DataFrame, query_key: str, vector: str, nq: int):
+    """The query keys and matrix when they fit the broadcast bound, else None."""
+    if nq > BROADCAST_QUERY_ROWS:
+        return None
+    rows = q.where(F.col(vector).isNotNull()).collect()
+    if not rows:
+        return np.array([]), np.zeros((0, 0))
+    widths = {len(r[vector]) for r in rows}
+    if len(widths) != 1:
+        raise ValueError("query vectors of unequal width")
+    width = widths.pop()
+    if len(rows) * width * 8 > BROADCAST_QUERY_BYTES:
+        return None
+    keys = np.array([r[query_key] for r in rows])
+    return keys, np.array([r[vector] for r in rows], dtype=np.float64).reshape(len(rows), width)
+
+
 def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
                  query_key: str = "qid", corpus_key: str = "cid",
                  vector: str = "vector", block_rows: int | None = DEFAULT_BLOCK_ROWS,
                  query_blocks: int | None = None,
-                 corpus_blocks: int | None = None) -> DataFrame:
+                 corpus_blocks: int | None = None, strategy: str = "auto") -> DataFrame:
     """Exact k most cosine-similar corpus rows for every query row.
 
     Both inputs carry a key and an ``array<float>`` column named ``vector``.
@@ -151,6 +210,14 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
     by score descending, ties to the smaller corpus key in its own type's
     order.  A zero vector scores 0 with everything; null vectors are skipped;
     unequal widths raise.  Keys should be unique on each side.
+
+    ``strategy`` is ``'broadcast'``, ``'blocked'`` or ``'auto'``.  Broadcast
+    ships the query matrix to every task (only within
+    ``BROADCAST_QUERY_ROWS`` rows and ``BROADCAST_QUERY_BYTES`` bytes) and
+    keeps each corpus partition's k best per query, so the corpus is never
+    shuffled.  Blocked hashes both sides into blocks for a cogroup.  Auto
+    picks broadcast when the query side fits and blocked otherwise; both
+    give the same rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -159,16 +226,30 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
     q = queries.select(F.col(query_key).alias(query_key), F.col(vector).alias(vector))
     c = corpus.select(F.col(corpus_key).alias(corpus_key), F.col(vector).alias(vector))
     spark = queries.sparkSession
-    if query_blocks is None or corpus_blocks is None:
-        qb, cb = block_layout(q.select(query_key).count(), c.select(corpus_key).count(),
-                              spark.sparkContext.defaultParallelism, block_rows)
-        query_blocks = query_blocks or qb
-        corpus_blocks = corpus_blocks or cb
     qt = q.schema[query_key].dataType
     ct = c.schema[corpus_key].dataType
     out = StructType([StructField(query_key, qt), StructField("rank", IntegerType()),
                       StructField(corpus_key, ct), StructField("score", DoubleType())])
     from pyspark.sql.pandas.types import to_arrow_schema
+    w = Window.partitionBy(query_key).orderBy(F.desc("score"), F.asc(corpus_key))
+    if strategy in ("auto", "broadcast") and query_blocks is None:
+        nq = q.select(query_key).count()
+        packed = _broadcast_queries(q, query_key, vector, nq)
+        if packed is None and strategy == "broadcast":
+            raise ValueError("query side exceeds the broadcast bound")
+        if packed is not None:
+            if len(packed[0]) == 0:
+                return spark.createDataFrame([], out)
+            handle = spark.sparkContext.broadcast(packed)
+            partial = c.mapInArrow(_broadcast_kernel(handle, k, corpus_key, vector,
+                                                     to_arrow_schema(out)), out)
+            return (partial.withColumn("rank", F.row_number().over(w).cast("int"))
+                    .where(F.col("rank") <= k))
+    if query_blocks is None or corpus_blocks is None:
+        qb, cb = block_layout(q.select(query_key).count(), c.select(corpus_key).count(),
+                              spark.sparkContext.defaultParallelism, block_rows)
+        query_blocks = query_blocks or qb
+        corpus_blocks = corpus_blocks or cb
     kernel = _block_kernel(k, query_key, corpus_key, vector, to_arrow_schema(out))
 
     qx = (q.withColumn("_qb", F.pmod(F.xxhash64(query_key), F.lit(query_blocks)).cast("int"))
@@ -180,7 +261,6 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
                .applyInArrow(kernel, schema=out))
     if corpus_blocks == 1:
         return partial
-    w = Window.partitionBy(query_key).orderBy(F.desc("score"), F.asc(corpus_key))
     return (partial.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k))
 

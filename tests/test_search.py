@@ -95,3 +95,28 @@ def test_many_blocks_on_stored_vectors_match_numpy(spark, sf001):
     want = sorted((a, b, cc, round(d, 9)) for a, b, cc, d in brute(q, c, 10))
     for qb, cb in ((1, 1), (3, 5), (2, 9)):
         assert rows(cosine_top_k(queries, corpus, 10, query_blocks=qb, corpus_blocks=cb)) == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(vectors, min_size=1, max_size=6), st.lists(vectors, min_size=1, max_size=25),
+       st.integers(1, 6), st.integers(1, 5))
+def test_broadcast_strategy_matches_brute_force(spark, qs, cs, k, parts):
+    queries = [(i, [float(x) for x in v]) for i, v in enumerate(qs)]
+    corpus = [(100 + i, [float(x) for x in v]) for i, v in enumerate(cs)]
+    c = vec_df(spark, "cid", corpus).repartition(parts)
+    got = rows(cosine_top_k(vec_df(spark, "qid", queries), c, k, strategy="broadcast"))
+    want = sorted((a, b, cc, round(d, 9)) for a, b, cc, d in brute(queries, corpus, k))
+    assert got == want
+
+
+def test_strategies_agree_on_stored_vectors(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from khonha.operators.vector_store import usable_vectors
+    from khonha.sources.tables import scan_table
+
+    usable = usable_vectors(scan_table(spark, sf001, "product_vectors"))
+    queries = usable.where(F.col("lang") == "en").select(F.col("product_id").alias("qid"), "vector")
+    corpus = usable.where(F.col("lang") == "th").select(F.col("product_id").alias("cid"), "vector")
+    blocked = rows(cosine_top_k(queries, corpus, 10, strategy="blocked"))
+    assert rows(cosine_top_k(queries, corpus.repartition(5), 10, strategy="broadcast")) == blocked
