@@ -73,3 +73,22 @@ def test_json_documents_report_malformed(spark):
     assert cut.valid is False and cut.error and cut.model_name is None
     typed = rows["/c/typed.json"]
     assert (typed.model_name, typed.batch_size, typed.lang) == (None, None, None)
+
+
+def test_folder_on_disk_reads_like_the_table(spark):
+    import os
+    import tempfile
+
+    from khonha.sources.tables import read_binary_files
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(root, "sub"))
+    for path, body in FOLDER:
+        if path.startswith("/r/"):
+            full = os.path.join(root, path[len("/r/"):])
+            with open(full, "wb") as fh:
+                fh.write(body)
+    listing = read_binary_files(spark, root)
+    from_disk = sorted(tuple(r) for r in read_labelled_csv(listing, "file:" + root + "/").collect())
+    from_table = sorted(tuple(r) for r in read_labelled_csv(files(spark, FOLDER), "/r/").collect())
+    assert from_disk == from_table
