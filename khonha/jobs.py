@@ -470,6 +470,13 @@ def split_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rejected_message_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many messages each rejection reason discarded per day."""
+    msgs = q_ops.normalise_ids(_t(spark, folder, "queue_messages"))
+    parsed = q_ops.parse_messages(msgs).where(F.col("status") == "rejected")
+    return q_ops.rejection_summary(parsed)
+
+
 def embed_message_products(spark: SparkSession, folder: str) -> DataFrame:
     msgs = q_ops.normalise_ids(_t(spark, folder, "queue_messages"))
     accepted, _ = q_ops.split_rejected(q_ops.parse_messages(msgs))

@@ -839,3 +839,13 @@ SELECT message_id,
 FROM replies"""
 
 ORACLES["write_queue_replies"] = QUEUE_REPLY_TEXT_SQL
+
+
+REJECTION_SUMMARY_SQL = f"""
+WITH {PARSED_MESSAGES_CTE}
+SELECT reason, CAST(sent_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS messages,
+       count(DISTINCT message_id)::BIGINT AS distinct_ids
+FROM parsed WHERE reason IS NOT NULL
+GROUP BY 1, 2"""
+
+ORACLES["rejected_message_summary"] = REJECTION_SUMMARY_SQL

@@ -98,6 +98,14 @@ def split_rejected(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def rejection_summary(rejected_with_time: DataFrame) -> DataFrame:
+    """Rejected messages per reason and UTC day of sending, most frequent first."""
+    return (rejected_with_time
+            .groupBy("reason", F.to_date("sent_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.countDistinct("message_id").alias("distinct_ids")))
+
+
 def embed_message_products(accepted: DataFrame, encoder: Encoder | None = None) -> DataFrame:
     """Per accepted message, each product's id and raw-name vectors, in order.
 
