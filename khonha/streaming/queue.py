@@ -99,7 +99,7 @@ def split_rejected(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def rejection_summary(rejected_with_time: DataFrame) -> DataFrame:
-    """Rejected messages per reason and UTC day of sending, most frequent first."""
+    """Rejected messages per reason and UTC day of sending."""
     return (rejected_with_time
             .groupBy("reason", F.to_date("sent_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
