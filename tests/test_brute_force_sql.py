@@ -3,7 +3,7 @@
 import pytest
 
 from khonha import jobs
-from khonha.plans.reference_sql import ORACLES
+from khonha.plans.brute_force_sql import ORACLES
 
 from compare import diff, duck, duck_rows, spark_rows
 
