@@ -109,3 +109,26 @@ def test_hash_vector_inside_transform(spark):
     out = df.select(F.transform("a", lambda t: hash_vector(t)).alias("v")).first().v
     assert [None if v is None else list(v) for v in out] == [
         python_vector("ab"), None, python_vector("นม"), python_vector("")]
+
+
+def test_callable_encoder_batches_and_nulls(spark):
+    from khonha.operators.encoders import CallableEncoder
+    from khonha.operators.search import semantic_search
+
+    class LengthModel:
+        """A stand-in model for the test: vector = (length, count of 'a', 1)."""
+
+        def encode(self, texts):
+            import numpy as np
+            return np.array([[len(t), t.count("a"), 1.0] for t in texts], dtype=np.float32)
+
+    enc = CallableEncoder(factory=LengthModel, width=3, name="length", batch_size=2)
+    df = spark.createDataFrame([("aa",), (None,), ("abc",), ("",), ("aaaa",)], "t string")
+    got = {r.t: r.v for r in df.select("t", enc.vector(F.col("t")).alias("v")).collect()}
+    assert got[None] is None
+    assert list(got["aa"]) == [2.0, 2.0, 1.0] and list(got[""]) == [0.0, 0.0, 1.0]
+    queries = spark.createDataFrame([(0, "aa")], "qid bigint, text string")
+    corpus = spark.createDataFrame([(1, "aa"), (2, "bb"), (3, "aaaa")],
+                                   "product_id bigint, text string")
+    hits = semantic_search(queries, corpus, enc, k=2).orderBy("rank").collect()
+    assert [h.cid for h in hits] == [1, 3]
