@@ -26,14 +26,15 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], id_col: str,
     Rows equal in ``order`` get distinct numbers in an arbitrary order.
     Strings order by code point.  Needs the session's checkpoint folder.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     # Range bounds are sampled by one job and the checkpoint written by
-    # another; keeping the input for both saves computing it twice.
+    # another; keeping the input for both saves computing it twice.  Without
+    # an explicit count, adaptive execution may merge adjacent small ranges,
+    # which keeps the global order.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = reliable_checkpoint(source.repartitionByRange(n, *order_cols)
-                                 .sortWithinPartitions(*order_cols))
+    by_range = (source.repartitionByRange(partitions, *order_cols) if partitions
+                else source.repartitionByRange(*order_cols))
+    ranged = reliable_checkpoint(by_range.sortWithinPartitions(*order_cols))
     source.unpersist()
     local = (ranged.withColumn("_range", F.spark_partition_id())
              .withColumn("_local", F.monotonically_increasing_id()
