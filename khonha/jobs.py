@@ -213,6 +213,23 @@ def search_report_prompt(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, "name_desc", False)
 
 
+def search_report_projected(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyword search report with the learned projection on both sides.
+
+    Fits the projection on the training triplets (checkpointed in the shared
+    folder), then runs the name report plan with keywords and product names
+    embedded by the hashing encoder followed by the fitted map.  Only the
+    small fitted matrix reaches the driver; the search itself is the same
+    distributed top-k as the plain report.  Overwrites its own table.
+    """
+    encoder = _fitted_projection(spark, folder)
+    saved = report_plan.run_search_report(
+        _t(spark, folder, "keyword_lists"), _t(spark, folder, "product_catalog"),
+        "search_report_projected", f"{scratch_path(spark, 'search-report-projected')}/table",
+        encoder=encoder, input_type="name")
+    return saved.select(*report_plan.REPORT_COLUMNS)
+
+
 def export_search_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report as CSV (twice, the second overwriting) and read it back."""
     report = report_plan.search_report(_t(spark, folder, "keyword_lists"),
@@ -414,6 +431,12 @@ def _triplet_vectors(spark, folder):
     return proj.triplet_vectors(triplets)
 
 
+def _fitted_projection(spark, folder, steps: int = 20) -> ProjectedEncoder:
+    result = proj.fit_projection(_triplet_vectors(spark, folder), steps=steps,
+                                 checkpoint_dir=scratch_path(spark, "projection"))
+    return ProjectedEncoder(HashingEncoder(), tuple(map(tuple, result.matrix.tolist())))
+
+
 def fit_triplet_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the projection with checkpoints and return its loss log."""
     result = proj.fit_projection(_triplet_vectors(spark, folder), steps=20,
