@@ -444,24 +444,54 @@ def fit_triplet_projection(spark: SparkSession, folder: str) -> DataFrame:
     return proj.loss_log(spark, result)
 
 
+def held_out_triplets(triplets: DataFrame, qrels: DataFrame) -> DataFrame:
+    """Triplets whose anchor is not a judged evaluation term.
+
+    Fitting on these keeps every evaluated term out of training, so metrics
+    of a fitted encoder are measured on anchors it never saw.
+    """
+    judged = qrels.select(F.col("text").alias("anchor")).distinct()
+    return triplets.join(judged, "anchor", "left_anti")
+
+
+def _held_out_projection(spark, folder, ev: ev_plan.EvalSet) -> ProjectedEncoder:
+    triplets = train.build_triplets(training_pairs(spark, folder), _eligible(spark, folder), SEED)
+    result = proj.fit_projection(
+        proj.triplet_vectors(held_out_triplets(triplets, ev.qrels)), steps=20,
+        checkpoint_dir=scratch_path(spark, "projection"))
+    return ProjectedEncoder(HashingEncoder(), tuple(map(tuple, result.matrix.tolist())))
+
+
 def evaluate_projected_encoder(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean metrics before and after the learned projection on held-out terms."""
-    result = proj.fit_projection(_triplet_vectors(spark, folder), steps=20)
+    """Mean metrics before and after the learned projection on held-out anchors.
+
+    The projection is fitted only on triplets whose anchor is not a judged
+    term; both encoders are then scored on every judged term.
+    """
     ev = _eval(spark, folder)
-    held = ev.qrels.where(F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
-    ev_held = ev_plan.EvalSet(ev.interactions, held, ev.judgments.join(
-        held.select("qid"), "qid", "left_semi"), ev.eligible)
     encoders = {"hashing-trigram-64": HashingEncoder(),
-                "hashing-trigram-64-projected": ProjectedEncoder(
-                    HashingEncoder(), tuple(map(tuple, result.matrix.tolist())))}
+                "hashing-trigram-64-projected": _held_out_projection(spark, folder, ev)}
     rows = []
     for name, enc in encoders.items():
         means = mean_metrics(per_query_metrics(
-            ev_plan.eval_hits(ev_held, enc, 100), ev_held.qrels, ev_held.judgments))
+            ev_plan.eval_hits(ev, enc, 100), ev.qrels, ev.judgments))
         rows.append(means.withColumn("encoder", F.lit(name)))
     return rows[0].unionByName(rows[1])
 
 
+def compare_encoders(spark: SparkSession, folder: str) -> DataFrame:
+    """Model selection: mean metrics of several encoders on both corpus types.
+
+    Hashing encoders of 64 and 128 buckets and the 64-bucket encoder under a
+    projection fitted on held-out anchors, one row per encoder and corpus.
+    """
+    ev = _eval(spark, folder)
+    return ev_plan.compare_encoders(ev, {
+        "hashing-trigram-64": HashingEncoder(64),
+        "hashing-trigram-128": HashingEncoder(128),
+        "hashing-trigram-64-projected": _held_out_projection(spark, folder, ev)})
+
+
 def fine_tune_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     """Interrupt a fit, resume it from its checkpoint, compare with one straight run."""
     import numpy as np

@@ -1,6 +1,7 @@
 """The keyword search report under a learned projection of the hashing encoder."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from khonha import jobs
@@ -57,3 +58,29 @@ def test_projected_report_job(spark, sf0001):
         assert len(r["corpus_ids"]) <= 10
         assert len(r["corpus_ids"]) == len(r["scores"]) == len(r["merchant_ids"])
         assert list(r["scores"]) == sorted(r["scores"], reverse=True)
+
+
+def test_held_out_triplets_drop_judged_anchors(spark):
+    triplets = spark.createDataFrame(
+        [("a", "p", "n"), ("b", "p", "n"), (None, "p", "n"), ("a", "q", "m"), ("b", "p", "n")],
+        "anchor string, positive string, negative string")
+    qrels = spark.createDataFrame([(1, "a"), (2, "a"), (3, "c")], "qid bigint, text string")
+    rows = jobs.held_out_triplets(triplets, qrels).collect()
+    assert sorted(tuple(r) for r in rows if r.anchor) == [("b", "p", "n"), ("b", "p", "n")]
+    assert sum(1 for r in rows if r.anchor is None) == 1
+
+
+def test_compare_encoders_board(spark, sf001):
+    board = jobs.compare_encoders(spark, sf001)
+    rows = {(r.model, r.input_type): r.asDict() for r in board.collect()}
+    models = ("hashing-trigram-64", "hashing-trigram-128", "hashing-trigram-64-projected")
+    assert set(rows) == {(m, t) for m in models for t in ("name", "name_desc")}
+    for r in rows.values():
+        for k, v in r.items():
+            if k.startswith("cos_sim-"):
+                assert 0.0 <= v <= 1.0 + 1e-12
+    plain = {(r.model, r.input_type): r.asDict() for r in jobs.retrieval_metrics(spark, sf001).collect()}
+    for key in (("hashing-trigram-64", "name"), ("hashing-trigram-128", "name_desc")):
+        for k, v in plain[key].items():
+            if k.startswith("cos_sim-"):
+                assert rows[key][k] == pytest.approx(v, abs=1e-12)
