@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from khonha.llm.bpe import WORD_TOKENIZER, encode_documents, tokenizer_path
+from khonha.llm.near_duplicates import duplicate_classes
 from khonha.llm.prefix_counts import SPACED_TOKENIZER, count_tokens
 from khonha.llm.token_shards import read_token_shards, write_token_shards
 from khonha.session import scratch_path
@@ -52,3 +53,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(docs, tokenizer_path(SPACED_TOKENIZER), CONTEXT_TOKENS).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"), "fitting_chars")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of every document; one document of each class is kept."""
+    return duplicate_classes(_table(spark, folder, "documents"))
