@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from khonha.llm.bpe import WORD_TOKENIZER, encode_documents, tokenizer_path
+from khonha.llm.chat import render_conversations
+from khonha.llm.licenses import scan_licenses
+from khonha.llm.mixing import mix_sources, word_count
 from khonha.llm.near_duplicates import duplicate_classes
+from khonha.llm.neighbours import nearest_vectors
 from khonha.llm.prefix_counts import SPACED_TOKENIZER, count_tokens
+from khonha.llm.quality import CUT, fit_quality, held_out, score_quality
+from khonha.llm.spot_signatures import compare_with_edits
 from khonha.llm.token_shards import read_token_shards, write_token_shards
 from khonha.session import scratch_path
 
@@ -58,3 +64,79 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document; one document of each class is kept."""
     return duplicate_classes(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels that are not held out.
+
+    doc_id, held_out, score (0 to 1) and predicted (1 from a score of 0.3).
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_quality(docs, _table(spark, folder, "labels"))
+    return score_quality(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= CUT).cast("int").alias("predicted"))
+
+
+def mixture_levels() -> dict[str, Column]:
+    """Domain, language and source of a document; sources 0 to 9 are web crawls."""
+    number = F.try_to_number(F.regexp_extract("source", r"(\d{1,9})$", 1), F.lit("999999999"))
+    return {"domain": F.when(number < 10, "web").otherwise("curated"),
+            "language": F.col("lang"), "source": F.col("source")}
+
+
+MIXTURE_WEIGHTS = [{"web": 0.6, "curated": 0.4}, {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}, {}]
+
+
+def weighted_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw as many tokens as the documents hold, to target weights, in up to 3 epochs.
+
+    doc_id, domain, lang, source, epoch and n_tokens (words) of every draw.
+    """
+    docs = _table(spark, folder, "documents")
+    levels = mixture_levels()
+    return mix_sources(docs, levels, MIXTURE_WEIGHTS, share=1.0, seed=17, max_epochs=3).select(
+        "doc_id", levels["domain"].alias("domain"), "lang", "source", "epoch",
+        word_count(F.col("text")).alias("n_tokens"))
+
+
+def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and an edited copy, and compare them.
+
+    doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited and near_next (likeness to the next document).
+    """
+    return compare_with_edits(_table(spark, folder, "documents"))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Chat-formatted text of every conversation that no longer one contains."""
+    return render_conversations(_table(spark, folder, "conversations"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License mentions of every document.
+
+    doc_id, n_words, n_base (places of the base phrases), first_word and
+    last_word (smallest and largest start), base_labels, labels (those of the
+    signature rules too), and score, the priority of the surest detection.
+    """
+    starts = F.transform("places", lambda p: p["start"].cast("long"))
+    found = F.transform("detections", lambda d: d["label"])
+    return scan_licenses(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("base_labels", found)), ",").alias("labels"),
+        (F.coalesce(F.array_max(F.transform("detections", lambda d: d["priority"])), F.lit(0))
+         / 100).cast("double").alias("score"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every 20th embedding.
+
+    query_id, rank (from 1), vec_id and score.
+    """
+    vectors = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, F.col("id") % 20 == 0).withColumnRenamed("id", "vec_id")
