@@ -59,7 +59,7 @@ class CellIndex:
         """(query, table, cells by falling probability) for every query and table."""
         spread = max(1 - self.closeness ** 2, 1e-6) ** 0.5
         bounds = np.array([-np.inf, *EDGES, np.inf])
-        normal = np.vectorize(lambda x: (1 + erf(x / 2 ** 0.5)) / 2)
+        normal = np.vectorize(lambda x: (1 + erf(x / 2 ** 0.5)) / 2, otypes=[float])
         count = self.projections.shape[1]
         for table, spots in enumerate(self.spots(vectors, query=True)):
             below = normal((bounds - self.closeness * spots[:, :, None]) / spread)
@@ -100,8 +100,8 @@ def fit_cells(vectors: DataFrame, k: int) -> CellIndex | None:
     n, longest, width = vectors.agg(F.count("id"), F.max(norm), F.max(F.size("vector"))).first()
     if not n:
         return None
-    some = _matrix(vectors.where(F.size("vector") == width).orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
-                   .select("vector").toArrow().column("vector"))
+    some = _matrix(vectors.where(F.size("vector") == width).orderBy(F.xxhash64("id"), "id")
+                   .limit(SAMPLE).select("vector").toArrow().column("vector"))
     queries = some[:SAMPLE_QUERIES] / np.linalg.norm(some[:SAMPLE_QUERIES], axis=1, keepdims=True)
     products = np.sort(queries @ some.T / longest, axis=1)[:, ::-1]
     rank = min(max(round(k * len(some) / n), 1), len(some) - 1)  # the query itself is first
