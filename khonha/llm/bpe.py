@@ -32,7 +32,7 @@ from khonha.functions.worker_cache import keep_in_worker
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words remembered per worker; the memory is emptied when it is full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 _NEVER = 1 << 60
 _WORD_PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
