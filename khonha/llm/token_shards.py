@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from khonha.functions.worker_cache import keep_in_worker
-from khonha.llm.bpe import REMEMBERED_WORDS, text_slices, white_words
+from khonha.llm.bpe import text_slices, white_words
 
 SHARD_SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, "
                 "sizes array<long>, ones array<long>, planes array<binary>")
 TOKENS_PER_SHARD = 1 << 20
+SHARD_WORDS = 600_000  # remembered per worker, about 120 MB
 _STEP = 512  # tokens between two stored ranks
 
 
@@ -161,14 +162,26 @@ class LibraryEncoder:
                 self.words[word] = data[a + 4:b]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [white_words(t) if t else [] for t in texts]
+        split = [white_words(_lower(t)) if t else [] for t in texts]
         used = set().union(*split)
-        if len(self.words) + len(used) > REMEMBERED_WORDS:
+        new = used.difference(self.words)
+        if len(self.words) + len(new) > SHARD_WORDS:
             self.words.clear()
-        self._learn(list(used.difference(self.words)))
+            new = used
+        self._learn(list(new))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
+def _lower(text: str) -> str:
+    """Lower case where it changes no token, so that fewer words are new.
+
+    The vocabulary ignores case, but it lowers a capital sigma and letters
+    outside the older alphabets by its own tables, and special strings are
+    told by case.
+    """
+    return text if "<|" in text or "Σ" in text or max(text) > "ӿ" else text.lower()
+
+
 def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                        tokens_per_shard: int = TOKENS_PER_SHARD) -> None:
     """Encode ``docs`` (doc_id, text) in ascending doc_id order into shards.
