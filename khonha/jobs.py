@@ -133,9 +133,7 @@ def count_shop_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relevance_sets(spark: SparkSession, folder: str) -> DataFrame:
-    sets = logs.relevance_sets(distinct_interactions(spark, folder))
-    log.info("terms kept with at least 10 interactions: %d", sets.count())
-    return sets
+    return logs.relevance_sets(distinct_interactions(spark, folder))
 
 
 def assign_query_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,12 +313,11 @@ def merge_runs(spark: SparkSession, folder: str) -> DataFrame:
 def leaderboard_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the saved runs by Accuracy@10 and export every metric column as CSV."""
     cells = merge_runs(spark, folder)
-    board = run_ops.leaderboard(cells)
-    wide = run_ops.wide_runs(cells)
-    ranked = board.select("index", "file_label", "input_type").join(
-        wide, ["file_label", "input_type"])
+    board = run_ops.leaderboard(cells, with_row=True)
+    ranked = board.select("index", *run_ops.RUN_KEYS).join(
+        run_ops.wide_runs(cells), run_ops.RUN_KEYS)
     export_report(ranked, f"{scratch_path(spark, 'leaderboard')}/csv")
-    return board
+    return board.drop("row_no")
 
 
 def rank_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,7 +110,7 @@ def _screen_kernel(m: int, qkey: str, ckey: str, out_schema):
 def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
                  query_key: str = "query_id", corpus_key: str = "cid",
                  oversample: int = 3, block_rows: int | None = None,
-                 exact_below_bytes: int = 1 << 30, width: int = 64) -> DataFrame:
+                 ) -> DataFrame:
     """Top-k by cosine from 8-bit codes, re-scored exactly.
 
     Vectors are scaled to unit length and rounded to 8-bit codes, so the
@@ -120,19 +120,11 @@ def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
     vectors and scored exactly in double.  A true neighbour is missed only
     when rounding pushes it below ``oversample * k`` others; returned scores
     are exact, and ranks order them with ties to the smaller key.
-
-    When the exact plan would replicate fewer than ``exact_below_bytes`` of
-    vectors through the shuffle, the exact search is cheaper than the extra
-    joins of the screen, and its answer meets every bound, so it is used.
     """
     from khonha.functions.vectors import cosine
-    from khonha.operators.search import cosine_top_k
     spark = queries.sparkSession
     nq, nc = queries.select(query_key).count(), corpus.select(corpus_key).count()
     qb, cb = block_layout(nq, nc, spark.sparkContext.defaultParallelism, block_rows)
-    if (nq * cb + nc * qb) * width * 4 < exact_below_bytes:
-        return cosine_top_k(queries, corpus, k, query_key, corpus_key,
-                            query_blocks=qb, corpus_blocks=cb)
     m = k * oversample
     out = StructType([StructField(query_key, queries.schema[query_key].dataType),
                       StructField(corpus_key, corpus.schema[corpus_key].dataType),

@@ -23,11 +23,11 @@ def latest_rows(df: DataFrame, key: str, order: str, columns: list[str]) -> Data
     """One row per ``key``: the one with the greatest ``order``.
 
     ``max_by`` aggregates partially before the shuffle, so a key with many
-    rows costs one small record per map task, not a sorted group.
+    rows costs one small record per map task, not a sorted group.  Each column
+    is picked by itself, so those that a caller drops are never read; rows
+    that are equal in ``key`` and ``order`` have to be copies.
     """
-    rest = [c for c in columns if c != key]
-    picked = F.max_by(F.struct(*rest), F.col(order)).alias("_row")
-    return df.groupBy(key).agg(picked).select(key, *[f"_row.{c}" for c in rest])
+    return df.groupBy(key).agg(*[F.max_by(c, order).alias(c) for c in columns if c != key])
 
 
 def eligible_products(catalog: DataFrame) -> DataFrame:

@@ -8,18 +8,19 @@ Python worker and re-slice each Arrow batch into model batches.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from khonha.functions.hashing import hash_vector
-
-_MODEL_CACHE: dict[str, object] = {}
+from khonha.functions.worker_cache import keep_in_worker
 
 
 class Encoder:
@@ -50,10 +51,7 @@ class HashingEncoder(Encoder):
 def _encode_batches(texts: Iterator[pd.Series], model_key: str,
                     load: Callable[[], object], batch_size: int,
                     width: int) -> Iterator[pd.Series]:
-    model = _MODEL_CACHE.get(model_key)
-    if model is None:
-        model = load()
-        _MODEL_CACHE[model_key] = model
+    model = keep_in_worker(model_key, load)
     for series in texts:
         out = [None] * len(series)
         idx = [i for i, t in enumerate(series) if t is not None]
@@ -84,8 +82,9 @@ class CallableEncoder(Encoder):
     batch_size: int = 512
 
     def vector(self, text: Column) -> Column:
-        key, load, bs, width = f"{self.name}:{id(self.factory)}", self.factory, \
-            self.batch_size, self.width
+        # Equal factories share a model, different ones never do.
+        pickled = hashlib.sha256(cloudpickle.dumps(self.factory)).hexdigest()
+        key, load, bs, width = f"model {pickled}", self.factory, self.batch_size, self.width
 
         @pandas_udf("array<float>")
         def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

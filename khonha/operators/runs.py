@@ -40,9 +40,12 @@ def wide_runs(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*RUN_KEYS).pivot("column").agg(F.first("value"))
 
 
-def leaderboard(cells: DataFrame, by: str = "cos_sim-Accuracy@10") -> DataFrame:
+def leaderboard(cells: DataFrame, by: str = "cos_sim-Accuracy@10",
+                with_row: bool = False) -> DataFrame:
     """Runs ranked by one metric, best first, missing values last.
 
+    ``with_row`` keeps ``row_no``, which tells the runs of one file apart.
+
     ``index`` counts from 0 by the metric descending, then file label, input
     type and epoch ascending.
     """
@@ -52,7 +55,8 @@ def leaderboard(cells: DataFrame, by: str = "cos_sim-Accuracy@10") -> DataFrame:
     order = [F.col("acc10").desc_nulls_last(), F.col("file_label").asc(),
              F.col("input_type").asc(), F.col("epoch").asc(), F.col("row_no").asc()]
     return dense_index(keyed, order, "index").select(
-        "index", "file_label", "input_type", "epoch", "steps", "acc10")
+        "index", "file_label", "input_type", *(["row_no"] if with_row else []),
+        "epoch", "steps", "acc10")
 
 
 def rank_runs(cells: DataFrame, metric: str) -> DataFrame:

@@ -140,7 +140,7 @@ def block_layout(nq: int, nc: int, parallelism: int,
 
 
 # The broadcast plan ships the query matrix to every task; it is used only
-# when the matrix (as float64) stays within this many bytes.
+# when the keys and the matrix (as float64) stay within this many bytes.
 BROADCAST_QUERY_BYTES = 64 << 20
 BROADCAST_QUERY_ROWS = 200_000
 
@@ -185,6 +185,9 @@ def _broadcast_queries(q: DataFrame, query_key: str, vector: str, nq: int):
     """The query keys and matrix when they fit the broadcast bound, else None."""
     if nq > BROADCAST_QUERY_ROWS:
         return None
+    size = q.agg(F.sum(8 * F.size(vector) + F.octet_length(F.col(query_key).cast("string")))).first()
+    if (size[0] or 0) > BROADCAST_QUERY_BYTES:
+        return None
     rows = q.where(F.col(vector).isNotNull()).collect()
     if not rows:
         return np.array([]), np.zeros((0, 0))
@@ -192,9 +195,9 @@ def _broadcast_queries(q: DataFrame, query_key: str, vector: str, nq: int):
     if len(widths) != 1:
         raise ValueError("query vectors of unequal width")
     width = widths.pop()
-    if len(rows) * width * 8 > BROADCAST_QUERY_BYTES:
-        return None
-    keys = np.array([r[query_key] for r in rows])
+    # As objects: numpy's own strings lose U+0000 at their end.
+    keys = np.empty(len(rows), dtype=object)
+    keys[:] = [r[query_key] for r in rows]
     return keys, np.array([r[vector] for r in rows], dtype=np.float64).reshape(len(rows), width)
 
 

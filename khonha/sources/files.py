@@ -43,9 +43,11 @@ def read_labelled_csv(files: DataFrame, folder: str) -> DataFrame:
     """
     csv = files_directly_in(files, folder, ".csv")
     text = F.regexp_replace(decode_text("content"), "^\\x{FEFF}", "")
-    lines = F.filter(F.split(text, "\r?\n"), lambda s: s != "")
+    # Only the end of the last line goes: a blank line within is a row of one
+    # empty cell.
+    lines = F.split(F.regexp_replace(text, "\r?\n$", ""), "\r?\n")
     parsed = (csv.select("file_label", lines.alias("_lines"))
-              .where(F.size("_lines") >= 1)
+              .where(F.col("_lines")[0] != "")
               .select("file_label", F.split(F.col("_lines")[0], ",").alias("_header"),
                       F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_pos", "_line")))
     cells = F.split(F.col("_line"), ",")

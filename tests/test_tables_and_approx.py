@@ -89,7 +89,7 @@ def test_screened_path_recall_and_exact_scores(spark, sf001):
         F.col("product_id").alias("query_id"), "vector")
     corpus = usable.where(F.col("lang") == "th").select(F.col("product_id").alias("cid"), "vector")
     exact = {(r.query_id, r.cid): r.score for r in jobs.cosine_top_k(spark, sf001).collect()}
-    screened = approx_top_k(queries, corpus, 10, exact_below_bytes=0).collect()
+    screened = approx_top_k(queries, corpus, 10).collect()
     got = {(r.query_id, r.cid): r.score for r in screened}
     assert sum(1 for p in exact if p in got) >= 0.9 * len(exact)
     for p, score in got.items():
