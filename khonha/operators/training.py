@@ -97,6 +97,60 @@ def sample_negatives(pairs: DataFrame, eligible: DataFrame, seed: int = 42) -> D
                                         "occurrence")
 
 
+def draw_balanced_negatives(pairs: DataFrame, eligible: DataFrame, seed: int = 42) -> DataFrame:
+    """Give each pair with a positive a random sellable product, without replacement.
+
+    Pairs in random order take the products of a shuffled corpus one after the
+    other, starting over when it is used up, so with P pairs and N products
+    each product is drawn P / N times, rounded up or down.  Pairs that drew
+    their own product then pass their draws on among themselves: sorted by
+    product, each takes the draw that stands as many places before it as the
+    most frequent product has rows.  If that product holds more than half of
+    them, as many other pairs as are missing join in.  Raises when no such
+    draw exists.  Returns ``(anchor, positive, product_id, negative_id)``.
+    """
+    keys = ["anchor", "positive", "product_id"]
+    numbered = number_copies(pairs.where(F.col("positive").isNotNull()), keys)
+    shuffled = dense_index(numbered, [F.xxhash64(F.lit(seed), *keys, "occurrence"),
+                                      *keys, "occurrence"], "_at")
+    products = eligible.select("product_id").distinct()
+    total, n = shuffled.count(), products.count()
+    if n < 2:
+        raise ValueError(f"need at least two sellable products to draw negatives, got {n}")
+    own = shuffled.join(products, "product_id", "left_semi").groupBy("product_id").count() \
+        .orderBy(F.desc("count"), "product_id").first()
+    spare = total - (own["count"] if own else 0)  # pairs that may draw the commonest product
+    if spare < total // n:
+        raise ValueError("too many pairs of one product to use every product evenly")
+    # Where it cannot be drawn once more than the least, it stands last.
+    last = F.col("product_id") == (own[0] if own and spare == total // n else None)
+    slots = dense_index(products, [F.coalesce(last, F.lit(False)),
+                                   F.xxhash64(F.lit(seed), "product_id"), "product_id"], "_slot")
+    drawn = reliable_checkpoint(shuffled.withColumn("_slot", F.pmod("_at", F.lit(n))).join(
+        slots.withColumnRenamed("product_id", "negative_id"), "_slot"))
+
+    clashing = drawn.where("product_id = negative_id")
+    counts = clashing.groupBy("product_id").count()
+    most = counts.orderBy(F.desc("count"), "product_id").first()
+    if most:
+        common, shift = most
+        missing = max(2 * shift - clashing.count(), 0)
+        moving = clashing.withColumn("_joins", F.lit(False))
+        if missing:
+            others = drawn.where((F.col("product_id") != common) & (F.col("negative_id") != common)
+                                 & (F.col("product_id") != F.col("negative_id")))
+            moving = moving.unionByName(dense_index(others, ["_at"], "_nth").where(
+                F.col("_nth") < missing).drop("_nth").withColumn("_joins", F.lit(True)))
+        moving = dense_index(moving, [F.col("product_id") != common, "_joins", "product_id", "_at"],
+                             "_place")
+        size = moving.count()
+        passed = moving.select(F.pmod(F.col("_place") + shift, F.lit(size)).alias("_place"),
+                               F.col("negative_id").alias("_passed"))
+        drawn = drawn.join(moving.select("_at", "_place").join(passed, "_place"), "_at", "left") \
+            .withColumn("negative_id", F.coalesce("_passed", "negative_id"))
+    return drawn.select(*keys, "negative_id")
+
+
 def build_triplets(pairs: DataFrame, eligible: DataFrame, seed: int = 42,
                    min_count: int = 2) -> DataFrame:
     """``(anchor, positive, product_id, negative_id, negative)`` for training.

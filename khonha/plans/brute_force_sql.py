@@ -534,8 +534,6 @@ parsed AS (
               WHEN data_kind <> 'ARRAY' THEN 'data is not an array'
               WHEN list_contains(list_transform(elems, lambda e: json_type(e)), 'NULL')
                 THEN 'data holds a null element'
-              WHEN len(list_filter(elems, lambda e: json_type(e) <> 'OBJECT')) > 0
-                THEN 'data holds an element that is not an object'
          END AS reason,
          CASE WHEN data_kind IS NULL THEN [] ELSE elems END AS elems
   FROM shaped

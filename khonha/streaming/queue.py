@@ -58,15 +58,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``status`` ('ok' or 'rejected'), ``reason``, ``products`` and ``n_products``.
 
     A body is accepted when it is a JSON object whose ``data`` is missing
-    (no products) or an array of objects.  Invalid or truncated JSON, a
-    body that is not an object, ``data`` that is null or not an array, and
-    a null or non-object element each reject the whole message.
+    (no products) or an array without a null.  Invalid or truncated JSON, a
+    body that is not an object, ``data`` that is null or not an array, and a
+    null element each reject the whole message.  An element that is not an
+    object is a product without any key.  Of a key that repeats within an
+    object the last value counts; this sets the session's
+    ``spark.sql.variant.allowDuplicateKeys``.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json(F.col("body"))
     data = F.try_variant_get(doc, "$.data", "variant")
     elements = F.try_variant_get(doc, "$.data", "array<variant>")
     kind = F.schema_of_variant(doc)
-    bad_element = F.exists(elements, lambda e: ~F.schema_of_variant(e).startswith("OBJECT"))
     null_element = F.exists(elements, lambda e: F.is_variant_null(e))
     reason = (F.when(doc.isNull(), F.lit("body is not valid JSON"))
               .when(~kind.startswith("OBJECT"), F.lit("body is not a JSON object"))
@@ -74,8 +77,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
               .when(F.is_variant_null(data), F.lit("data is null"))
               .when(~F.schema_of_variant(data).startswith("ARRAY"),
                     F.lit("data is not an array"))
-              .when(null_element, F.lit("data holds a null element"))
-              .when(bad_element, F.lit("data holds an element that is not an object")))
+              .when(null_element, F.lit("data holds a null element")))
     products = F.transform(elements, lambda e: F.struct(
         _json_text(e, "product_id").alias("product_id"),
         _json_name(e, "product_name_th").alias("product_name_th"),

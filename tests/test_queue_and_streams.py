@@ -25,6 +25,8 @@ BODIES = {
     "empty_list": '{"data":[]}',
     "numeric_name": '{"data":[{"product_id":2,"product_name_th":12}]}',
     "escaped": '{"data":[{"product_id":3,"product_name_th":"\\u0e19\\u0e21"}]}',
+    "plain_element": '{"data":[1]}',
+    "repeated_keys": '{"data":null,"data":[{"product_id":1,"product_id":4}]}',
     "data_null": '{"data":null}',
     "data_text": '{"data":"x"}',
     "top_array": "[]",
@@ -49,6 +51,8 @@ def test_parse_accepts_and_rejects_whole_messages(spark):
     assert status["empty_obj"].n_products == 0 and status["empty_list"].n_products == 0
     assert status["text_id"].products[0].product_id == '"1"'
     assert status["two"].products[0].product_id == "1"
+    assert status["plain_element"].products == [(None, None, None)]
+    assert status["repeated_keys"].products[0].product_id == "4"
     assert status["space"].products[0].product_id is None
     assert status["numeric_name"].products[0].product_name_th == "12"
     assert status["escaped"].products[0].product_name_th == "นม"
