@@ -26,7 +26,9 @@ from khonha.operators import runs as run_ops
 from khonha.operators import search as search_ops
 from khonha.operators import training as train
 from khonha.operators import vector_store as vs
-from khonha.operators.encoders import HashingEncoder, ProjectedEncoder
+from khonha.operators.encoders import (
+    HashingEncoder, ProjectedEncoder, load_encoder, save_encoder,
+)
 from khonha.operators.evaluation import mean_metrics, per_query_metrics
 from khonha.plans import evaluation as ev_plan
 from khonha.plans import search_report as report_plan
@@ -36,6 +38,7 @@ from khonha.sources import files as file_ops
 from khonha.sources.sinks import export_report, read_exported_csv, save_table
 from khonha.sources.tables import scan_table
 from khonha.streaming import queue as q_ops
+from khonha.streaming.name_vectors import maintain_name_vectors
 from khonha.streaming.requests import embed_requests
 
 log = logging.getLogger("khonha.jobs")
@@ -296,6 +299,17 @@ def attach_logged_choice(spark: SparkSession, folder: str) -> DataFrame:
     return ev_plan.attach_logged_choice(ev, ev_plan.log_search_report(ev))
 
 
+def compare_encoders_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean metrics of two hashing encoders per corpus type and query language."""
+    return ev_plan.compare_by_language(_eval(spark, folder), {
+        "hashing-64": HashingEncoder(64), "hashing-128": HashingEncoder(128)})
+
+
+def daily_search_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Search quality in production: per day, how often search finds the opened product."""
+    return ev_plan.daily_hit_rate(_t(spark, folder, "search_history"), _eligible(spark, folder))
+
+
 # ---- runs ----------------------------------------------------------------
 
 def _files(spark, folder):
@@ -320,6 +334,13 @@ def leaderboard_from_files(spark: SparkSession, folder: str) -> DataFrame:
     return board.drop("row_no")
 
 
+def publish_runs_to_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluate the default encoder, save its runs and rank them among all saved runs."""
+    new = ev_plan.publish_runs(_eval(spark, folder), HashingEncoder(), "hashing-64",
+                               scratch_path(spark, "runs"))
+    return run_ops.metric_leaderboard(merge_runs(spark, folder).unionByName(new))
+
+
 def rank_runs(spark: SparkSession, folder: str) -> DataFrame:
     return run_ops.rank_runs(merge_runs(spark, folder), "cos_sim-MRR@10")
 
@@ -405,6 +426,12 @@ def sample_negatives(spark: SparkSession, folder: str) -> DataFrame:
                                   SEED).drop("occurrence")
 
 
+def draw_balanced_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """One negative per training pair, using the whole sellable catalog evenly."""
+    return train.draw_balanced_negatives(training_pairs(spark, folder), _eligible(spark, folder),
+                                         SEED)
+
+
 def build_training_triplets(spark: SparkSession, folder: str) -> DataFrame:
     """The triplet table fine-tuning reads; written as a table first."""
     triplets = train.build_triplets(training_pairs(spark, folder), _eligible(spark, folder), SEED)
@@ -441,6 +468,23 @@ def fit_triplet_projection(spark: SparkSession, folder: str) -> DataFrame:
     return proj.loss_log(spark, result)
 
 
+def release_trained_encoder(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit a linear map, save it as a named encoder and embed the catalog with it.
+
+    The catalog is embedded by the encoder read back from storage, into a
+    table that names the encoder beside each product's vectors.
+    """
+    result = proj.fit_projection(_triplet_vectors(spark, folder), steps=20, lr=0.02, unit=False)
+    root = scratch_path(spark, "released-encoder")
+    save_encoder(spark, ProjectedEncoder(HashingEncoder(), tuple(map(tuple, result.best.tolist())),
+                                         "hashing-64-triplets", unit=False), root)
+    encoder = load_encoder(spark, root, "hashing-64-triplets")
+    vectors = cat.backfill_name_vectors(_t(spark, folder, "product_catalog"), encoder)
+    save_table(vectors.select("product_id", F.lit(encoder.name).alias("encoder"), "th_vector",
+                              "en_vector"), "released_name_vectors", path=f"{root}-vectors")
+    return spark.table("released_name_vectors")
+
+
 def held_out_triplets(triplets: DataFrame, qrels: DataFrame) -> DataFrame:
     """Triplets whose anchor is not a judged evaluation term.
 
@@ -550,6 +594,12 @@ def write_queue_replies(spark: SparkSession, folder: str) -> DataFrame:
     return replies.select("message_id", "reply")
 
 
+def maintain_vectors_from_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The current name vectors of every product that queue messages mention."""
+    return maintain_name_vectors(spark, _glob(folder, "queue_messages"),
+                                 scratch_path(spark, "queue-vectors"))
+
+
 def embed_text_requests(spark: SparkSession, folder: str) -> DataFrame:
     return embed_requests(_t(spark, folder, "embedding_requests"))
 

@@ -9,13 +9,14 @@ Python worker and re-slice each Arrow batch into model batches.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -149,36 +150,55 @@ class OnnxEncoder(Encoder):
 class ProjectedEncoder(Encoder):
     """A base encoder followed by a learned linear map ``x -> W x``.
 
-    ``matrix`` is ``width x base.width``.  Inputs are scaled to unit length
-    first, which leaves cosine rankings of the base encoder unchanged when
-    ``W`` is the identity.
+    ``matrix`` is ``width x base.width``.  With ``unit`` inputs are scaled to
+    unit length first, which leaves cosine rankings of the base encoder
+    unchanged when ``W`` is the identity.
     """
 
     base: Encoder = field(default_factory=HashingEncoder)
     matrix: tuple = ()
     name: str = "projected"
+    unit: bool = True
 
     @property
     def width(self) -> int:
         return len(self.matrix)
 
     def vector(self, text: Column) -> Column:
-        return project_vector(self.base.vector(text), self.matrix)
+        return project_vector(self.base.vector(text), self.matrix, self.unit)
 
 
-def project_vector(vector: Column, matrix) -> Column:
-    """``W x / |x|`` as a native expression; null stays null, zero stays zero.
+def save_encoder(spark: SparkSession, encoder: ProjectedEncoder, folder: str) -> None:
+    """Write a projection of the hashing encoder to a new folder ``{folder}/{name}``."""
+    state = {"name": encoder.name, "base_width": encoder.base.width, "unit": encoder.unit,
+             "matrix": encoder.matrix}
+    spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.text(
+        f"{folder}/{encoder.name}")
 
-    The matrix is a literal of the plan, one row per output element.
+
+def load_encoder(spark: SparkSession, folder: str, name: str) -> ProjectedEncoder:
+    """The encoder that :func:`save_encoder` wrote under ``name``."""
+    state = json.loads(spark.read.text(f"{folder}/{name}").first()[0])
+    return ProjectedEncoder(HashingEncoder(state["base_width"]),
+                            tuple(map(tuple, state["matrix"])), state["name"], state["unit"])
+
+
+def project_vector(vector: Column, matrix, unit: bool = True) -> Column:
+    """``W x``, or ``W x / |x|``, as a native expression; null stays null, zero stays zero.
+
+    The matrix is one array literal, read row by row.
     """
-    rows = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in matrix])
+    w = np.array(matrix, dtype=np.float64)
+    flat, width = F.lit(w.ravel()), w.shape[1]
 
     def apply(x: Column) -> Column:
         def scaled(norm: Column) -> Column:
-            return F.transform(rows, lambda r: F.when(norm == 0, F.lit(0.0)).otherwise(
-                F.aggregate(F.zip_with(r, x, lambda a, b: a * b), F.lit(0.0),
-                            lambda acc, v: acc + v) / norm).cast("float"))
-        return _bind(F.sqrt(F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v * v)), scaled)
+            return F.transform(F.sequence(F.lit(0), F.lit(len(w) - 1)), lambda i: F.when(
+                norm == 0, F.lit(0.0)).otherwise(F.aggregate(
+                    F.zip_with(F.slice(flat, i * width + 1, width), x, lambda a, b: a * b),
+                    F.lit(0.0), lambda acc, v: acc + v) / norm).cast("float"))
+        return _bind(F.sqrt(F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v * v))
+                     if unit else F.lit(1.0), scaled)
     return F.when(vector.isNull(), F.lit(None).cast("array<float>")).otherwise(
         _bind(vector.cast("array<double>"), apply))
 

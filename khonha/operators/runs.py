@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from khonha.operators.numbering import dense_index
 from khonha.sources.files import read_labelled_csv
+from khonha.sources.sinks import write_text
 
 RUN_KEYS = ["input_type", "file_label", "row_no"]
 
@@ -40,6 +41,34 @@ def wide_runs(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*RUN_KEYS).pivot("column").agg(F.first("value"))
 
 
+METRICS = {"accuracy10": "Accuracy@10", "precision10": "Precision@10", "recall10": "Recall@10",
+           "mrr10": "MRR@10", "ndcg10": "NDCG@10", "map100": "MAP@100"}
+
+
+def metric_leaderboard(cells: DataFrame) -> DataFrame:
+    """Runs ranked like :func:`leaderboard`, each with its six cosine metrics."""
+    names = ["epoch", "steps", *[f"cos_sim-{m}" for m in METRICS.values()]]
+    runs = cells.groupBy(*RUN_KEYS).pivot("column", names).agg(F.first("value")).select(
+        *RUN_KEYS, *[F.col(c).try_cast("bigint").alias(c) for c in names[:2]],
+        *[F.col(f"`cos_sim-{m}`").try_cast("double").alias(c) for c, m in METRICS.items()])
+    return dense_index(runs, [F.col("accuracy10").desc_nulls_last(), "file_label", "input_type",
+                              "epoch", "row_no"], "index").select(
+        "index", "file_label", "input_type", "epoch", "steps", *METRICS)
+
+
+def save_run(means: DataFrame, folder: str, label: str) -> None:
+    """Write one run's mean metrics as the CSV file ``{folder}/{label}.csv``.
+
+    ``means`` has one row with ``cos_sim-`` columns; the file gets epoch and
+    steps of -1, as for a finished encoder.  An earlier file of that name is
+    replaced, so a run that is evaluated again does not count twice.
+    """
+    row = means.select(*[c for c in means.columns if c.startswith("cos_sim-")]).first().asDict()
+    cells = {"epoch": -1, "steps": -1} | {c: "" if v is None else v for c, v in row.items()}
+    write_text(means.sparkSession, f"{folder}/{label}.csv",
+               ",".join(cells) + "\n" + ",".join(map(str, cells.values())) + "\n")
+
+
 def leaderboard(cells: DataFrame, by: str = "cos_sim-Accuracy@10",
                 with_row: bool = False) -> DataFrame:
     """Runs ranked by one metric, best first, missing values last.

@@ -19,10 +19,12 @@ from khonha.operators.catalog import eligible_products, name_corpus
 from khonha.operators.encoders import Encoder, HashingEncoder
 from khonha.operators.evaluation import mean_metrics, metrics_long, per_query_metrics
 from khonha.operators.logs import (
-    build_qrels, interactions_from_log, judgments, relevance_sets,
+    assign_query_ids, build_qrels, interactions_from_log, judgments, relevance_sets,
 )
+from khonha.operators.runs import METRICS, merge_runs, save_run
 from khonha.operators.search import semantic_search
 from khonha.plans.search_report import corpus_for, fold_report
+from khonha.sources.files import read_labelled_csv
 
 
 @dataclass
@@ -80,6 +82,63 @@ def compare_encoders(ev: EvalSet, encoders: Mapping[str, Encoder],
     return wide
 
 
+def compare_by_language(ev: EvalSet, encoders: Mapping[str, Encoder],
+                        input_types: Sequence[str] = ("name", "name_desc")) -> DataFrame:
+    """Mean metrics per encoder, corpus type and validation language.
+
+    'TH+EN' holds every query and 'EN' those with Latin letters and no Thai.
+    Both search the whole corpus, so a query is scored once for both.
+    """
+    english = F.col("text").rlike("[A-Za-z]") & ~F.col("text").rlike(r"[\u0E00-\u0E7F]")
+    queries = ev.qrels.select("qid", F.explode(F.when(english, F.array(F.lit("TH+EN"), F.lit("EN")))
+                                               .otherwise(F.array(F.lit("TH+EN"))))
+                              .alias("validation_language"))
+    scored = reduce(DataFrame.unionByName, [
+        evaluate(ev, encoder, t).withColumns({"encoder": F.lit(name), "input_type": F.lit(t)})
+        for name, encoder in encoders.items() for t in input_types])
+    return scored.join(queries, "qid").groupBy("encoder", "input_type", "validation_language").agg(
+        F.count("qid").alias("queries"),
+        *[F.avg(f"`cos_sim-{m}`").alias(c) for c, m in METRICS.items()])
+
+
+def publish_runs(ev: EvalSet, encoder: Encoder, label: str, folder: str,
+                 input_types: Sequence[str] = ("name", "name_desc")) -> DataFrame:
+    """Evaluate ``encoder`` per corpus type, save the runs and read them back.
+
+    Each run becomes ``{folder}/{input_type}/{label}.csv``.  Returns the long
+    cells of all runs in those folders, as :func:`merge_runs` gives them.
+    """
+    spark = ev.eligible.sparkSession
+    for t in input_types:
+        save_run(mean_metrics(evaluate(ev, encoder, t, (1, 3, 5, 10))), f"{folder}/{t}", label)
+    files = {t: spark.read.format("binaryFile").load(f"{folder}/{t}") for t in input_types}
+    return merge_runs({t: read_labelled_csv(f.withColumn("path", F.concat(
+        F.lit("/"), F.substring_index("path", "/", -1))), "/") for t, f in files.items()})
+
+
+def daily_hit_rate(log: DataFrame, eligible: DataFrame, encoder: Encoder | None = None,
+                   k: int = 10, time_zone: str = "Asia/Bangkok") -> DataFrame:
+    """Per local day, how often the opened product is among the ``k`` found for the term.
+
+    Log rows equal in every column are one search.  A search without a known
+    product id misses.  Returns day, searches, hits, hit_rate and mrr.
+    """
+    day = F.to_date(F.convert_timezone(None, F.lit(time_zone), F.col("event_time")))
+    opened = F.when(F.col("menu_id").rlike("^[0-9]+$"), F.col("menu_id").try_cast("bigint"))
+    # Equal searches of a day are counted first, so a hot term stays small.
+    searches = log.where(F.col("search_term").isNotNull()).distinct().groupBy(
+        day.alias("day"), "search_term", opened.alias("cid")).agg(F.count(F.lit(1)).alias("n"))
+    terms = assign_query_ids(log)
+    hits = semantic_search(terms.select("qid", F.col("search_term").alias("text")),
+                           name_corpus(eligible), encoder, k, dedupe=False)
+    ranks = hits.join(terms, "qid").select("search_term", "cid", "rank")
+    total, found = F.sum("n"), F.coalesce(F.sum(F.when(F.col("rank").isNotNull(), F.col("n"))),
+                                          F.lit(0))
+    return searches.join(ranks, ["search_term", "cid"], "left").groupBy("day").agg(
+        total.alias("searches"), found.alias("hits"), (found / total).alias("hit_rate"),
+        (F.coalesce(F.sum(F.col("n") / F.col("rank")), F.lit(0.0)) / total).alias("mrr"))
+
+
 def reverse_eval(ev: EvalSet) -> EvalSet:
     """Swap roles: sellable products query for the judged search terms.
 

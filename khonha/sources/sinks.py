@@ -67,3 +67,13 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Sequence[tuple[st
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .option("nullValue", CSV_NULL).csv(path))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under exactly this name, on any file system Spark reaches."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
