@@ -18,7 +18,7 @@ import os
 import re
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -164,26 +164,24 @@ def white_words(text: str) -> list[str]:
     return text.split()
 
 
-class WordEncoder:
-    """Encodes and decodes whole texts with a vocabulary that has word ends."""
+class PieceEncoder:
+    """Encodes whole texts with a vocabulary that has word ends, piece by piece.
 
-    def __init__(self, path: str):
-        self.vocabulary = Vocabulary(path)
-        library = Tokenizer.from_file(path)
+    ``library`` cleans and splits words; ``encode_piece`` gives the token ids
+    of a piece that it never splits.
+    """
+
+    def __init__(self, library: Tokenizer, encode_piece: Callable[[str], list[int]],
+                 remembered: int = REMEMBERED_WORDS):
         self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
-        self.special = re.compile(
-            "(" + "|".join(map(re.escape, self.vocabulary.special)) + ")")
-        self.pieces = Memory(self._encode_piece, REMEMBERED_WORDS // 2)
-        self.words = Memory(self._encode_word)
-        # Decoding: token i is written as letters[starts[i]:starts[i + 1]].
-        between = " " if self.vocabulary.joins_with_spaces else ""
-        written = [(t + between).encode() for t in self.vocabulary.texts]
-        self.starts = np.cumsum([0, *map(len, written)], dtype=np.int64)
-        self.letters = np.frombuffer(b"".join(written), np.uint8)
-        self.between = len(between)
+        self.special_ids = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
+        self.special = re.compile("(" + "|".join(map(re.escape, self.special_ids)) + ")")
+        self.piece_ids = encode_piece
+        self.pieces = Memory(self._encode_piece, remembered // 2)
+        self.words = Memory(self._encode_word, remembered)
 
     def _encode_piece(self, piece: str) -> bytes:
-        ids = self.vocabulary.encode_word(piece)
+        ids = self.piece_ids(piece)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_word(self, word: str) -> bytes:
@@ -203,11 +201,25 @@ class WordEncoder:
             return b""
         if "<|" in text:
             return b"".join(
-                struct.pack("<I", self.vocabulary.special[part]) if i % 2 else
+                struct.pack("<I", self.special_ids[part]) if i % 2 else
                 b"".join(map(self.words.__getitem__, white_words(part)))
                 for i, part in enumerate(self.special.split(text)))
         return b"".join(map(self.words.__getitem__, white_words(text)))
 
+
+class WordEncoder(PieceEncoder):
+    """Encodes by longest matches and decodes with an offset table."""
+
+    def __init__(self, path: str):
+        self.vocabulary = Vocabulary(path)
+        super().__init__(Tokenizer.from_file(path), self.vocabulary.encode_word)
+        # Token i is written as letters[starts[i]:starts[i + 1]].
+        between = " " if self.vocabulary.joins_with_spaces else ""
+        written = [(t + between).encode() for t in self.vocabulary.texts]
+        self.starts = np.cumsum([0, *map(len, written)], dtype=np.int64)
+        self.letters = np.frombuffer(b"".join(written), np.uint8)
+        self.between = len(between)
+
     def decode(self, ids: bytes) -> str:
         tokens = np.frombuffer(ids, "<u4").astype(np.int64)
         if not len(tokens):

@@ -13,7 +13,6 @@ only, so tasks that are lost and run again leave nothing behind.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from khonha.functions.worker_cache import keep_in_worker
-from khonha.llm.bpe import text_slices, white_words
+from khonha.llm.bpe import PieceEncoder, byte_letters, text_slices
 
 SHARD_SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, "
                 "sizes array<long>, ones array<long>, planes array<binary>")
@@ -129,57 +128,14 @@ class WaveletMatrix:
         return row
 
 
-class LibraryEncoder:
-    """Whole texts to ids with the ``tokenizers`` library, one call per new words.
+def library_encoder(path: str) -> PieceEncoder:
+    """Encodes texts with the ``tokenizers`` library, each new piece of a word once."""
+    library, letters = Tokenizer.from_file(path), byte_letters()
 
-    The vocabulary drops white space, so a text's ids are those of its words.
-    New words of a batch go to the library together, with a special token
-    between them, and are remembered.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
-        added = self.library.get_added_tokens_decoder()
-        self.fence_id, fence = next(iter(added.items()))
-        self.fence = fence.content
-        self.words: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        odd = [w for w in words if "<|" in w]
-        for word in odd:
-            ids = self.library.encode(word, add_special_tokens=False).ids
-            self.words[word] = np.array(ids, "<u4").tobytes()
-        plain = [w for w in words if "<|" not in w] if odd else words
-        for i in range(0, len(plain), 1000):
-            some = plain[i:i + 1000]
-            ids = np.array(self.library.encode(self.fence.join(some),
-                                               add_special_tokens=False).ids, "<u4")
-            data, ends = ids.tobytes(), (np.flatnonzero(ids == self.fence_id) * 4).tolist()
-            for word, a, b in zip(some, [-4, *ends], [*ends, len(data)], strict=True):
-                self.words[word] = data[a + 4:b]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [white_words(_lower(t)) if t else [] for t in texts]
-        used = set().union(*split)
-        new = used.difference(self.words)
-        if len(self.words) + len(new) > SHARD_WORDS:
-            self.words.clear()
-            new = used
-        self._learn(list(new))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-
-def _lower(text: str) -> str:
-    """Lower case where it changes no token, so that fewer words are new.
-
-    The vocabulary ignores case, but it lowers a capital sigma and letters
-    outside the older alphabets by its own tables, and special strings are
-    told by case.
-    """
-    return text if "<|" in text or "Σ" in text or max(text) > "ӿ" else text.lower()
+    def encode_piece(piece: str, model=library.model) -> list[int]:
+        return [t.id for t in model.tokenize(
+            piece.encode().decode("latin-1").translate(letters))]
+    return PieceEncoder(library, encode_piece, SHARD_WORDS)
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
@@ -192,7 +148,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = keep_in_worker(("library encoder", tokenizer),
-                                 lambda: LibraryEncoder(tokenizer))
+                                 lambda: library_encoder(tokenizer))
         end = np.array([end_id], "<u4").tobytes()
         part, shard = TaskContext.get().partitionId(), 0
         ids: list[int | None] = []
@@ -211,7 +167,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         for batch in batches:
             for some in text_slices(batch, "text"):
                 for doc_id, tokens in zip(some.column("doc_id").to_pylist(),
-                                          encoder.encode(some.column("text").to_pylist())):
+                                          map(encoder.encode, some.column("text").to_pylist())):
                     ids.append(doc_id)
                     texts.append(tokens + end)
                     waiting += len(tokens) // 4 + 1
