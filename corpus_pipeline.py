@@ -17,6 +17,7 @@ from khonha.llm.near_duplicates import drop_near_duplicates
 from khonha.llm.quality import CUT, fit_quality, score_quality
 from khonha.session import scratch_path
 
+DUPLICATE_PERCENT = 80  # shared shingles from which two documents are near duplicates
 MIXED_SHARE = 0.8  # of the tokens that reach the mixing stage
 
 
@@ -29,7 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, DUPLICATE_PERCENT)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -63,7 +63,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document; one document of each class is kept."""
-    return duplicate_classes(_table(spark, folder, "documents"))
+    return duplicate_classes(_table(spark, folder, "documents"), percent=85)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,9 +31,9 @@ from khonha.llm.components import connected_components
 from khonha.session import reliable_checkpoint
 
 SHINGLE_WORDS = 5
-LINK_PERCENT = 85  # of the union
-# 20 bands of 6 registers find a pair at the threshold with probability 0.9999.
-BANDS, BAND_REGISTERS = 20, 6
+LINK_PERCENT = 85  # of the union, unless the caller names another share
+# 24 bands of 5 registers find a pair that shares 80 percent with probability 0.9999.
+BANDS, BAND_REGISTERS = 24, 5
 BASE, RATE, TOP = 1.001, 20.0, 65_535  # scale of the registers
 BLOCK = 256
 # Twice the log-likelihood ratio above which a pair is ruled out: six
@@ -144,7 +144,7 @@ _SETS = pa.schema([("node", pa.int64()), ("cluster", pa.int64()), ("n_blocks", p
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
-def _confirm(table: pa.Table) -> pa.Table:
+def _confirm(table: pa.Table, percent: int) -> pa.Table:
     """Links that connect the sets of one pair of blocks."""
     first = {n: i for i, n in enumerate(table.column("node").to_pylist())}
     nodes, picked = list(first), list(first.values())
@@ -165,27 +165,28 @@ def _confirm(table: pa.Table) -> pa.Table:
         if len(rest):
             more = (sketches[i] > sketches[rest]).sum(axis=1)
             fewer = (sketches[i] < sketches[rest]).sum(axis=1)
-            rest = rest[may_link(sizes[i], sizes[rest], more, fewer, LINK_PERCENT / 100)]
+            rest = rest[may_link(sizes[i], sizes[rest], more, fewer, percent / 100)]
         if not len(rest):
             continue
         marked[local[i]] = True
         for j in rest.tolist():
             if group[j] != group[i]:
                 common = np.count_nonzero(marked[local[j]])
-                if 100 * common >= LINK_PERCENT * (sizes[i] + sizes[j] - common):
+                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
                     links.append({"a": nodes[i], "b": nodes[j]})
                     group[group == group[j]] = group[i]
         marked[local[i]] = False
     return pa.Table.from_pylist(links, schema=_LINKS)
 
 
-def duplicate_classes(docs: DataFrame) -> DataFrame:
+def duplicate_classes(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """Near-duplicate classes of ``docs`` (doc_id, text; other columns are ignored).
 
     One row per input row: doc_id, n_shingles, component_id (the smallest
-    doc_id reachable over links of at least 85 percent overlap) and kept (the
+    doc_id reachable over links of at least ``percent`` overlap) and kept (the
     row's own id is that one).  Null and empty texts are linked with nothing.
-    A row with a null id belongs to its class but is never kept.
+    A row with a null id belongs to its class but is never kept.  Below 80
+    percent, more and more pairs are missed.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = reliable_checkpoint(texts.mapInArrow(
@@ -211,7 +212,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
                .select("cluster", F.least("own", "other").alias("i"),
                        F.greatest("own", "other").alias("j"), "own", "node", "shingles"))
-    links = meeting.groupBy("cluster", "i", "j").applyInArrow(_confirm, "a long, b long")
+    links = meeting.groupBy("cluster", "i", "j").applyInArrow(
+        lambda table: _confirm(table, percent), "a long, b long")
     classes = connected_components(links)
 
     named = sketches.drop("bands").join(classes, "node", "left").withColumn(
@@ -225,11 +227,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """The rows of ``docs`` that are kept: one document of each class.
 
     Copies of a row with the same doc_id are all kept or all dropped.
     """
-    dropped = duplicate_classes(docs).where(~F.col("kept")).select(
+    dropped = duplicate_classes(docs, percent).where(~F.col("kept")).select(
         F.col("doc_id").alias("_dropped")).distinct()
     return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from khonha.llm.components import connected_components
 from khonha.llm.near_duplicates import (duplicate_classes, drop_near_duplicates, may_link,
                                         registers)
@@ -65,6 +66,18 @@ def test_one_large_group_is_split_into_blocks(spark):
     assert Counter(map(tuple, got.collect())) == brute_classes(rows)
 
 
+def test_the_pipeline_drops_pairs_that_share_four_fifths(spark):
+    rows = []
+    for i in range(20):  # two changed words leave 86 of 106 shingles in common
+        words = [f"w{i}x{j}" for j in range(100)]
+        rows += [(2 * i, " ".join(words)),
+                 (2 * i + 1, " ".join(words[:30] + ["new"] + words[31:60] + ["new"] + words[61:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
+    assert duplicate_classes(docs, percent=85).where("kept").count() == 40
+
+
 def test_odd_ids_and_empty_table(spark):
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (7, "other words here"),
             (None, None)]
