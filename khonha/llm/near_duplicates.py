@@ -81,6 +81,7 @@ def may_link(size: int, sizes: np.ndarray, more: np.ndarray, fewer: np.ndarray,
              threshold: float) -> np.ndarray:
     """Which sets may overlap one of ``size`` by ``threshold``, judged by sketches.
 
+    The sizes themselves must allow that overlap.
     ``more`` and ``fewer`` count the registers in which the one sketch is
     above or below each other one.
     """
@@ -100,7 +101,7 @@ def may_link(size: int, sizes: np.ndarray, more: np.ndarray, fewer: np.ndarray,
     most = np.minimum(u / v, v / u)
     seen = np.minimum(equal / len(_FACTORS), most)
     ratio = likelihood(seen) - likelihood(np.minimum(threshold, most))
-    return (most >= threshold) & ((seen >= threshold) | (2 * ratio <= RULED_OUT))
+    return (seen >= threshold) | (2 * ratio <= RULED_OUT)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,6 +163,9 @@ def _confirm(table: pa.Table, percent: int) -> pa.Table:
     for i in range(len(nodes) - 1):
         rest = np.arange(i + 1, len(nodes))
         rest = rest[(group[rest] != group[i]) & ((blocks[rest] != blocks[i]) | (not crossing))]
+        # In whole numbers, so that a set and its part at exactly the threshold stay.
+        rest = rest[100 * np.minimum(sizes[i], sizes[rest])
+                    >= percent * np.maximum(sizes[i], sizes[rest])]
         if len(rest):
             more = (sketches[i] > sketches[rest]).sum(axis=1)
             fewer = (sketches[i] < sketches[rest]).sum(axis=1)

@@ -78,6 +78,17 @@ def test_the_pipeline_drops_pairs_that_share_four_fifths(spark):
     assert duplicate_classes(docs, percent=85).where("kept").count() == 40
 
 
+def test_a_text_cut_to_exactly_the_threshold_is_linked(spark):
+    rows = []
+    for i in range(40):  # 100 shingles and the first 85 of them, the longer text first or last
+        words = [f"w{i}x{j}" for j in range(104)]
+        pair = [" ".join(words), " ".join(words[:89])]
+        rows += enumerate(pair if i % 2 else pair[::-1], 2 * i)
+    got = duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), percent=85)
+    assert sorted((r.n_shingles, r.component_id) for r in got.collect()) == sorted(
+        (n, 2 * i) for i in range(40) for n in (85, 100))
+
+
 def test_odd_ids_and_empty_table(spark):
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (7, "other words here"),
             (None, None)]
