@@ -2,9 +2,11 @@
 
 A spot signature is a common word, the anchor, with the two content words that
 follow it.  Common words stand in running text and hardly ever in menus, tables
-or link lists, so the signatures describe what a page says.  A fingerprint is
-the sorted set of a text's signature hashes, and two texts are as alike as
-their sets overlap.  The lengths of two sets bound their overlap, so sets that
+or link lists, so the signatures describe what a page says.  Stretches without
+signatures are described by their pairs of neighbouring words.  Only the words
+before a place decide which of the two holds there, so a text and a copy with
+another end keep the parts of their common start.  A fingerprint is the sorted
+set of a text's part hashes, and two texts are as alike as their sets overlap.  The lengths of two sets bound their overlap, so sets that
 are too different in length are told apart without a comparison.
 """
 
@@ -19,6 +21,8 @@ ANCHORS = ("the of and to in is that it for on was with as be by at this are "
            "le la les et un une du que dans qui est pour pas au sur "
            "el los las del en por con para su al").split()
 CHAIN = 2
+# Words after a signature that it stands for; later ones are described by pairs.
+REACH = 12
 # Overlaps below this count as none.
 LEAST_LIKENESS = 0.05
 # Documents that are sorted together, and the most ranges of ids to cut them into.
@@ -26,20 +30,23 @@ RANGE_ROWS, RANGES = 5_000, 1_024
 
 
 def spot_signatures(text: Column) -> Column:
-    """Sorted distinct 64-bit hashes of a text's spot signatures.
+    """Sorted distinct 64-bit hashes of a text's spot signatures and word pairs.
 
-    A text without signatures is described by its distinct words, and one
-    without words by itself.  Null counts as empty.
+    Pairs are taken from the words before the first signature and from those
+    more than ``REACH`` words after the last one.  A text without words is
+    described by itself.  Null counts as empty.
     """
     anchor = "(?:" + "|".join(ANCHORS) + ") "
-    chain = rf"(?<= )(?=({anchor}(?:(?!{anchor})\S+ ){{{CHAIN}}}))"
+    signature = rf"{anchor}(?:(?!{anchor})\S+ ){{{CHAIN}}}"
     lower = F.lower(F.coalesce(text, F.lit("")))
     plain = F.concat(F.lit(" "), F.regexp_replace(lower, r"\P{L}+", " "), F.lit(" "))
-    spots = F.regexp_extract_all(plain, F.lit(chain), F.lit(1))
-    words = F.regexp_extract_all(plain, F.lit(r"\S+"), F.lit(0))
+    spots = F.regexp_extract_all(plain, F.lit(rf"(?<= )(?=({signature}))"), F.lit(1))
+    bare = F.regexp_replace(
+        plain, rf"(?<= ){signature}(?:(?!{signature})\S+ ){{0,{REACH}}}", "")
+    pairs = F.regexp_extract_all(bare, F.lit(r"(?<= )(?=(\S+ (?:\S+ )?))"), F.lit(1))
     # Through a one-element array, so that the search runs once for both uses.
-    parts = F.transform(F.array(spots), lambda found: F.when(F.size(found) > 0, found).when(
-        plain.rlike(r"\S"), words).otherwise(F.array(lower)))[0]
+    parts = F.transform(F.array(F.concat(spots, pairs)), lambda found: F.when(
+        F.size(found) > 0, found).otherwise(F.array(lower)))[0]
     return F.array_sort(F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part))))
 
 

@@ -22,9 +22,12 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 def spots(text):
     words = re.sub(r"[^a-zé]+", " ", text.lower()).split()
-    found = {" ".join(words[i:i + 3]) for i in range(len(words) - 2)
-             if words[i] in ANCHORS and not {*words[i + 1:i + 3]} & {*ANCHORS}}
-    return found or set(words) or {text}
+    starts = [i for i in range(len(words) - 2)
+              if words[i] in ANCHORS and not {*words[i + 1:i + 3]} & {*ANCHORS}]
+    covered = {j for i in starts for j in range(i, i + 15)}  # a signature and 12 words
+    bare = [w for j, w in enumerate(words) if j not in covered]
+    return {" ".join(words[i:i + 3]) for i in starts} | {
+        " ".join(bare[j:j + 2]) for j in range(len(bare))} or {text}
 
 
 def overlap(a, b):
@@ -53,6 +56,18 @@ def test_fingerprints_of_edited_copies(spark):
     assert compare_with_edits(docs.limit(0)).count() == 0
 
 
+def test_tables_stay_like_their_edited_copies(spark):
+    table = " ".join(f"{a}{b} | 17" for a in "bcdfghjk" for b in ("olt", "ut", "ail", "ing", "ap"))
+    prose = "the cat sleeps and the dog barks at night while " * 8
+    late = table + " the last row"  # its only signature is in the part that is replaced
+    docs = spark.createDataFrame([(1, prose), (2, table), (3, prose + "x"), (4, late), (5, prose)],
+                                 "doc_id long, text string")
+    rows = {r.doc_id: r for r in compare_with_edits(docs).collect()}
+    for doc_id in (2, 4):
+        assert rows[doc_id].near_edited > 0.3
+        assert rows[doc_id].near_next < 0.05
+
+
 def test_next_document_over_many_ranges(spark):
     docs = spark.range(0, 44_000, 2).select(F.col("id").alias("doc_id"), F.col("id").cast("string")
                                             .alias("text"))
