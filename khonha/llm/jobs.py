@@ -15,6 +15,7 @@ from khonha.llm.prefix_counts import SPACED_TOKENIZER, count_tokens
 from khonha.llm.quality import CUT, fit_quality, held_out, score_quality
 from khonha.llm.spot_signatures import compare_with_edits
 from khonha.llm.token_shards import read_token_shards, write_token_shards
+from khonha.llm.warc import archive_pages
 from khonha.session import scratch_path
 
 END_OF_DOCUMENT = 2
@@ -140,3 +141,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select(
         F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return nearest_vectors(vectors, F.col("id") % 20 == 0).withColumnRenamed("id", "vec_id")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages to WARC files, repeated ones as revisits, and list the files' records.
+
+    page_id, payload_bytes, payload_digest, record_type, refers_to and problem.
+    """
+    return archive_pages(_table(spark, folder, "pages"), scratch_path(spark, "page-archives"))
