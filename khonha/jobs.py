@@ -26,6 +26,7 @@ from khonha.operators import runs as run_ops
 from khonha.operators import search as search_ops
 from khonha.operators import training as train
 from khonha.operators import vector_store as vs
+from khonha.operators.batches import assign_batches
 from khonha.operators.encoders import (
     HashingEncoder, ProjectedEncoder, load_encoder, save_encoder,
 )
@@ -441,7 +442,7 @@ def build_training_triplets(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_triplet_batches(spark: SparkSession, folder: str) -> DataFrame:
     triplets = train.build_triplets(training_pairs(spark, folder), _eligible(spark, folder), SEED)
-    return train.assign_batches(triplets.select("anchor", "positive", "negative"), 32)
+    return assign_batches(triplets.select("anchor", "positive", "negative"), 32)
 
 
 def triplet_loss(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Training data for encoder adaptation: pairs, negatives, triplets and batches.
+"""Training data for encoder adaptation: pairs, negatives and triplets.
 
 Search terms are anchors and the Thai names of the products they opened are
 positives.  Negatives are seeded random sellable products, drawn by hashing
@@ -8,8 +8,6 @@ is repeatable, independent of partitioning and needs no driver-side list.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -218,88 +216,3 @@ def triplet_loss(triplets: DataFrame, encoder: Encoder | None = None,
                       (F.sum(F.col("loss") * F.col("_n")) / total).alias("mean_loss"),
                       (F.sum((F.col("loss") > 0).cast("long") * F.col("_n")) / total)
                       .alias("positive_share"))
-
-
-def _pack(batch_size: int):
-    """First-fit packing of one shard: no string twice within a batch.
-
-    Each triplet goes to the first open batch that holds none of its texts.
-    ``holding[t]`` counts the open batches that hold text ``t``; when it
-    equals the number of open batches the scan is skipped, so a text shared
-    by many triplets opens its new batches in constant time.
-    """
-    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_row", kind="stable")
-        members: list[set] = []
-        sizes: list[int] = []
-        open_ids: list[int] = []
-        holding: dict = {}
-        assigned = np.empty(len(pdf), dtype=np.int64)
-        for i, (a, p, n) in enumerate(zip(pdf["anchor"], pdf["positive"], pdf["negative"])):
-            texts = {t for t in (a, p, n) if t is not None}
-            placed = -1
-            if not any(holding.get(t, 0) >= len(open_ids) for t in texts):
-                for b in open_ids:
-                    if not (texts & members[b]):
-                        placed = b
-                        break
-            if placed < 0:
-                members.append(set())
-                sizes.append(0)
-                placed = len(members) - 1
-                open_ids.append(placed)
-            members[placed] |= texts
-            sizes[placed] += 1
-            for t in texts:
-                holding[t] = holding.get(t, 0) + 1
-            if sizes[placed] >= batch_size:
-                open_ids.remove(placed)
-                for t in members[placed]:
-                    holding[t] -= 1
-            assigned[i] = placed
-        shard = int(pdf["_shard"].iloc[0]) if len(pdf) else 0
-        return pd.DataFrame({"_row": pdf["_row"].to_numpy(), "_shard": shard,
-                             "_local": assigned,
-                             "_full": np.asarray(sizes)[assigned] >= batch_size})
-    return pack
-
-
-def assign_batches(triplets: DataFrame, batch_size: int = 32, shard_rows: int = 20000,
-                   rounds: int = 2, seed: int = 7) -> DataFrame:
-    """Add ``batch_id`` so that no text repeats within a batch of ``batch_size``.
-
-    Triplets are hashed into shards of about ``shard_rows`` and packed
-    first-fit in each shard (``applyInPandas``).  Full batches are final;
-    triplets of unfilled batches are re-sharded into fewer, larger shards and
-    packed again, up to ``rounds`` times, and the last round keeps every
-    batch.  A triplet whose own texts repeat cannot avoid that repeat.
-    """
-    base = reliable_checkpoint(triplets.withColumn("_row", F.monotonically_increasing_id()))
-    pending = base.select("_row", "anchor", "positive", "negative")
-    done = []
-    out = "_row long, _shard long, _local long, _full boolean"
-    remaining = pending.count()
-    for r in range(rounds):
-        shards = max(1, -(-remaining // shard_rows))
-        last = r == rounds - 1 or shards == 1
-        sharded = pending.withColumn(
-            "_shard", F.pmod(F.xxhash64("_row", F.lit(seed + r)), F.lit(shards)).cast("long"))
-        packed = (sharded.groupBy("_shard")
-                  .applyInPandas(_pack(batch_size), out)
-                  .withColumn("batch_id", F.lit(r).cast("long") * (1 << 40)
-                              + F.col("_shard") * (1 << 24) + F.col("_local")))
-        # Both the kept batches and the leftovers must come from one packing.
-        packed = reliable_checkpoint(packed)
-        if last:
-            done.append(packed.select("_row", "batch_id"))
-            break
-        done.append(packed.where("_full").select("_row", "batch_id"))
-        left = packed.where(~F.col("_full")).select("_row")
-        pending = reliable_checkpoint(pending.join(left, "_row", "left_semi"))
-        remaining = pending.count()
-        if remaining == 0:
-            break
-    ids = done[0]
-    for d in done[1:]:
-        ids = ids.unionByName(d)
-    return base.join(ids, "_row").drop("_row")

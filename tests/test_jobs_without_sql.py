@@ -19,19 +19,6 @@ def test_export_round_trip(spark, sf001):
             assert json.loads(back[col]) == list(row[col]), (i, col)
 
 
-def test_batches_laws_on_real_triplets(spark, sf001):
-    rows = jobs.assign_triplet_batches(spark, sf001).collect()
-    triplets = jobs.build_training_triplets(spark, sf001).count()
-    assert len(rows) == triplets
-    batches = {}
-    for r in rows:
-        batches.setdefault(r.batch_id, []).append(r)
-    for members in batches.values():
-        assert len(members) <= 32
-        texts = [t for r in members for t in {r.anchor, r.positive, r.negative} if t is not None]
-        assert len(texts) == len(set(texts))
-
-
 def test_fit_lowers_heldout_loss(spark, sf001):
     log = jobs.fit_triplet_projection(spark, sf001).orderBy("step").collect()
     assert log[-1].heldout_loss < log[0].heldout_loss

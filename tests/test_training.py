@@ -79,23 +79,6 @@ def test_gradient_matches_finite_differences():
     assert np.allclose(grad, num, atol=1e-5)
 
 
-def test_batches_never_repeat_a_text(spark):
-    # Made-up triplets where one anchor dominates.
-    rows = [("hot", f"p{i}", f"n{i}") for i in range(150)] + \
-           [(f"a{i}", f"p{i % 40}", f"n{i % 17}") for i in range(300)]
-    t = spark.createDataFrame(rows, "anchor string, positive string, negative string")
-    out = train.assign_batches(t, batch_size=8, shard_rows=100).collect()
-    assert len(out) == len(rows)
-    batches = {}
-    for r in out:
-        batches.setdefault(r.batch_id, []).append(r)
-    for members in batches.values():
-        assert len(members) <= 8
-        texts = [x for r in members for x in (r.anchor, r.positive, r.negative)]
-        assert len(texts) == len(set(texts))
-    assert len(batches) >= 150
-
-
 def test_fit_lowers_loss_and_resumes(spark, sf001):
     vecs = jobs._triplet_vectors(spark, sf001)
     straight = proj.fit_projection(vecs, steps=6)
