@@ -26,6 +26,7 @@ from khonha.operators import runs as run_ops
 from khonha.operators import search as search_ops
 from khonha.operators import training as train
 from khonha.operators import vector_store as vs
+from khonha.operators.batch_training import fit_on_batches
 from khonha.operators.batches import assign_batches
 from khonha.operators.encoders import (
     HashingEncoder, ProjectedEncoder, load_encoder, save_encoder,
@@ -34,7 +35,7 @@ from khonha.operators.evaluation import mean_metrics, per_query_metrics
 from khonha.plans import evaluation as ev_plan
 from khonha.plans import search_report as report_plan
 from khonha.plans import streams
-from khonha.session import scratch_path
+from khonha.session import reliable_checkpoint, scratch_path
 from khonha.sources import files as file_ops
 from khonha.sources.sinks import export_report, read_exported_csv, save_table
 from khonha.sources.tables import scan_table
@@ -469,6 +470,27 @@ def fit_triplet_projection(spark: SparkSession, folder: str) -> DataFrame:
     return proj.loss_log(spark, result)
 
 
+def train_on_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Fine-tune the encoder on batches of triplets without repeated texts.
+
+    One row per epoch from 0, before training: epoch, triplets, batches,
+    mean_loss and map, of which row i is what value i of a vector adds.  The
+    map after the last epoch is saved as an encoder.
+    """
+    triplets = reliable_checkpoint(train.build_triplets(
+        training_pairs(spark, folder), _eligible(spark, folder), SEED)
+        .where(F.col("negative").isNotNull()))
+    root = scratch_path(spark, "batch-training")
+    epochs = fit_on_batches(triplets, checkpoint_dir=f"{root}/checkpoints")
+    save_encoder(spark, ProjectedEncoder(
+        HashingEncoder(), tuple(map(tuple, epochs[-1].matrix.tolist())), "hashing-64-batches",
+        unit=False), root)
+    n = triplets.count()
+    return spark.createDataFrame(
+        [(e.number, n, e.batches, e.mean_loss, e.matrix.T.tolist()) for e in epochs],
+        "epoch int, triplets long, batches long, mean_loss double, map array<array<double>>")
+
+
 def release_trained_encoder(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a linear map, save it as a named encoder and embed the catalog with it.
 
