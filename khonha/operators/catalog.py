@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from khonha.functions.text import absent_to_null, clean_text, product_prompt
 from khonha.operators.encoders import Encoder, HashingEncoder
+from khonha.sources.versions import VersionedTable
 
 PRODUCT_COLUMNS = [
     "product_id", "merchant_id", "product_name_en", "product_name_th",
@@ -90,3 +91,17 @@ def backfill_name_vectors(catalog: DataFrame, encoder: Encoder | None = None) ->
         "product_id",
         encoder.vector(absent_to_null("product_name_th")).alias("th_vector"),
         encoder.vector(absent_to_null("product_name_en")).alias("en_vector"))
+
+
+def switch_encoder(corpus: DataFrame, encoder: Encoder, table: VersionedTable) -> DataFrame:
+    """Embed a ``(cid, text)`` corpus and make it the table's new version.
+
+    Returns the table: product_id, encoder (its name), n_tokens (characters of
+    the text) and vector.  Equal texts are encoded once.
+    """
+    texts = corpus.select("text").distinct()
+    vectors = texts.select("text", encoder.vector(F.col("text")).alias("vector"))
+    table.publish(corpus.join(vectors, "text").select(
+        F.col("cid").cast("bigint").alias("product_id"), F.lit(encoder.name).alias("encoder"),
+        F.length("text").cast("bigint").alias("n_tokens"), "vector"))
+    return table.read()

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -93,30 +94,43 @@ class CallableEncoder(Encoder):
         return encode(text)
 
 
+WINDOWS = 64  # that a model reads at once
+
+
+def _local(path: str) -> str:
+    """A file on this machine: the path itself, or a file that Spark sent along."""
+    return path if os.path.exists(path) else SparkFiles.get(os.path.basename(path))
+
+
 class _OnnxModel:
     def __init__(self, model_path: str, tokenizer_path: str, max_length: int,
                  normalize: bool):
         import onnxruntime
         from tokenizers import Tokenizer
-        self.session = onnxruntime.InferenceSession(model_path)
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.enable_truncation(max_length)
-        self.tokenizer.enable_padding()
+        self.session = onnxruntime.InferenceSession(_local(model_path))
+        self.tokenizer = Tokenizer.from_file(_local(tokenizer_path))
+        self.tokenizer.no_padding()
+        self.tokenizer.enable_truncation(max_length)  # what is cut off comes as more windows
         self.inputs = {i.name for i in self.session.get_inputs()}
+        self.width = self.session.get_outputs()[0].shape[-1]
         self.normalize = normalize
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
-        enc = self.tokenizer.encode_batch(list(texts))
-        ids = np.array([e.ids for e in enc], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-        feed = {"input_ids": ids, "attention_mask": mask}
-        if "token_type_ids" in self.inputs:
-            feed["token_type_ids"] = np.zeros_like(ids)
-        hidden = self.session.run(None, {k: v for k, v in feed.items()
-                                         if k in self.inputs})[0]
-        # Mean pooling over the attended tokens (Sentence-BERT).
-        weights = mask[:, :, None].astype(np.float32)
-        pooled = (hidden * weights).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
+        windows = [(i, window.ids) for i, text in enumerate(self.tokenizer.encode_batch(texts))
+                   for window in (text, *text.overflowing) if window.ids]
+        windows.sort(key=lambda window: len(window[1]))  # so that little is padded
+        sums, tokens = np.zeros((len(texts), self.width)), np.zeros((len(texts), 1))
+        for start in range(0, len(windows), WINDOWS):
+            owners, rows = zip(*windows[start:start + WINDOWS])
+            ids = np.zeros((len(rows), len(rows[-1])), np.int64)
+            mask = np.zeros_like(ids)
+            for at, row in enumerate(rows):
+                ids[at, :len(row)], mask[at, :len(row)] = row, 1
+            feed = {"input_ids": ids, "attention_mask": mask, "token_type_ids": 0 * ids}
+            states = self.session.run(None, {k: v for k, v in feed.items() if k in self.inputs})[0]
+            np.add.at(sums, list(owners), (states * mask[:, :, None]).sum(axis=1, dtype=float))
+            np.add.at(tokens, list(owners), mask.sum(axis=1, keepdims=True))
+        pooled = sums / np.maximum(tokens, 1)
         if self.normalize:
             pooled /= np.maximum(np.linalg.norm(pooled, axis=1, keepdims=True), 1e-12)
         return pooled.astype(np.float32)
@@ -126,8 +140,11 @@ class _OnnxModel:
 class OnnxEncoder(Encoder):
     """A transformer exported to ONNX plus a ``tokenizers`` JSON file.
 
-    Token states are mean-pooled over the attention mask.  Both files must be
-    readable from every executor.
+    A text's vector is the mean of its token states.  Texts longer than
+    ``max_length`` tokens are read in windows of that length, and every token
+    counts equally; a text without tokens gets a zero vector.  Both files must
+    be readable on every executor, or be sent there with
+    ``SparkContext.addFile``.
     """
 
     model_path: str = ""

@@ -70,10 +70,15 @@ def read_exported_csv(spark: SparkSession, path: str, columns: Sequence[tuple[st
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text under exactly this name, on any file system Spark reaches."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Write a small file under exactly this name, on any file system Spark reaches."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
     try:
-        out.write(bytearray(text.encode()))
+        out.write(bytearray(data))
     finally:
         out.close()
