@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from khonha.operators import approx as approx_ops
@@ -31,6 +31,8 @@ from khonha.operators.batches import assign_batches
 from khonha.operators.encoders import (
     HashingEncoder, ProjectedEncoder, load_encoder, save_encoder,
 )
+from khonha.operators.related_terms import related_terms
+from khonha.operators.unopened_hits import unopened_hits
 from khonha.operators.evaluation import mean_metrics, per_query_metrics
 from khonha.plans import evaluation as ev_plan
 from khonha.plans import search_report as report_plan
@@ -138,7 +140,22 @@ def count_shop_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relevance_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return logs.relevance_sets(distinct_interactions(spark, folder))
+    """Products opened per frequent search term; logs how many terms were kept.
+
+    The number is counted while the result is written, not by a second run.
+    """
+    sets = logs.relevance_sets(logs.interactions_from_log(
+        _t(spark, folder, "search_history"), _t(spark, folder, "product_catalog")))
+    kept, path = Observation("relevance sets"), scratch_path(spark, "relevance-sets")
+    sets.observe(kept, F.count(F.lit(1)).alias("terms")).write.parquet(path)
+    log.info("search terms kept: %d", kept.get["terms"])
+    return spark.read.schema(sets.schema).parquet(path)
+
+
+def related_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Search terms that lead to the same products, to extend the keyword sheets."""
+    return related_terms(logs.interactions_from_log(
+        _t(spark, folder, "search_history"), _t(spark, folder, "product_catalog")))
 
 
 def assign_query_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,6 +445,13 @@ def sample_negatives(spark: SparkSession, folder: str) -> DataFrame:
                                   SEED).drop("occurrence")
 
 
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that search ranks high for a training term although nobody opened them."""
+    mined = unopened_hits(anchor_groups(spark, folder), cat.name_corpus(_eligible(spark, folder)))
+    save_table(mined, "hard_negatives", path=scratch_path(spark, "hard-negatives"))
+    return spark.table("hard_negatives")
+
+
 def draw_balanced_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """One negative per training pair, using the whole sellable catalog evenly."""
     return train.draw_balanced_negatives(training_pairs(spark, folder), _eligible(spark, folder),

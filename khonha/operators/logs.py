@@ -53,8 +53,12 @@ def distinct_interactions(interactions: DataFrame) -> DataFrame:
 
 
 def interactions_from_log(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Join, clean and de-duplicate: the interaction table judgments come from."""
-    return distinct_interactions(clean_interactions(join_search_log(log, catalog)))
+    """The distinct interactions that judgments come from, without cleaned names.
+
+    Cleaned names follow from the raw ones, so leaving them out merges no rows.
+    """
+    joined = join_search_log(log, catalog).where(F.col("product_name_th").isNotNull())
+    return joined.withColumn("product_id", F.col("product_id").cast("string")).distinct()
 
 
 def implication_flags(interactions: DataFrame) -> DataFrame:

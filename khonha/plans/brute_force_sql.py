@@ -847,3 +847,50 @@ FROM parsed WHERE reason IS NOT NULL
 GROUP BY 1, 2"""
 
 ORACLES["rejected_message_summary"] = REJECTION_SUMMARY_SQL
+
+
+# Per frequent term, the ten others that share the largest part of its products.
+RELATED_TERMS_SQL = f"""
+WITH {INTERACTIONS_CTE},
+plain AS (
+  SELECT DISTINCT translate(trim(search_term, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                            'abcdefghijklmnopqrstuvwxyz') AS term, * EXCLUDE (search_term)
+  FROM interactions
+),
+opened AS (
+  SELECT DISTINCT term, product_id FROM plain
+  WHERE term IN (SELECT term FROM plain WHERE term <> '' GROUP BY term HAVING count(*) >= 10)
+),
+sizes AS (SELECT term, count(*) AS n FROM opened GROUP BY term),
+pairs AS (
+  SELECT a.term, b.term AS other, count(*) AS shared
+  FROM opened a JOIN opened b ON a.product_id = b.product_id AND a.term <> b.term
+  GROUP BY 1, 2
+)
+SELECT term AS search_term, row_number() OVER (PARTITION BY term ORDER BY score DESC, other) AS rank,
+       other AS related_term, shared, score
+FROM (SELECT p.*, p.shared::DOUBLE / (a.n + b.n - p.shared) AS score
+      FROM pairs p JOIN sizes a ON a.term = p.term JOIN sizes b ON b.term = p.other)
+QUALIFY rank <= 10"""
+
+# Per anchor, the ten best products of all that are no right answer for it.
+UNOPENED_HITS_SQL = f"""
+WITH {ELIGIBLE_CTE}, {ANCHOR_GROUPS_CTE},
+corpus AS (SELECT product_id AS cid, product_name_th AS text FROM eligible
+           WHERE product_name_th IS NOT NULL),
+asked AS (SELECT anchor AS text FROM groups),
+{hash_vectors('q', 'asked')},
+{hash_vectors('c', 'corpus')},
+{top_k('s', 'q', 'c', 'asked', 'corpus', 1_000_000_000)}
+SELECT g.anchor, row_number() OVER wrong AS rank,
+       r.cid AS negative_id, c.text AS negative, r.score
+FROM ranked_s r JOIN groups g ON g.anchor = r.qtext JOIN corpus c ON c.cid = r.cid
+WHERE NOT list_contains(g.product_ids, r.cid) AND c.text <> g.anchor
+  AND NOT list_contains(coalesce(g.positives, []), c.text)
+WINDOW wrong AS (PARTITION BY g.anchor ORDER BY r.score DESC, r.cid)
+QUALIFY row_number() OVER wrong <= 10"""
+
+ORACLES.update({
+    "related_search_terms": RELATED_TERMS_SQL,
+    "mine_hard_negatives": UNOPENED_HITS_SQL,
+})
