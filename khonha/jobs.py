@@ -41,7 +41,9 @@ from khonha.session import reliable_checkpoint, scratch_path
 from khonha.sources import files as file_ops
 from khonha.sources.sinks import export_report, read_exported_csv, save_table
 from khonha.sources.tables import scan_table
+from khonha.sources.versions import VersionedTable
 from khonha.streaming import queue as q_ops
+from khonha.streaming.changing_catalog import drain_dated_search
 from khonha.streaming.name_vectors import maintain_name_vectors
 from khonha.streaming.requests import embed_requests
 
@@ -660,3 +662,11 @@ def stream_request_search(spark: SparkSession, folder: str) -> DataFrame:
     corpus = cat.name_corpus(_eligible(spark, folder))
     return streams.drain_request_search(spark, _glob(folder, "embedding_requests"), corpus,
                                         scratch_path(spark, "request-search"))
+
+
+def search_changing_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer each request from the catalog as it stood when the request came."""
+    root = scratch_path(spark, "changing-catalog")
+    catalog = VersionedTable(spark, f"{root}/catalog")
+    catalog.publish(_t(spark, folder, "product_catalog"))
+    return drain_dated_search(spark, _glob(folder, "embedding_requests"), catalog, root)

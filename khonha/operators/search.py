@@ -54,14 +54,18 @@ def _exact_rows(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", a, b)
 
 
-def top_k_block(q: np.ndarray, c_keys: np.ndarray, c: np.ndarray, k: int):
+def top_k_block(q: np.ndarray, c_keys: np.ndarray, c: np.ndarray, k: int, times=None):
     """Exact top-k of one query block against one corpus block.
 
+    ``times`` may hold a time per query and the first and the end time of each
+    corpus row; a query then meets only rows that are valid at its time.
     Returns ``(query index, rank from 1, corpus key, score)`` arrays ordered
     by query index, then score descending, then corpus key ascending.
     """
     order = np.argsort(c_keys, kind="stable")
     c, c_keys = c[order], c_keys[order]
+    if times is not None:
+        asked, since, until = times[0], times[1][order], times[2][order]
     q_sq, c_sq = _exact_rows(q, q), _exact_rows(c, c)
     nc = c.shape[0]
     kk = min(k, nc)
@@ -72,12 +76,15 @@ def top_k_block(q: np.ndarray, c_keys: np.ndarray, c: np.ndarray, k: int):
         denom = np.sqrt(q_sq[start:start + chunk, None] * c_sq[None, :])
         with np.errstate(divide="ignore", invalid="ignore"):
             approx = np.where(denom == 0, 0.0, (qs @ c.T) / denom)
+        if times is not None:
+            at = asked[start:start + chunk, None]
+            approx[(at < since) | (at >= until)] = -np.inf
         if kk < nc:
             # Every row tied with the k-th best stays a candidate.
             kth = np.partition(approx, nc - kk, axis=1)[:, nc - kk]
-            rows, cols = np.nonzero(approx >= (kth - 1e-9)[:, None])
+            rows, cols = np.nonzero((approx >= (kth - 1e-9)[:, None]) & (approx > -np.inf))
         else:
-            rows, cols = np.indices(approx.shape).reshape(2, -1)
+            rows, cols = np.nonzero(approx > -np.inf)
         qi = rows + start
         den = np.sqrt(q_sq[qi] * c_sq[cols])
         with np.errstate(divide="ignore", invalid="ignore"):

@@ -894,3 +894,27 @@ ORACLES.update({
     "related_search_terms": RELATED_TERMS_SQL,
     "mine_hard_negatives": UNOPENED_HITS_SQL,
 })
+
+
+# Per request, the ten best names among those current when it was received.
+DATED_SEARCH_SQL = f"""
+WITH dated AS (
+  SELECT product_id AS pid, product_name_th AS text, updated_at AS since,
+         coalesce(lead(updated_at) OVER (PARTITION BY product_id ORDER BY updated_at),
+                  TIMESTAMPTZ '9999-01-01') AS until
+  FROM (SELECT DISTINCT ON (product_id, updated_at) * FROM product_catalog
+        WHERE product_photo IS NOT NULL AND product_price > 0)
+),
+names AS (SELECT row_number() OVER (ORDER BY pid, since) AS cid, * FROM dated
+          WHERE text IS NOT NULL),
+{hash_vectors('q', 'embedding_requests')},
+{hash_vectors('c', 'names')},
+{top_k('s', 'q', 'c', 'embedding_requests', 'names', 1_000_000_000)}
+SELECT r.request_id, row_number() OVER best AS rank, n.pid AS cid, s.score,
+       n.text AS product_name_th
+FROM embedding_requests r JOIN ranked_s s ON s.qtext = r.text JOIN names n ON n.cid = s.cid
+WHERE r.received_at >= n.since AND r.received_at < n.until
+WINDOW best AS (PARTITION BY r.request_id ORDER BY s.score DESC, n.pid)
+QUALIFY row_number() OVER best <= 10"""
+
+ORACLES["search_changing_catalog"] = DATED_SEARCH_SQL
