@@ -185,7 +185,12 @@ class PieceEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_word(self, word: str) -> bytes:
-        if max(word) < "Ԁ":
+        if word.isascii():
+            plain = word.lower()
+            if plain.isalpha():
+                return self.pieces[plain]
+            found = _WORD_PIECES.findall(plain)
+        elif max(word) < "Ԁ":
             # A capital sigma gets no final form here, unlike in str.lower().
             plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
             if plain.isalpha():

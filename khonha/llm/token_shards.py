@@ -27,18 +27,25 @@ from khonha.functions.worker_cache import keep_in_worker
 from khonha.llm.bpe import PieceEncoder, byte_letters, text_slices
 
 SHARD_SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, "
-                "sizes array<long>, ones array<long>, planes array<binary>")
+                "sizes array<long>, planes array<binary>, ranks array<binary>")
 TOKENS_PER_SHARD = 1 << 20
 SHARD_WORDS = 600_000  # remembered per worker, about 120 MB
 _STEP = 512  # tokens between two stored ranks
 
 
+def rank_directory(plane: bytes) -> bytes:
+    """Ones before every 512th bit of a plane, as little-endian 32-bit integers."""
+    bits = np.bitwise_count(np.frombuffer(plane, np.uint8)).astype("<u4")
+    steps = np.add.reduceat(bits, np.arange(0, len(bits), _STEP // 8)) if len(bits) else bits
+    return np.append(0, np.cumsum(steps)).astype("<u4").tobytes()
+
+
 class WaveletMatrix:
-    """Packed bit planes of a token sequence, highest bit first."""
+    """Packed bit planes of a token sequence, highest bit first, with their ranks."""
 
-    def __init__(self, size: int, planes: list[bytes]):
+    def __init__(self, size: int, planes: list[bytes], ranks: list[bytes]):
         self.size, self.planes = size, [np.frombuffer(p, np.uint8) for p in planes]
-        self.ranks: dict[int, np.ndarray] = {}
+        self.ranks = [np.frombuffer(r, "<u4") for r in ranks]
 
     @classmethod
     def of(cls, tokens: np.ndarray) -> WaveletMatrix:
@@ -50,14 +57,10 @@ class WaveletMatrix:
             ones = (row & (1 << shift)) != 0
             planes.append(np.packbits(ones).tobytes())
             row = np.concatenate((row[~ones], row[ones]))
-        return cls(len(tokens), planes)
+        return cls(len(tokens), planes, [rank_directory(p) for p in planes])
 
     def _ones(self, level: int, end: int) -> int:
         """How many of the first ``end`` bits of a plane are ones."""
-        if level not in self.ranks:
-            bits = np.bitwise_count(self.planes[level]).astype(np.int64)
-            self.ranks[level] = np.concatenate(
-                ([0], np.cumsum(np.add.reduceat(bits, np.arange(0, len(bits), _STEP // 8)))))
         block = end // _STEP
         rest = np.unpackbits(self.planes[level][block * _STEP // 8:(end + 7) // 8],
                              count=end - block * _STEP)
@@ -132,9 +135,10 @@ def library_encoder(path: str) -> PieceEncoder:
     """Encodes texts with the ``tokenizers`` library, each new piece of a word once."""
     library, letters = Tokenizer.from_file(path), byte_letters()
 
-    def encode_piece(piece: str, model=library.model) -> list[int]:
-        return [t.id for t in model.tokenize(
-            piece.encode().decode("latin-1").translate(letters))]
+    def encode_piece(piece: str, tokenize=library.model.tokenize) -> list[int]:
+        if not (piece.isascii() and piece.isalnum()):  # those stand for themselves
+            piece = piece.encode().decode("latin-1").translate(letters)
+        return [token.id for token in tokenize(piece)]
     return PieceEncoder(library, encode_piece, SHARD_WORDS)
 
 
@@ -157,10 +161,10 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         def pack() -> pa.RecordBatch:
             tokens = np.frombuffer(b"".join(texts), "<u4")
             matrix = WaveletMatrix.of(tokens)
-            ones = [int(np.bitwise_count(p).sum()) for p in matrix.planes]
             row = {"part": part, "shard": shard, "n_tokens": len(tokens), "doc_ids": ids,
-                   "sizes": [len(t) // 4 for t in texts], "ones": ones,
-                   "planes": [p.tobytes() for p in matrix.planes]}
+                   "sizes": [len(t) // 4 for t in texts],
+                   "planes": [p.tobytes() for p in matrix.planes],
+                   "ranks": [r.tobytes() for r in matrix.ranks]}
             return pa.RecordBatch.from_pylist([row], schema=_ARROW)
 
         waiting = 0
@@ -184,7 +188,39 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
 _ARROW = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()),
                     ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
-                    ("ones", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary()))])
+                    ("planes", pa.list_(pa.binary())), ("ranks", pa.list_(pa.binary()))])
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Every place of ``token`` in a shard folder: doc_id and place (from 0 in the document).
+
+    The places are looked up in the packed planes; no text is unpacked.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                matrix = WaveletMatrix(row["n_tokens"], row["planes"], row["ranks"])
+                ends, n = np.cumsum(row["sizes"]), matrix.count(token)
+                for first in range(0, n, 10_000):
+                    places = np.array([matrix.find(token, i)
+                                       for i in range(first, min(first + 10_000, n))])
+                    docs = np.searchsorted(ends, places, "right")
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": pa.array([row["doc_ids"][d] for d in docs], pa.int64()),
+                        "place": places - (ends - row["sizes"])[docs]})
+    return spark.read.schema(SHARD_SCHEMA).parquet(path).mapInArrow(find, "doc_id long, place long")
+
+
+def count_tokens_in_shards(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """How often each of ``tokens`` occurs in a shard folder: token and n."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                matrix = WaveletMatrix(row["n_tokens"], row["planes"], row["ranks"])
+                yield pa.RecordBatch.from_pydict({
+                    "token": pa.array(tokens, pa.int64()), "n": [matrix.count(t) for t in tokens]})
+    return spark.read.schema(SHARD_SCHEMA).parquet(path).select("n_tokens", "planes", "ranks") \
+        .mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -193,13 +229,13 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     Columns: doc_id, start (tokens before it in the whole collection),
     n_tokens and ids_crc32 (of its ids as little-endian 32-bit integers).
     """
-    shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
+    shards = spark.read.schema(SHARD_SCHEMA).parquet(path).drop("ranks")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 one = batch.slice(row, 1).to_pylist()[0]
-                data = memoryview(WaveletMatrix(one["n_tokens"], one["planes"]).tokens()
+                data = memoryview(WaveletMatrix(one["n_tokens"], one["planes"], []).tokens()
                                   .astype("<u4").tobytes())
                 ends = np.cumsum(one["sizes"])
                 starts = ends - one["sizes"]

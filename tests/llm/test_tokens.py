@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,7 +10,9 @@ from tokenizers import Tokenizer
 
 from khonha.llm.bpe import WORD_TOKENIZER, WordEncoder, encode_documents, tokenizer_path
 from khonha.llm.prefix_counts import SPACED_TOKENIZER, TokenCounter, count_tokens
-from khonha.llm.token_shards import WaveletMatrix, read_token_shards, write_token_shards
+from khonha.llm.token_shards import (
+    WaveletMatrix, count_tokens_in_shards, find_token, read_token_shards, write_token_shards,
+)
 from khonha.session import scratch_path
 
 PARTS = ["a", "b", "the", "'", "S", "s ", "don't", "'re", "'lly", "<|endoftext|>", "<|", "́",
@@ -103,6 +106,14 @@ def test_token_files_round_trip(spark, docs):
         assert (row.doc_id, row.start, row.n_tokens) == (doc.doc_id, start, len(ids))
         assert row.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
+    encoded = [(doc.doc_id, [*library.encode(doc.text or "", add_special_tokens=False).ids, 2])
+               for doc in texts]
+    common = Counter(t for _, ids in encoded for t in ids).most_common(4)[-1][0]
+    counts = count_tokens_in_shards(spark, folder, [2, common, 40_000]).collect()
+    assert {r.token: r.n for r in counts} == {
+        t: sum(ids.count(t) for _, ids in encoded) for t in (2, common, 40_000)}
+    places = Counter((r.doc_id, r.place) for r in find_token(spark, folder, common).collect())
+    assert places == Counter((i, at) for i, ids in encoded for at, t in enumerate(ids) if t == common)
     empty = scratch_path(spark, "shards")
     write_token_shards(docs.limit(0), empty, path, end_id=2)
     assert read_token_shards(spark, empty).count() == 0
