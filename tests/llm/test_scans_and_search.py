@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from khonha.llm import neighbours
 from khonha.llm.chat import render_conversations
 from khonha.llm.licenses import BASE_PHRASES, scan_licenses, signature_rules
 from khonha.llm.neighbours import nearest_vectors
@@ -158,3 +159,18 @@ def test_nearest_vectors_are_found(spark):
     few = nearest_vectors(vectors.where("id < 4"), F.col("id") == 0, 10).collect()
     assert len(few) == 3
     assert nearest_vectors(vectors.limit(0), F.col("id") == 0).count() == 0
+
+
+def test_vectors_of_each_width_find_each_other(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUNDLE_ROWS", 40)
+    monkeypatch.setattr(neighbours, "BUNDLE_QUERIES", 10)
+    rows = [(i, [1.0, i % 7 / 10]) for i in range(400)] + [(i, [1.0, 0.5]) for i in range(5)]
+    rows += [(1000, [1.0, 2.0, 3.0]), (1001, [1.0, 0.0, 0.0]), (1020, [9.0])]
+    found = {}
+    for r in nearest_vectors(spark.createDataFrame(rows, "id long, vector array<double>"),
+                             F.col("id") % 20 == 0, 3).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.id)
+    assert found.pop(1000) == [1001]
+    assert set(found) == set(range(0, 400, 20))
+    assert all(ids == [i for i in (6, 13, 20, 27) if i != query][:3]
+               for query, ids in found.items() if query % 7)
