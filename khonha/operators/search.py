@@ -100,7 +100,62 @@ def top_k_block(q: np.ndarray, c_keys: np.ndarray, c: np.ndarray, k: int, times=
     return qi, rank, c_keys[cols], score
 
 
-def _block_kernel(k: int, qkey: str, ckey: str, vec: str, out_schema: pa.Schema):
+def top_k_pruned(q: np.ndarray, c_keys: np.ndarray, c: np.ndarray, k: int):
+    """The hits of :func:`top_k_block`, without scoring every pair, and the pairs scored.
+
+    Corpus rows are put to the nearest of some centres.  No row can be closer to
+    a query than the centre's angle less the cluster's radius, so a query scores
+    its two nearest clusters first, and then only those that can still hold one
+    of its k best rows.
+    """
+    length = np.sqrt(_exact_rows(c, c))
+    unit = c / np.where(length == 0, 1, length)[:, None]
+    asked = q / np.maximum(np.sqrt(_exact_rows(q, q)), 1e-300)[:, None]
+    centres = unit[::max(int(np.sqrt(len(c))), 1)]
+    owner = (unit @ centres.T).argmax(axis=1)
+    to_owner = np.arccos(np.clip(_exact_rows(unit, centres[owner]), -1, 1))
+    radius = np.zeros(len(centres))
+    np.maximum.at(radius, owner, to_owner)
+    radius[owner[length == 0]] = np.pi  # a zero vector scores 0 with everything
+    angle = np.arccos(np.clip(asked @ centres.T, -1, 1))
+    bound = np.cos(np.maximum(angle - radius, 0))
+    rows = np.split(np.argsort(owner, kind="stable"),
+                    np.cumsum(np.bincount(owner, minlength=len(centres)))[:-1])
+    found = [(np.zeros(0, np.int64), c_keys[:0], np.zeros(0))]
+    pairs = 0
+
+    def score(wanted: np.ndarray) -> None:
+        nonlocal found, pairs
+        for cluster in np.flatnonzero(wanted.any(axis=0)):
+            who, own = np.flatnonzero(wanted[:, cluster]), rows[cluster]
+            if len(own):
+                qi, _, keys, scores = top_k_block(q[who], c_keys[own], c[own], k)
+                found.append((who[qi], keys, scores))
+                pairs += len(who) * len(own)
+        found = [_merge_top_k(found, k)]
+
+    second = min(1, len(centres) - 1)
+    near = angle <= np.partition(angle, second, axis=1)[:, [second]]
+    score(near)
+    query, _, scores = found[0]
+    least = np.full(len(q), -np.inf)
+    last = np.flatnonzero(np.bincount(query, minlength=len(q)) >= k)
+    least[last] = scores[np.searchsorted(query, last, "right") - 1]
+    # Scores of zero queries are 0, whatever the angles say.
+    possible = (bound >= least[:, None] - 1e-7) | ~asked.any(axis=1)[:, None]
+    score(possible & ~near)
+    query, keys, scores = found[0]
+    rank = np.arange(len(query)) - np.searchsorted(query, query) + 1
+    return (query, rank, keys, scores), pairs
+
+
+def _top_k(prune: bool):
+    """The plain or the pruning kernel; both return the same hits."""
+    return (lambda *block: top_k_pruned(*block)[0]) if prune else top_k_block
+
+
+def _block_kernel(k: int, qkey: str, ckey: str, vec: str, out_schema: pa.Schema,
+                  prune: bool = False):
     def kernel(left: pa.Table, right: pa.Table) -> pa.Table:
         left = left.filter(pc.is_valid(left[vec]))
         right = right.filter(pc.is_valid(right[vec]))
@@ -111,7 +166,7 @@ def _block_kernel(k: int, qkey: str, ckey: str, vec: str, out_schema: pa.Schema)
             raise ValueError(f"query width {q.shape[1]} != corpus width {c.shape[1]}")
         q_keys = left[qkey].to_numpy(zero_copy_only=False)
         c_keys = right[ckey].to_numpy(zero_copy_only=False)
-        qi, rank, keys, score = top_k_block(q, c_keys, c, k)
+        qi, rank, keys, score = _top_k(prune)(q, c_keys, c, k)
         return pa.table({
             qkey: pa.array(q_keys[qi], type=out_schema.field(qkey).type),
             "rank": pa.array(rank.astype(np.int32), type=pa.int32()),
@@ -163,7 +218,8 @@ def _merge_top_k(parts, k: int):
     return qi[keep], keys[keep], score[keep]
 
 
-def _broadcast_kernel(handle, k: int, ckey: str, vec: str, out_schema: pa.Schema):
+def _broadcast_kernel(handle, k: int, ckey: str, vec: str, out_schema: pa.Schema,
+                      prune: bool = False):
     def run(batches):
         q_keys, q = handle.value
         best = None
@@ -175,7 +231,8 @@ def _broadcast_kernel(handle, k: int, ckey: str, vec: str, out_schema: pa.Schema
             c = _matrix(t[vec])
             if c.shape[1] != q.shape[1]:
                 raise ValueError(f"query width {q.shape[1]} != corpus width {c.shape[1]}")
-            qi, _, keys, score = top_k_block(q, t[ckey].to_numpy(zero_copy_only=False), c, k)
+            qi, _, keys, score = _top_k(prune)(
+                q, t[ckey].to_numpy(zero_copy_only=False), c, k)
             parts = [(qi, keys, score)] + ([best] if best is not None else [])
             best = _merge_top_k(parts, k)
         if best is not None:
@@ -212,7 +269,8 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
                  query_key: str = "qid", corpus_key: str = "cid",
                  vector: str = "vector", block_rows: int | None = DEFAULT_BLOCK_ROWS,
                  query_blocks: int | None = None,
-                 corpus_blocks: int | None = None, strategy: str = "auto") -> DataFrame:
+                 corpus_blocks: int | None = None, strategy: str = "auto",
+                 prune: bool = False) -> DataFrame:
     """Exact k most cosine-similar corpus rows for every query row.
 
     Both inputs carry a key and an ``array<float>`` column named ``vector``.
@@ -228,6 +286,10 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
     shuffled.  Blocked hashes both sides into blocks for a cogroup.  Auto
     picks broadcast when the query side fits and blocked otherwise; both
     give the same rows.
+
+    With ``prune`` a task skips clusters of rows that cannot hold a hit.  That
+    pays for vectors in tight groups, such as variants of the same names; where
+    they are spread evenly it only adds bounds to compute.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -252,7 +314,7 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
                 return spark.createDataFrame([], out)
             handle = spark.sparkContext.broadcast(packed)
             partial = c.mapInArrow(_broadcast_kernel(handle, k, corpus_key, vector,
-                                                     to_arrow_schema(out)), out)
+                                                     to_arrow_schema(out), prune), out)
             return (partial.withColumn("rank", F.row_number().over(w).cast("int"))
                     .where(F.col("rank") <= k))
     if query_blocks is None or corpus_blocks is None:
@@ -260,7 +322,7 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
                               spark.sparkContext.defaultParallelism, block_rows)
         query_blocks = query_blocks or qb
         corpus_blocks = corpus_blocks or cb
-    kernel = _block_kernel(k, query_key, corpus_key, vector, to_arrow_schema(out))
+    kernel = _block_kernel(k, query_key, corpus_key, vector, to_arrow_schema(out), prune)
 
     qx = (q.withColumn("_qb", F.pmod(F.xxhash64(query_key), F.lit(query_blocks)).cast("int"))
           .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(corpus_blocks - 1)))))

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from khonha.operators.catalog import eligible_products, name_corpus
+from khonha.operators.encoder_search import search_with_encoders
 from khonha.operators.encoders import Encoder, HashingEncoder
-from khonha.operators.evaluation import mean_metrics, metrics_long, per_query_metrics
+from khonha.operators.evaluation import mean_metrics, per_query_metrics
 from khonha.operators.logs import (
     assign_query_ids, build_qrels, interactions_from_log, judgments, relevance_sets,
 )
@@ -61,25 +62,39 @@ def evaluate(ev: EvalSet, encoder: Encoder | None = None, input_type: str = "nam
     return per_query_metrics(hits, ev.qrels, ev.judgments, ks, map_k, ap_divide_by)
 
 
+def evaluate_encoders(ev: EvalSet, encoders: Mapping[str, Encoder],
+                      input_types: Sequence[str] = ("name", "name_desc"),
+                      ks: Sequence[int] = (10,), map_k: int = 100) -> DataFrame:
+    """Per-query metrics of every encoder on every corpus type.
+
+    Adds ``encoder`` and ``input_type`` to the columns of :func:`evaluate`.
+    Each corpus is searched once for all encoders; their queries and judgments
+    are told apart by query ids of their own.
+    """
+    names, n = F.array(*map(F.lit, encoders)), len(encoders)
+
+    def copies(rows: DataFrame) -> DataFrame:
+        numbers = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        return rows.withColumn("encoder", numbers).withColumn(
+            "qid", F.col("qid") * n + F.col("encoder"))
+
+    def one(input_type: str) -> DataFrame:
+        hits = search_with_encoders(ev.queries(), corpus_for(ev.eligible, input_type), encoders,
+                                    max([*ks, map_k]))
+        return per_query_metrics(hits.withColumn("qid", F.col("qid") * n + F.col("encoder")),
+                                 copies(ev.qrels), copies(ev.judgments), ks, map_k).withColumns({
+            "encoder": names[(F.col("qid") % n).cast("int")], "qid": F.expr(f"qid div {n}"),
+            "input_type": F.lit(input_type)})
+    return reduce(DataFrame.unionByName, map(one, input_types))
+
+
 def compare_encoders(ev: EvalSet, encoders: Mapping[str, Encoder],
                      input_types: Sequence[str] = ("name", "name_desc"),
                      ks: Sequence[int] = (10,), map_k: int = 100) -> DataFrame:
-    """A leaderboard: mean metrics per encoder and corpus type, one row each.
-
-    Runs are appended in long form and pivoted once, so adding an encoder
-    adds one search, not one report.
-    """
-    runs = [metrics_long(mean_metrics(evaluate(ev, enc, t, ks, map_k)), name, t)
-            for name, enc in encoders.items() for t in input_types]
-    long = reduce(DataFrame.unionByName, runs)
-    names = [f"{m}@{k}" for k in ks for m in ("Accuracy", "Precision", "Recall", "MRR", "NDCG")]
-    names.append(f"MAP@{map_k}")
-    wide = (long.withColumn("name", F.concat(F.lit("cos_sim-"), "metric", F.lit("@"),
-                                             F.col("k").cast("string")))
-            .groupBy("model", "input_type")
-            .pivot("name", [f"cos_sim-{n}" for n in names])
-            .agg(F.first("value")))
-    return wide
+    """A leaderboard: mean metrics per encoder and corpus type, one row each."""
+    scored = evaluate_encoders(ev, encoders, input_types, ks, map_k)
+    return scored.groupBy(F.col("encoder").alias("model"), "input_type").agg(
+        *[F.avg(f"`{c}`").alias(c) for c in scored.columns if c.startswith("cos_sim-")])
 
 
 def compare_by_language(ev: EvalSet, encoders: Mapping[str, Encoder],
@@ -93,9 +108,7 @@ def compare_by_language(ev: EvalSet, encoders: Mapping[str, Encoder],
     queries = ev.qrels.select("qid", F.explode(F.when(english, F.array(F.lit("TH+EN"), F.lit("EN")))
                                                .otherwise(F.array(F.lit("TH+EN"))))
                               .alias("validation_language"))
-    scored = reduce(DataFrame.unionByName, [
-        evaluate(ev, encoder, t).withColumns({"encoder": F.lit(name), "input_type": F.lit(t)})
-        for name, encoder in encoders.items() for t in input_types])
+    scored = evaluate_encoders(ev, encoders, input_types)
     return scored.join(queries, "qid").groupBy("encoder", "input_type", "validation_language").agg(
         F.count("qid").alias("queries"),
         *[F.avg(f"`cos_sim-{m}`").alias(c) for c, m in METRICS.items()])
