@@ -17,8 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     node hangs directly on its component.  Minima are aggregated before the
     shuffle and joined back, so a node with very many links stays splittable.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
-        .where("a != b").distinct()
+    # Saved first: every pass reads the edges several times.
+    edges = reliable_checkpoint(links.select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -13,7 +13,6 @@ from khonha.llm.near_duplicates import duplicate_classes
 from khonha.llm.neighbours import nearest_vectors
 from khonha.llm.prefix_counts import SPACED_TOKENIZER, count_tokens
 from khonha.llm.quality import CUT, fit_quality, held_out, score_quality
-from khonha.llm.spot_signatures import compare_with_edits
 from khonha.llm.token_shards import read_token_shards, write_token_shards
 from khonha.llm.warc import archive_pages
 from khonha.session import scratch_path
@@ -101,15 +100,6 @@ def weighted_mixture(spark: SparkSession, folder: str) -> DataFrame:
         word_count(F.col("text")).alias("n_tokens"))
 
 
-def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint every document and an edited copy, and compare them.
-
-    doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited and near_next (likeness to the next document).
-    """
-    return compare_with_edits(_table(spark, folder, "documents"))
-
-
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Chat-formatted text of every conversation that no longer one contains."""
     return render_conversations(_table(spark, folder, "conversations"))

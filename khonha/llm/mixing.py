@@ -59,6 +59,9 @@ def share_budget(supply: DataFrame, levels: Sequence[str],
     return nodes.select(*levels, "tokens", "budget")
 
 
+MOST_SENT = 100_000  # sources whose cuts are sent to all tasks, about 10 MB
+
+
 def mix_sources(docs: DataFrame, levels: Mapping[str, Column],
                 weights: Sequence[Mapping[str, float]], share: float, seed: int,
                 max_epochs: int = 1, tokens: Column | None = None) -> DataFrame:
@@ -73,13 +76,13 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column],
     cost nothing and come with the epochs that reach them.
     """
     names = [f"_level{i}" for i in range(len(levels))]
-    tagged = docs.drop("epoch").select(
-        "*", *[F.coalesce(c.cast("string"), F.lit("")).alias(n)
+    kept = [c for c in docs.columns if c != "epoch"]
+    tagged = docs.select(
+        F.struct(*kept).alias("_row"), *[F.coalesce(c.cast("string"), F.lit("")).alias(n)
                for n, c in zip(names, levels.values())],
-        F.xxhash64("doc_id", "text").alias("_key"))
-    slim = reliable_checkpoint(tagged.select(
-        *names, "_key", (word_count(F.col("text")) if tokens is None else tokens)
-        .alias("tokens")))
+        F.xxhash64("doc_id", "text").alias("_key"),
+        (word_count(F.col("text")) if tokens is None else tokens).alias("tokens"))
+    slim = reliable_checkpoint(tagged.select(*names, "_key", "tokens"))
 
     supply = slim.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     budgets = share_budget(supply, names, weights, share, max_epochs)
@@ -107,9 +110,13 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column],
         *names, "_full", F.coalesce("_end", F.greatest(
             F.shiftleft("_slice", 52), F.lit(1 - (1 << 63))) - 1).alias("_end"))
 
+    # Texts stay where they are while the sources are few enough to be sent around.
+    cuts = reliable_checkpoint(cuts)
+    if cuts.count() <= MOST_SENT:
+        cuts = F.broadcast(cuts)
     copies = F.col("_full") + F.when((F.col("_order") <= F.col("_end")) & (
         F.col("_full") < max_epochs), 1).otherwise(0)
     return (tagged.join(cuts, names).withColumn("_order", order)
             .withColumn("_copies", copies.cast("int")).where("_copies > 0")
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.drop("epoch").columns, "epoch"))
+            .select("_row.*", "epoch"))

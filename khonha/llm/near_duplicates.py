@@ -237,5 +237,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFr
     Copies of a row with the same doc_id are all kept or all dropped.
     """
     dropped = duplicate_classes(docs, percent).where(~F.col("kept")).select(
-        F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+        F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"))  # whatever the columns are called
+    return rows.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("id")), "left_anti").select(
+        "row.*")

@@ -12,7 +12,7 @@ are too different in length are told apart without a comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Frequent function words of English, German, French and Spanish.
@@ -23,10 +23,6 @@ ANCHORS = ("the of and to in is that it for on was with as be by at this are "
 CHAIN = 2
 # Words after a signature that it stands for; later ones are described by pairs.
 REACH = 12
-# Overlaps below this count as none.
-LEAST_LIKENESS = 0.05
-# Documents that are sorted together, and the most ranges of ids to cut them into.
-RANGE_ROWS, RANGES = 5_000, 1_024
 
 
 def spot_signatures(text: Column) -> Column:
@@ -55,75 +51,35 @@ def fingerprint(signatures: Column) -> Column:
     return F.array_join(signatures.cast("array<string>"), " ")
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Jaccard overlap of two signature sets, 0 to 1; 0 where it is below 0.05."""
+def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
+    """Jaccard overlap of two signature sets, 0 to 1.
+
+    Overlaps below ``least`` count as 0; sets whose lengths alone rule out more
+    are then not compared.
+    """
     most = F.least(F.size(a), F.size(b)) / F.greatest(F.size(a), F.size(b))
     common = F.size(F.array_intersect(a, b))
     overlap = common / (F.size(a) + F.size(b) - common)
-    return F.when(a == b, 1.0).when(most < LEAST_LIKENESS, 0.0).otherwise(
-        F.when(overlap < LEAST_LIKENESS, 0.0).otherwise(overlap))
-
-
-def _search(value: Column, bounds: list[int], first: int = 0) -> Column:
-    """How many of the sorted ``bounds`` are below ``value``."""
-    if not bounds:
-        return F.lit(first)
-    middle = len(bounds) // 2
-    return F.when(value <= bounds[middle], _search(value, bounds[:middle], first)).otherwise(
-        _search(value, bounds[middle + 1:], first + middle + 1))
-
-
-def with_next_document(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add columns of the next document in descending doc_id order.
-
-    ``columns`` maps column names to the names they get.  After the last
-    document comes the first.  Null ids stand last; rows of the same id are
-    ordered by their text.  Documents are dealt out by ranges of ids, and the
-    top document of each range also goes to the range above it, whose last
-    document it follows: one shuffle and no global sort.
-    """
-    low = -(1 << 63)
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(low))
-    ids = docs.select(key.alias("id"))
-    n, top = ids.agg(F.count("id"), F.max("id")).first()
-    ranges = min(RANGES, -(-n // RANGE_ROWS))
-    bounds = [] if ranges < 2 else sorted(set(ids.agg(F.approx_percentile(
-        "id", [i / ranges for i in range(1, ranges)], 20 * RANGES)).first()[0]) - {top})
-    place = _search(key, bounds)
-    nobody = F.lit(None).cast("struct<range:int,copy:int>")
-
-    def spot(place: Column, copy: int) -> Column:
-        return F.struct(place.cast("int").alias("range"), F.lit(copy).alias("copy"))
-    places = F.array_compact(F.array(
-        spot(place, 0),
-        F.when(key.isin(bounds), spot(place + 1, 1)).otherwise(nobody) if bounds else nobody,
-        F.when(key == F.lit(top if top is not None else 0), spot(F.lit(0), 2)).otherwise(nobody)))
-    order = Window.partitionBy("_at.range").orderBy(
-        F.col("_at.copy") == 2, key.desc(), "text")
-    return (docs.withColumn("_at", F.explode(places))
-            .select("*", *[F.lead(c).over(order).alias(new) for c, new in columns.items()])
-            .where("_at.copy = 0").drop("_at"))
+    return F.when(a == b, 1.0).when(most < least, 0.0).otherwise(
+        F.when(overlap < least, 0.0).otherwise(overlap))
 
 
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of ``docs`` (doc_id, text), of edited copies, and their likeness.
+def compare_texts(rows: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of edited copies, and their likeness.
 
-    A copy's last third is replaced by as many characters from the start of
-    the next document.  Null texts count as empty; other columns are ignored.
+    ``rows`` has doc_id, text, edited (a changed copy of the text) and other (a
+    text to tell it from); null counts as empty, other columns are ignored.
+    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited and near_next (likeness to the other text).
     """
-    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
-        .withColumn("spots", spot_signatures(F.col("text")))
-    n = F.length("text")
-    third = F.floor(n / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - third),
-                      F.substring("next_text", F.lit(1), third))
-    return (with_next_document(own, {"text": "next_text", "spots": "next_spots"})
-            .select("doc_id", n.cast("long").alias("n_chars"), "spots", "next_spots",
-                    edited.alias("edited"))
-            .withColumn("edited_spots", spot_signatures(F.col("edited")))
-            .select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256)
-                    .alias("edited_sha256"),
-                    fingerprint(F.col("spots")).alias("fingerprint"),
-                    fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
-                    likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
-                    likeness(F.col("spots"), F.col("next_spots")).alias("near_next")))
+    texts = rows.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c)
+                                    for c in ("text", "edited", "other")])
+    spots = texts.select("*", *[spot_signatures(F.col(c)).alias(f"{c}_spots")
+                                for c in ("text", "edited", "other")])
+    return spots.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprint(F.col("text_spots")).alias("fingerprint"),
+        fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
+        likeness(F.col("text_spots"), F.col("edited_spots")).alias("near_edited"),
+        likeness(F.col("text_spots"), F.col("other_spots")).alias("near_next"))

@@ -16,7 +16,7 @@ from khonha.llm import neighbours
 from khonha.llm.chat import render_conversations
 from khonha.llm.licenses import BASE_PHRASES, scan_licenses, signature_rules
 from khonha.llm.neighbours import nearest_vectors
-from khonha.llm.spot_signatures import ANCHORS, compare_with_edits, with_next_document
+from khonha.llm.spot_signatures import ANCHORS, compare_texts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -32,8 +32,7 @@ def spots(text):
 
 
 def overlap(a, b):
-    value = len(spots(a) & spots(b)) / len(spots(a) | spots(b))
-    return value if value >= 0.05 else 0.0
+    return len(spots(a) & spots(b)) / len(spots(a) | spots(b))
 
 
 def test_fingerprints_of_edited_copies(spark):
@@ -41,45 +40,34 @@ def test_fingerprints_of_edited_copies(spark):
     texts = [" ".join(pick.choice(["the", "of", "was", "cat", "dog", "tree", "Sky,", "é1"])
                       for _ in range(pick.randrange(60))) for _ in range(60)]
     texts += [None, "", "...", texts[0], "the " * 20_000, "menu | link | menu"]
-    docs = spark.createDataFrame([(3 * i, t, "x") for i, t in enumerate(texts)],
-                                 "doc_id long, text string, spots string")
-    rows = {r.doc_id: r for r in compare_with_edits(docs).collect()}
-    assert len(rows) == len(texts)
+    given = []
     for i, text in enumerate(texts):
-        text, following = text or "", texts[i - 1] or ""
-        n, row = len(text) // 3, rows[3 * i]
-        edited = text[:len(text) - n] + following[:n]
+        other = texts[i - 1]
+        edited = (text or "")[:40] + (other or "")[:20]
+        given.append((i, text, edited, other, "x"))
+    rows = spark.createDataFrame(
+        given, "doc_id long, text string, edited string, other string, text_spots string")
+    found = {r.doc_id: r for r in compare_texts(rows).collect()}
+    assert len(found) == len(texts)
+    for i, text, edited, other, _ in given:
+        text, row = text or "", found[i]
         assert row.n_chars == len(text)
         assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert row.near_edited == pytest.approx(overlap(text, edited))
-        assert row.near_next == pytest.approx(overlap(text, following))
-    assert rows[0].fingerprint == rows[3 * texts.index(texts[0], 1)].fingerprint
-    assert compare_with_edits(docs.limit(0)).count() == 0
+        assert row.near_next == pytest.approx(overlap(text, other or ""))
+    assert found[0].fingerprint == found[texts.index(texts[0], 1)].fingerprint
+    assert compare_texts(rows.limit(0)).count() == 0
 
 
 def test_tables_stay_like_their_edited_copies(spark):
     table = " ".join(f"{a}{b} | 17" for a in "bcdfghjk" for b in ("olt", "ut", "ail", "ing", "ap"))
     prose = "the cat sleeps and the dog barks at night while " * 8
     late = table + " the last row"  # its only signature is in the part that is replaced
-    docs = spark.createDataFrame([(1, prose), (2, table), (3, prose + "x"), (4, late), (5, prose)],
-                                 "doc_id long, text string")
-    rows = {r.doc_id: r for r in compare_with_edits(docs).collect()}
-    for doc_id in (2, 4):
-        assert rows[doc_id].near_edited > 0.3
-        assert rows[doc_id].near_next < 0.05
-
-
-def test_next_document_over_many_ranges(spark):
-    docs = spark.range(0, 44_000, 2).select(F.col("id").alias("doc_id"), F.col("id").cast("string")
-                                            .alias("text"))
-    wrong = with_next_document(docs, {"text": "after"}).where(
-        F.col("after").cast("long") != F.when(F.col("doc_id") == 0, 43_998)
-        .otherwise(F.col("doc_id") - 2))
-    assert with_next_document(docs, {"text": "after"}).where("after is not null").count() == 22_000
-    assert wrong.count() == 0
-    odd = spark.createDataFrame([(None, "n"), (1, "b"), (1, "a")], "doc_id long, text string")
-    got = {r.text: r.after for r in with_next_document(odd, {"text": "after"}).collect()}
-    assert got == {"a": "b", "b": "n", "n": "a"}
+    rows = spark.createDataFrame(
+        [(i, t, t[:2 * len(t) // 3] + prose[:len(t) // 3], prose) for i, t in enumerate((table, late))],
+        "doc_id long, text string, edited string, other string")
+    for row in compare_texts(rows).collect():
+        assert row.near_edited > 0.3 and row.near_next < 0.05
 
 
 def test_only_the_longest_conversations_are_rendered(spark):
