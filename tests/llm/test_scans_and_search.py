@@ -86,9 +86,28 @@ def test_only_the_longest_conversations_are_rendered(spark):
     assert render_conversations(turns.limit(0)).count() == 0
 
 
+def detections(words):
+    """What remains of all matches: from the strongest on, each that overlaps none before it."""
+    text, found = f" {' '.join(words)} ", []
+    for label, priority, keyword, pattern in signature_rules():
+        if f" {keyword}" in text:
+            for match in re.finditer(f"(?<= )(?:{pattern})(?= )", text):
+                start = text.count(" ", 0, match.start()) - 1
+                found.append((start, start + match[0].count(" ") + 1, priority, label))
+    if len(found) > 1000:  # equal mentions behind one another
+        return sorted(set(found))
+    kept = []
+    for new in sorted(found, key=lambda d: (
+            -max(e[2] for e in found if d[0] <= e[0] and e[1] <= d[1]), d[0] - d[1], d[0], -d[2], d[3])):
+        if not any(k[0] < new[1] and new[0] < k[1] for k in kept):
+            kept.append(new)
+    return sorted(kept)
+
+
 def test_license_places_and_labels(spark):
     pick, bits = random.Random(6), ["MIT", "License,", "Apache license", "cc-by", "é", "K", "GNU general",
-                                    "public license", "version 2.0", "or", "\n", "4.0", "word"]
+                                    "public license", "version 2.0", "or", "\n", "4.0", "word",
+                                    "BSD", "3-clause", "2-clause", "Creative Commons", "Zero"]
     texts = [" ".join(pick.choice(bits) for _ in range(pick.randrange(25))) for _ in range(200)]
     texts += [None, "", "MIT License " * 3_000, "cc by"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)],
@@ -100,8 +119,7 @@ def test_license_places_and_labels(spark):
                   for at in range(len(words)) if words[at:at + len(p)] == p]
         assert rows[i].n_words == len(words)
         assert sorted(map(tuple, rows[i].places)) == sorted(places)
-        found = rows[i].detections
-        assert all(a.end <= b.start for a, b in zip(found, found[1:]))
+        assert [tuple(d) for d in rows[i].detections] == detections(words)
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
@@ -111,6 +129,9 @@ def test_license_places_and_labels(spark):
     ("SPDX-License-Identifier: CC-BY-SA-4.0", ["cc-by-sa-4.0"]),
     ("Creative Commons Attribution-ShareAlike 4.0", ["cc-by-sa-4.0"]),
     ("A licensed driver admits nothing.", []),
+    ("Elastic License 2.0, Business Source License 1.1", ["elastic-2.0", "busl-1.1"]),
+    ("Server Side Public License", ["sspl"]),
+    ("Apache 2-clause BSD license", ["bsd-2-clause"]),
 ])
 def test_the_containing_detection_wins(spark, text, labels):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
@@ -119,7 +140,7 @@ def test_the_containing_detection_wins(spark, text, labels):
 
 def test_every_rule_needs_its_keyword():
     rules = signature_rules()
-    assert len(rules) > 150 and len({p for *_, p in rules}) == len(rules)
+    assert len(rules) > 500 and len({p for *_, p in rules}) == len(rules)
     for _, _, _, pattern in rules:
         re.compile(pattern)
 
