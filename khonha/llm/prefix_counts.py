@@ -17,7 +17,8 @@ from itertools import accumulate
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from khonha.functions.worker_cache import keep_in_worker
@@ -185,3 +186,44 @@ def count_tokens(docs: DataFrame, path: str, limit: int, text_col: str = "text",
                     [*part.columns, pa.array(counts, pa.int64()), pa.array(fitting, pa.int64())],
                     [*part.schema.names, *added])
     return base.mapInArrow(count, schema)
+
+
+def add_prefix_counts(docs: DataFrame, path: str, text_col: str = "text",
+                      table_col: str = "prefix_counts") -> DataFrame:
+    """Add the token counts of each text's first 0, 1, 2, ... characters.
+
+    Saved with the documents, the table answers any later question about cuts
+    and limits (``tokens_within``, ``longest_fitting``) without the tokenizer.
+    Null and empty texts have the table ``[0]``.  A column of ``docs`` with the
+    added name is replaced.
+    """
+    base = docs.drop(table_col)
+    schema = T.StructType([*base.schema.fields,
+                           T.StructField(table_col, T.ArrayType(T.IntegerType()))])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = keep_in_worker(("token counter", path), lambda: TokenCounter(path))
+        for batch in batches:
+            for part in text_slices(batch, text_col):
+                tables = pa.array(map(counter.prefix_counts, part.column(text_col).to_pylist()),
+                                  pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*part.columns, tables],
+                                                 [*part.schema.names, table_col])
+    return base.mapInArrow(add, schema)
+
+
+def tokens_within(table: Column, n_chars: Column) -> Column:
+    """Tokens of a text's first ``n_chars`` characters; of the whole text if it is shorter."""
+    return F.get(table, F.least(n_chars, F.size(table) - 1).cast("int"))
+
+
+def longest_fitting(table: Column, limit: int) -> Column:
+    """Length of the longest prefix of at most ``limit`` tokens.
+
+    A longer prefix can have fewer tokens, so the last place counts.
+    """
+    return F.aggregate(
+        table, F.struct(F.lit(0).alias("at"), F.lit(0).alias("fits")),
+        lambda state, n: F.struct((state["at"] + 1).alias("at"),
+                                  F.when(n <= limit, state["at"]).otherwise(state["fits"]).alias("fits")),
+        lambda state: state["fits"])

@@ -6,10 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from khonha.llm.bpe import WORD_TOKENIZER, WordEncoder, encode_documents, tokenizer_path
-from khonha.llm.prefix_counts import SPACED_TOKENIZER, TokenCounter, count_tokens
+from khonha.llm.prefix_counts import (
+    SPACED_TOKENIZER, TokenCounter, add_prefix_counts, count_tokens, longest_fitting, tokens_within,
+)
 from khonha.llm.token_shards import (
     WaveletMatrix, count_tokens_in_shards, find_token, read_token_shards, write_token_shards,
 )
@@ -78,6 +81,29 @@ def test_counted_documents(docs):
     assert count_tokens(docs.limit(0), path, 50).count() == 0
 
 
+def test_saved_prefix_counts_answer_any_cut(spark, docs):
+    path = tokenizer_path(SPACED_TOKENIZER)
+    library, folder = Tokenizer.from_file(path), scratch_path(spark, "prefix-counts")
+    add_prefix_counts(docs, path, table_col="token_ids").write.parquet(folder)
+    saved = spark.read.parquet(folder)
+    assert saved.columns == ["doc_id", "text", "n_tokens", "token_ids"]
+    table = F.col("token_ids")
+    rows = saved.select("text", tokens_within(table, F.lit(9)).alias("cut"),
+                        tokens_within(table, F.lit(10 ** 9)).alias("whole"),
+                        *[longest_fitting(table, n).alias(f"fits{n}") for n in (0, 3)]).collect()
+    assert len(rows) == docs.count()
+    for row in rows:
+        text = row.text or ""
+        counts = [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(40)]
+        assert row.cut == counts[9]
+        assert row.whole == len(library.encode(text, add_special_tokens=False).ids)
+        for limit in (0, 3):
+            if len(text) < 40:
+                assert row[f"fits{limit}"] == max(
+                    i for i, n in enumerate(counts[:len(text) + 1]) if n <= limit)
+    assert add_prefix_counts(docs.limit(0), path).count() == 0
+
+
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 5000])
 def test_wavelet_matrix_answers_like_the_plain_sequence(size):
     tokens = np.random.default_rng(size).integers(0, 900, size) ** 2 % 49_408
