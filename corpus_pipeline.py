@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, folder)`` and works on all documents that the
 stage before it kept.  ``run`` writes every result as Parquet and reads it
 again for the next stage, so a lost executor never costs more than one stage.
+
+Null texts count as empty, null ids and sources as values of their own.
+Repeated rows are near duplicates of each other, so one of them stays; rows
+without words are no duplicates.  Further columns of any name are carried up to
+the last stage, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,8 +29,9 @@ MIXED_SHARE = 0.8  # of the tokens that reach the mixing stage
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality ranking places below its cut."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    scored = score_quality(docs, fit_quality(docs, labels), score_col="_score")
-    return scored.where(F.col("_score") >= CUT).drop("_score")
+    score = max(docs.columns, key=len) + "_"  # a name that no column has
+    scored = score_quality(docs, fit_quality(docs, labels), score_col=score)
+    return scored.where(F.col(score) >= CUT).drop(score)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from khonha.llm.bpe import text_slices
 from khonha.llm.components import connected_components
-from khonha.session import reliable_checkpoint
+from khonha.session import reliable_checkpoint, scratch_path
 
 SHINGLE_WORDS = 5
 LINK_PERCENT = 85  # of the union, unless the caller names another share
@@ -232,12 +232,16 @@ def duplicate_classes(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
-    """The rows of ``docs`` that are kept: one document of each class.
+    """``docs`` with exactly one row of each class, the first one in the table's order.
 
-    Copies of a row with the same doc_id are all kept or all dropped.
+    Rows are told apart by their place, not by doc_id, so null and repeated
+    ids neither save nor cost a row.  Rows without words all stay.
     """
-    dropped = duplicate_classes(docs, percent).where(~F.col("kept")).select(
-        F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"))  # whatever the columns are called
-    return rows.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("id")), "left_anti").select(
-        "row.*")
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "numbered-rows")
+    # Written once, so that every row keeps its number; columns may have any name.
+    docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")) \
+        .write.parquet(path)
+    rows = spark.read.parquet(path)
+    dropped = duplicate_classes(rows.select(F.col("id").alias("doc_id"), "row.text"), percent) \
+        .where(~F.col("kept")).select("doc_id")
+    return rows.join(dropped, F.col("id") == F.col("doc_id"), "left_anti").select("row.*")

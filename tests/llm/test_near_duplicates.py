@@ -78,6 +78,18 @@ def test_the_pipeline_drops_pairs_that_share_four_fifths(spark):
     assert duplicate_classes(docs, percent=85).where("kept").count() == 40
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    text = "a b c d e f g"
+    rows = [(7, text, "x", 1), (7, text, "x", 1), (None, text.upper(), "y", 2),
+            (None, "a text of its own", "z", 3), (7, "another text of the same id", None, 4),
+            (8, None, None, 5), (8, None, None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string, id int")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], *rows[3:]])
+    assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_a_text_cut_to_exactly_the_threshold_is_linked(spark):
     rows = []
     for i in range(40):  # 100 shingles and the first 85 of them, the longer text first or last

@@ -103,3 +103,26 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     assert 0.5 * docs.count() < tokens.count() < docs.count()
     assert tokens.join(docs, "doc_id").count() == tokens.count()
     assert tokens.where("octet_length(token_ids) != 4 * n_tokens").count() == 0
+
+
+def test_pipeline_stages_take_odd_rows(spark, sf001):
+    import corpus_pipeline
+
+    text = "some plain words that stand in a row"
+    rows = [(1, text, "en", "source_1", 0.5), (1, text, "en", "source_1", 0.5),
+            (None, "another text without an id but with words", None, None, None),
+            (2, None, "de", "source_2", None), (3, "", "", "", 1.0), (4, "word " * 30_000, "en", None, 0.0)]
+    odd = spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, source string, _score double")
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, odd, sf001)
+        left = out.collect()
+        assert len(left) <= len(rows)
+        if name == "tokens":
+            assert len(left) == len(rows)
+        else:
+            assert out.columns == odd.columns
+            assert {tuple(r) for r in left} <= set(rows)
+        if name == "near_duplicates":
+            assert len(left) == len(rows) - 1
+        assert stage(spark, odd.limit(0), sf001).count() == 0
