@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
 
-from khonha.operators.search import cosine_top_k, top_k_block
+from khonha.operators.search import (
+    MAX_BLOCK_HITS, block_layout, cosine_top_k, top_k_block,
+)
 
 
 def vec_df(spark, key, rows):
@@ -120,3 +122,26 @@ def test_strategies_agree_on_stored_vectors(spark, sf001):
     corpus = usable.where(F.col("lang") == "th").select(F.col("product_id").alias("cid"), "vector")
     blocked = rows(cosine_top_k(queries, corpus, 10, strategy="blocked"))
     assert rows(cosine_top_k(queries, corpus.repartition(5), 10, strategy="broadcast")) == blocked
+
+
+def test_hits_of_earlier_blocks_and_close_scores_are_kept():
+    rng = np.random.default_rng(1)
+    corpus = rng.integers(-1, 2, (9000, 8)).astype(float)  # many equal and nearly equal scores
+    corpus[::2] += 1e-9
+    queries, keys = rng.integers(-1, 2, (40, 8)).astype(float), rng.permutation(9000)
+    whole, found = top_k_block(queries, keys, corpus, 7), None
+    for at in range(0, 9000, 2500):
+        part = top_k_block(queries, keys[at:at + 2500], corpus[at:at + 2500], 7, found=found)
+        found = part[0], part[2], part[3]
+    assert all(np.array_equal(a, b) for a, b in zip(whole, part))
+    want = [k for q in queries for _, k in sorted(zip(
+        -np.einsum("ij,ij->i", np.tile(q, (9000, 1)), corpus)
+        / np.maximum(np.sqrt(np.einsum("ij,ij->i", corpus, corpus) * np.einsum("i,i->", q, q)), 1e-300),
+        keys))[:7]]
+    assert whole[2].tolist() == want
+
+
+def test_a_deep_search_gets_smaller_query_blocks():
+    few, _ = block_layout(100_000, 1_000_000, 8, k=1)
+    many, _ = block_layout(100_000, 1_000_000, 8, k=100)
+    assert 100_000 * 100 / many <= MAX_BLOCK_HITS and few < many
