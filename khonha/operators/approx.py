@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from khonha.operators.search import _matrix, block_layout
+from khonha.operators.search import _matrix, block_layout, top_k_block
 
 
 def approx_distinct_terms(log: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -89,21 +89,12 @@ def _screen_kernel(m: int, qkey: str, ckey: str, out_schema):
     def kernel(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows == 0 or right.num_rows == 0:
             return out_schema.empty_table()
-        q = _matrix(left["codes"]).astype(np.float32)
-        c = _matrix(right["codes"]).astype(np.float32)
-        qk = left[qkey].to_numpy(zero_copy_only=False)
-        ck = right[ckey].to_numpy(zero_copy_only=False)
-        cn = np.sqrt((c * c).sum(axis=1))
-        cn[cn == 0] = 1.0
-        approx = (q @ c.T) / cn[None, :]
-        keep = min(m, c.shape[0])
-        cand = np.argpartition(-approx, keep - 1, axis=1)[:, :keep]
-        rows = np.repeat(np.arange(q.shape[0]), keep)
-        cols = cand.reshape(-1)
-        return pa.table({qkey: pa.array(qk[rows], type=out_schema.field(qkey).type),
-                         ckey: pa.array(ck[cols], type=out_schema.field(ckey).type),
-                         "approx": pa.array(approx[rows, cols].astype(np.float64))},
-                        schema=out_schema)
+        row, _, keys, approx = top_k_block(
+            _matrix(left["codes"]), right[ckey].to_numpy(zero_copy_only=False),
+            _matrix(right["codes"]), m)
+        return pa.table({qkey: left[qkey].take(pa.array(row)),
+                         ckey: pa.array(keys, type=out_schema.field(ckey).type),
+                         "approx": approx}, schema=out_schema)
     return kernel
 
 
@@ -124,8 +115,8 @@ def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int = 10,
     from khonha.functions.vectors import cosine
     spark = queries.sparkSession
     nq, nc = queries.select(query_key).count(), corpus.select(corpus_key).count()
-    qb, cb = block_layout(nq, nc, spark.sparkContext.defaultParallelism, block_rows)
     m = k * oversample
+    qb, cb = block_layout(nq, nc, spark.sparkContext.defaultParallelism, block_rows, m)
     out = StructType([StructField(query_key, queries.schema[query_key].dataType),
                       StructField(corpus_key, corpus.schema[corpus_key].dataType),
                       StructField("approx", DoubleType())])

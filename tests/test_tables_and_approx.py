@@ -1,8 +1,11 @@
 """Dense numbering, catalog selection on odd rows, and approximate operators' bounds."""
 
 import os
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +98,21 @@ def test_screened_path_recall_and_exact_scores(spark, sf001):
     for p, score in got.items():
         if p in exact:
             assert abs(score - exact[p]) <= 1e-6 * max(1.0, abs(exact[p]))
+
+
+def test_screening_a_large_block_needs_little_memory():
+    from khonha.operators.approx import _screen_kernel
+
+    rng = np.random.default_rng(2)
+    schema = pa.schema([("query_id", pa.int64()), ("cid", pa.int64()), ("approx", pa.float64())])
+
+    def block(key, n):
+        return pa.table({key: np.arange(n), "codes": list(rng.integers(-9, 9, (n, 4), np.int8))})
+    left, right = block("query_id", 3000), block("cid", 20_000)
+    tracemalloc.start()
+    try:
+        found = _screen_kernel(5, "query_id", "cid", schema)(left, right)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.num_rows == 15_000 and peak < 100e6  # all scores at once take 240 MB
