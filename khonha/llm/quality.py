@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from khonha.llm.bpe import text_slices
+from khonha.operators.numbering import dense_index
+from khonha.session import reliable_checkpoint
 
-# Labelled documents that a fit reads at most, and pairs drawn from them.
-LABELLED_DOCUMENTS, PAIRS = 20_000, 100_000
+# Pairs that a fit compares at least, if there are as many.
+LEAST_PAIRS = 100_000
 CUT = 0.3  # the score of a document at the cut
 _NO_LETTERS = {i: None for i in range(256) if chr(i).isalnum() or chr(i).isspace()}
 
@@ -69,31 +71,71 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(ranks - self.cut + at_cut, -500, 500)))
 
 
-def fit_preferences(good: np.ndarray, bad: np.ndarray, pairs: int = PAIRS,
-                    ridge: float = 1e-3) -> QualityModel:
+def _newton_sums(pairs: DataFrame, scale: np.ndarray, weights: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """Slope and bend of the logistic loss, summed over all pairs."""
+    width = len(weights)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, bend = np.zeros(width), np.zeros((width, width))
+        for batch in batches:
+            rows = batch.column("difference").flatten().to_numpy().reshape(-1, width) / scale
+            chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -500, 500)))
+            slope += (1 - chance) @ rows
+            bend += (rows * (chance * (1 - chance))[:, None]).T @ rows
+        yield pa.RecordBatch.from_pydict({"sums": pa.array([[*slope, *bend.ravel()]])})
+
+    # One short row per task.
+    sums = np.sum([r.sums for r in pairs.mapInArrow(add, "sums array<double>").collect()], axis=0)
+    return sums[:width], sums[width:].reshape(width, width)
+
+
+def fit_preferences(rows: DataFrame, ridge: float = 1e-3) -> QualityModel:
     """Fit scores so that good documents are preferred to bad ones.
 
-    Newton steps on the logistic loss of feature differences over random
-    pairs.  Without good or without bad documents there is no preference:
-    every document then gets the same score, above the cut.
+    ``rows`` has doc_id, quality (0 or 1) and features.  Newton steps on the
+    logistic loss of feature differences.  Every document of the larger class
+    meets at least one of the smaller class, and each of those is met about
+    equally often; few documents meet more, up to all pairs.  Without good or
+    without bad documents there is no preference: every document then gets the
+    same score, above the cut.
     """
-    if not len(good) or not len(bad):
-        width = len(features(None))
+    width = len(features(None))
+    # Bad documents first, each class in random order.
+    placed = dense_index(rows, ["quality", F.xxhash64("doc_id"), "doc_id", "features"], "_at")
+    each = [F.col("features")[i] for i in range(width)]
+    total, good, *spread = placed.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("quality"), F.lit(0)),
+        *map(F.avg, each), *map(F.stddev_pop, each)).first()
+    bad = total - good
+    if not good or not bad:
         return QualityModel((0.0,) * width, (1.0,) * width, (0.0,) * width, -1.0)
-    rows = np.concatenate((good, bad))
-    mean, scale = rows.mean(axis=0), rows.std(axis=0) + 1e-9
-    pick = np.random.default_rng(0)
-    better = (good[pick.integers(0, len(good), pairs)] - mean) / scale
-    worse = (bad[pick.integers(0, len(bad), pairs)] - mean) / scale
-    difference, weights = better - worse, np.zeros(len(mean))
+    mean, scale = np.array(spread[:width]), np.array(spread[width:]) + 1e-9
+
+    fewer = min(good, bad)
+    partners = min(fewer, -(-LEAST_PAIRS // max(good, bad)))
+    sides = [placed.where(F.col("quality") == q).select(
+        (F.col("_at") - q * bad).alias("_at"), F.col("features").alias(name))
+        for q, name in enumerate(("worse", "better"))]
+    many, few = sides if bad > good else sides[::-1]
+    met = many.withColumn("_nth", F.explode(F.sequence(F.lit(0), F.lit(partners - 1)))).withColumn(
+        "_at", F.pmod(F.col("_at") * partners + F.col("_nth"), F.lit(fewer)))
+    pairs = reliable_checkpoint(met.join(few, "_at").select(
+        F.zip_with("better", "worse", lambda x, y: x - y).alias("difference")))
+    count, weights = max(good, bad) * partners, np.zeros(width)
     for _ in range(30):
-        chance = 1 / (1 + np.exp(-difference @ weights))
-        slope = (1 - chance) @ difference / pairs - ridge * weights
-        bend = (difference * (chance * (1 - chance))[:, None]).T @ difference / pairs
-        weights += np.linalg.solve(bend + ridge * np.eye(len(weights)), slope)
+        slope, bend = _newton_sums(pairs, scale, weights)
+        step = np.linalg.solve(bend / count + ridge * np.eye(width), slope / count - ridge * weights)
+        weights += step
+        if np.abs(step).max() < 1e-6:
+            break
     # The quantile at the share of bad documents, less one in a hundred of them:
     # a doubtful document is rather kept.
-    cut = np.quantile((rows - mean) / scale @ weights, 0.99 * len(bad) / len(rows))
+    rank = sum((x - float(m)) * float(w) for x, m, w in zip(each, mean, weights / scale))
+    at = 0.99 * bad / total * (total - 1)
+    near = dense_index(placed.select(rank.alias("rank")), ["rank"], "_at").where(
+        F.col("_at").between(int(at), int(at) + 1)).orderBy("_at").collect()
+    cut = np.interp(at, [r["_at"] for r in near], [r["rank"] for r in near])
     return QualityModel(tuple(mean.tolist()), tuple(scale.tolist()), tuple(weights.tolist()),
                         float(cut))
 
@@ -103,34 +145,27 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS
-                ) -> QualityModel:
-    """Learn from ``labels`` (doc_id, quality 0 or 1) that are not held out.
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all ``labels`` (doc_id, quality 0 or 1) that are not held out.
 
-    Reads at most ``most`` labelled documents, picked by a hash of their ids;
-    null labels count for nothing.
+    Null labels count for nothing.
     """
-    picked = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()
-                           & ~held_out(F.col("doc_id")))
-              .select(F.col("doc_id").alias("_labelled"), "quality")
-              .orderBy(F.xxhash64("_labelled"), "_labelled", "quality").limit(most))
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
+    base = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()
+                                               & ~held_out(F.col("doc_id")))
+    schema = T.StructType([base.schema["doc_id"],
+                           T.StructField("features", T.ArrayType(T.DoubleType()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("quality"),
-                 pa.array([features(t) for t in batch.column("text").to_pylist()])],
-                ["quality", "features"])
-
-    # The picked labels are at most `most` short rows, so every task may hold them.
-    rows = (docs.select("doc_id", "text")
-            .join(F.broadcast(picked), F.col("doc_id") == F.col("_labelled"))
-            .select(F.col("quality").cast("int"), "text")
-            .mapInArrow(describe, "quality int, features array<double>").collect())
-    rows.sort()
-    table = np.array([r.features for r in rows]).reshape(len(rows), len(features(None)))
-    good = np.array([r.quality == 1 for r in rows], bool)
-    return fit_preferences(table[good], table[~good])
+            for part in text_slices(batch, "text"):
+                rows = [features(t) for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))],
+                    ["doc_id", "features"])
+
+    # Features are far shorter than texts, so they are joined to the labels.
+    return fit_preferences(base.mapInArrow(describe, schema).join(known, "doc_id"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",

@@ -37,6 +37,15 @@ def test_odd_texts_and_missing_labels(spark):
     assert score_quality(docs.limit(0), fit_quality(docs, labels)).count() == 0
 
 
+def test_every_label_that_is_not_held_out_counts(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(
+        F.col("id") % 2 == 0, "plain words here").otherwise("a !!").alias("text"))
+    model = fit_quality(docs, docs.select("doc_id", (1 - F.col("doc_id") % 2).alias("quality")))
+    used = docs.where("crc32(cast(string(doc_id) as binary)) % 5 != 0")
+    marks = used.agg(F.avg(F.when(F.col("doc_id") % 2 == 1, 2 / 28).otherwise(0))).first()[0]
+    assert model.mean[4] == pytest.approx(marks, rel=1e-9)
+
+
 def share_by_hand(budget, children):
     """Give out ``budget`` by weight, again and again, until nobody can take more."""
     got = {name: 0.0 for name in children}
