@@ -1,7 +1,7 @@
 """Encoders: how a text column becomes an ``array<float>`` vector column.
 
 An encoder has a name, a width and ``vector(text_column) -> Column``.  The
-default :class:`HashingEncoder` is a native Spark expression.  User models
+default :class:`HashingEncoder` counts hashed trigrams of Arrow batches.  User models
 run through Arrow-batched iterator Pandas UDFs that load the model once per
 Python worker and re-slice each Arrow batch into model batches.
 """
@@ -16,24 +16,33 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
-from khonha.functions.hashing import hash_vector
+from khonha.functions.hashing import encode_text_lists, encode_texts, vector_array
 from khonha.functions.worker_cache import keep_in_worker
 
 
 class Encoder:
-    """Base class; subclasses set ``name`` and ``width``."""
+    """Base class; subclasses set ``name`` and ``width``.
+
+    ``light`` says that encoding a text again costs less than joining its vector.
+    """
 
     name: str = "encoder"
     width: int = 0
+    light = False
 
     def vector(self, text: Column) -> Column:
         raise NotImplementedError
 
+    def vectors(self, texts: Column) -> Column:
+        """One vector per element of an array of texts."""
+        return F.transform(texts, self.vector)
+
 
 @dataclass(frozen=True)
 class HashingEncoder(Encoder):
@@ -45,9 +54,13 @@ class HashingEncoder(Encoder):
 
     width: int = 64
     name: str = "hashing-trigram"
+    light = True
 
     def vector(self, text: Column) -> Column:
-        return hash_vector(text, self.width)
+        return encode_texts(text, self.width)
+
+    def vectors(self, texts: Column) -> Column:
+        return encode_text_lists(texts, self.width)
 
 
 def _encode_batches(texts: Iterator[pd.Series], model_key: str,
@@ -95,6 +108,7 @@ class CallableEncoder(Encoder):
 
 
 WINDOWS = 64  # that a model reads at once
+PROJECTED_ROWS = 512  # at once, to fit a core's cache
 
 
 def _local(path: str) -> str:
@@ -181,6 +195,10 @@ class ProjectedEncoder(Encoder):
     def width(self) -> int:
         return len(self.matrix)
 
+    @property
+    def light(self) -> bool:
+        return self.base.light
+
     def vector(self, text: Column) -> Column:
         return project_vector(self.base.vector(text), self.matrix, self.unit)
 
@@ -201,27 +219,29 @@ def load_encoder(spark: SparkSession, folder: str, name: str) -> ProjectedEncode
 
 
 def project_vector(vector: Column, matrix, unit: bool = True) -> Column:
-    """``W x``, or ``W x / |x|``, as a native expression; null stays null, zero stays zero.
+    """``W x``, or ``W x / |x|``; null stays null, zero stays zero.
 
-    The matrix is one array literal, read row by row.
+    Products are added in the order of the vector's values for a batch of rows at
+    a time, so a vector's result does not depend on its batch.
     """
-    w = np.array(matrix, dtype=np.float64)
-    flat, width = F.lit(w.ravel()), w.shape[1]
-
-    def apply(x: Column) -> Column:
-        def scaled(norm: Column) -> Column:
-            return F.transform(F.sequence(F.lit(0), F.lit(len(w) - 1)), lambda i: F.when(
-                norm == 0, F.lit(0.0)).otherwise(F.aggregate(
-                    F.zip_with(F.slice(flat, i * width + 1, width), x, lambda a, b: a * b),
-                    F.lit(0.0), lambda acc, v: acc + v) / norm).cast("float"))
-        return _bind(F.sqrt(F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v * v))
-                     if unit else F.lit(1.0), scaled)
-    return F.when(vector.isNull(), F.lit(None).cast("array<float>")).otherwise(
-        _bind(vector.cast("array<double>"), apply))
-
-
-def _bind(value: Column, body) -> Column:
-    return F.transform(F.array(value), body)[0]
+    columns = np.array(matrix, dtype=np.float64).T.copy()
+
+    @arrow_udf("array<float>")
+    def project(vectors: pa.Array) -> pa.Array:
+        x = vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, len(columns))
+        out = np.zeros((len(vectors), columns.shape[1]), np.float32)
+        held = np.flatnonzero(vectors.is_valid().to_numpy(zero_copy_only=False))
+        for at in range(0, len(x), PROJECTED_ROWS):
+            rows = x[at:at + PROJECTED_ROWS]
+            total, square = np.zeros((len(rows), columns.shape[1])), np.zeros(len(rows))
+            for value, weights in zip(rows.T, columns):
+                total += value[:, None] * weights
+                square += value * value
+            if unit:
+                total /= np.sqrt(np.where(square == 0, 1, square))[:, None]
+            out[held[at:at + PROJECTED_ROWS]] = total
+        return vector_array(out, vectors.is_null())
+    return project(vector)
 
 
 def embed_column(df: DataFrame, text_col: str, encoder: Encoder | None = None,

@@ -114,10 +114,13 @@ def embed_message_products(accepted: DataFrame, encoder: Encoder | None = None)
     A name that is null or '' gives a null vector; ' ' is embedded.
     """
     encoder = encoder or HashingEncoder()
-    vectors = F.transform("products", lambda p: F.struct(
-        p["product_id"].alias("product_id"),
-        encoder.vector(absent_to_null(p["product_name_th"])).alias("th"),
-        encoder.vector(absent_to_null(p["product_name_en"])).alias("en")))
+    th, en = (encoder.vectors(F.transform("products", lambda p: absent_to_null(p[name])))
+              for name in ("product_name_th", "product_name_en"))
+    vectors = F.transform(
+        F.arrays_zip(F.col("products.product_id").alias("product_id"), th.alias("th"),
+                     en.alias("en")),
+        lambda v: F.struct(v["product_id"].alias("product_id"), v["th"].alias("th"),
+                           v["en"].alias("en")))
     return accepted.select("message_id", "n_products", vectors.alias("vectors"), "sent_at")
 
 
