@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from khonha.functions.text import absent_to_null
 from khonha.operators.encoders import Encoder, HashingEncoder
+from khonha.sources.files import stream_parquet
 from khonha.sources.schemas import QUEUE_MESSAGES
 
 REPLY_TYPE = "PRODUCT_NAME_TRANSFORMED"
@@ -27,17 +28,14 @@ PRODUCT_TYPE = ("array<struct<product_id:string,product_name_th:string,"
                 "product_name_en:string>>")
 
 
-def read_messages(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Queued messages as an unbounded stream with the declared schema.
 
     ``path`` is a folder or a glob of Parquet files.  Each micro-batch takes
-    at most ``max_files_per_trigger`` new files; a poll that finds none runs
-    no batch.  A null message id becomes ''.
+    new files of a bounded size, or at most ``max_files_per_trigger`` of them;
+    a poll that finds none runs no batch.  A null message id becomes ''.
     """
-    stream = (spark.readStream.schema(QUEUE_MESSAGES)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(path))
-    return normalise_ids(stream)
+    return normalise_ids(stream_parquet(spark, path, QUEUE_MESSAGES, max_files_per_trigger))
 
 
 def normalise_ids(messages: DataFrame) -> DataFrame:
@@ -152,7 +150,7 @@ def reply_rows(embedded: DataFrame) -> DataFrame:
 
 def run_queue_worker(spark: SparkSession, source: str, replies_path: str,
                      rejected_path: str, checkpoint: str, encoder: Encoder | None = None,
-                     max_files_per_trigger: int = 1, available_now: bool = True,
+                     max_files_per_trigger: int | None = None, available_now: bool = True,
                      processing_time: str = "10 seconds",
                      partitions: int | None = None) -> list[StreamingQuery]:
     """Start the reply and quarantine streams; returns both queries.
