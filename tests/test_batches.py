@@ -6,10 +6,11 @@ All texts are made up for these tests.
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from khonha import jobs
-from khonha.operators.batches import assign_batches
+from khonha.operators.batches import assign_batches, pack_triplets
 
 
 def texts(row):
@@ -63,3 +64,15 @@ def test_batches_of_logged_searches(spark, sf001):
     rows = jobs.assign_triplet_batches(spark, sf001).collect()
     assert len(rows) == jobs.build_training_triplets(spark, sf001).count()
     check_laws(rows, 32)
+
+
+def test_frequent_and_rare_texts_go_to_the_first_batch_that_takes_them():
+    rng = np.random.default_rng(4)
+    texts = np.c_[rng.integers(0, 4, 2000), rng.integers(4, 90, 2000), rng.integers(90, 900, 2000)]
+    batches = pack_triplets(texts, 8)
+    members = [set(texts[batches == b].ravel().tolist()) for b in range(batches.max() + 1)]
+    assert all(3 * n == len(m) for n, m in zip(np.bincount(batches), members))
+    open_before = [b for b in np.flatnonzero(np.bincount(batches) < 8)]
+    for triplet, own in zip(texts.tolist(), batches):
+        if own in open_before:
+            assert all(members[b] & set(triplet) for b in open_before if b < own)
