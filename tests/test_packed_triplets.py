@@ -30,3 +30,27 @@ def test_packed_triplets_give_the_same_step(spark, scale):
     assert loss == pytest.approx(total / n) and np.allclose(gradient, expected / n)
     assert held == pytest.approx(proj.loss_and_gradient(
         np.eye(8), *x[~kept].transpose(1, 0, 2))[0] / 10)
+
+
+def test_texts_are_packed_like_their_vectors(spark):
+    rows = spark.createDataFrame(
+        [(f"{i} tea", f"Milk tea {i}", f"rice {i % 11}") for i in range(90)]
+        + [("tea", None, "rice")], "anchor string, positive string, negative string")
+    blocks = proj.triplet_blocks(rows)
+    assert "ArrowEvalPython" not in blocks._jdf.queryExecution().toString()
+    w = np.eye(64) + 0.01
+    loss, gradient, held = proj.full_batch_step(blocks, w)
+    expected = proj.full_batch_step(proj.pack_vectors(proj.triplet_vectors(rows)), w)
+    assert (loss, held) == pytest.approx((expected[0], expected[2]))
+    assert np.allclose(gradient, expected[1])
+
+
+def test_a_checkpoint_needs_no_spark_job(spark, tmp_path):
+    context = spark.sparkContext
+    context.setJobGroup("saving a checkpoint", "")
+    proj.checkpoint_writer(spark, str(tmp_path), 2)(3, np.eye(2), np.ones((2, 2)))
+    jobs = context.statusTracker().getJobIdsForGroup("saving a checkpoint")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs
+    step, matrix, velocity = proj.latest_checkpoint(spark, str(tmp_path))
+    assert step == 3 and (matrix == np.eye(2)).all() and (velocity == 1).all()
