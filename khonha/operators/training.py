@@ -8,10 +8,13 @@ is repeatable, independent of partitioning and needs no driver-side list.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from khonha.functions.vectors import euclidean
 from khonha.operators.encoders import Encoder, HashingEncoder
 from khonha.operators.numbering import dense_index
 from khonha.session import reliable_checkpoint
@@ -206,16 +209,34 @@ def with_vectors(df: DataFrame, columns: dict[str, str], encoder: Encoder | None
     return out
 
 
+@arrow_udf("double")
+def _farther(a: pa.Array, p: pa.Array, n: pa.Array) -> pa.Array:
+    """``|a-p| - |a-n|`` per row, for a batch at a time; null when a vector is."""
+    known = pc.and_(pc.and_(a.is_valid(), p.is_valid()), n.is_valid())
+    rows = np.flatnonzero(known.to_numpy(zero_copy_only=False))
+    out = np.zeros(len(a))
+    if len(rows):
+        a, p, n = (v.filter(known).flatten().to_numpy(zero_copy_only=False).astype(float)
+                   .reshape(len(rows), -1) for v in (a, p, n))
+        out[rows] = np.linalg.norm(a - p, axis=1) - np.linalg.norm(a - n, axis=1)
+    return pa.array(out, mask=~known.to_numpy(zero_copy_only=False))
+
+
 def triplet_loss(triplets: DataFrame, encoder: Encoder | None = None,
                  margin: float = 1.0) -> DataFrame:
     """Margin triplet loss ``max(|a-p| - |a-n| + margin, 0)``, Euclidean.
 
-    Identical triplets are counted first.  Returns one row: ``triplets``, ``mean_loss`` and ``positive_share``.
+    Identical triplets are counted first, unless a light encoder makes that cost more
+    than it saves: it would shuffle all texts.  Returns one row: ``triplets``,
+    ``mean_loss`` and ``positive_share``.
     """
-    counted = triplets.groupBy("anchor", "positive", "negative").agg(
-        F.count(F.lit(1)).alias("_n"))
+    if (encoder or HashingEncoder()).light:
+        counted = triplets.withColumn("_n", F.lit(1).cast("long"))
+    else:
+        counted = triplets.groupBy("anchor", "positive", "negative").agg(
+            F.count(F.lit(1)).alias("_n"))
     vecs = with_vectors(counted, {"anchor": "a", "positive": "p", "negative": "n"}, encoder)
-    loss = F.greatest(euclidean("a", "p") - euclidean("a", "n") + F.lit(margin), F.lit(0.0))
+    loss = F.greatest(_farther("a", "p", "n") + F.lit(margin), F.lit(0.0))
     scored = vecs.select("_n", loss.alias("loss"))
     total = F.sum("_n")
     return scored.agg(total.alias("triplets"),

@@ -90,3 +90,17 @@ def test_fit_lowers_loss_and_resumes(spark, sf001):
     resumed = proj.fit_projection(vecs, steps=6, checkpoint_dir=ck, checkpoint_every=2)
     assert resumed.resumed_from == 4 and len(resumed.log) == 2
     assert np.allclose(resumed.matrix, straight.matrix, atol=1e-9)
+
+
+def test_the_loss_of_light_vectors_shuffles_no_texts(spark):
+    rows = spark.createDataFrame([("tea", "milk tea", "rice")] * 3 + [("tea", None, "rice")],
+                                 "anchor string, positive string, negative string")
+    loss = train.triplet_loss(rows)
+    assert "hashpartitioning" not in loss._jdf.queryExecution().toString()
+    assert loss.first().triplets == 4
+
+
+def test_texts_of_one_direction_pull_nothing():
+    a = np.random.default_rng(1).integers(-3, 4, (200, 64)).astype(float)
+    _, grad, _ = proj.loss_and_gradient(np.eye(64), a, 3 * a, 7 * a)
+    assert np.abs(grad).max() < 1e-15
