@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import DoubleType
 
 from khonha.operators.encoders import Encoder, HashingEncoder
 from khonha.operators.numbering import dense_index
@@ -209,7 +210,7 @@ def with_vectors(df: DataFrame, columns: dict[str, str], encoder: Encoder | None
     return out
 
 
-@arrow_udf("double")
+@arrow_udf(DoubleType())
 def _farther(a: pa.Array, p: pa.Array, n: pa.Array) -> pa.Array:
     """``|a-p| - |a-n|`` per row, for a batch at a time; null when a vector is."""
     known = pc.and_(pc.and_(a.is_valid(), p.is_valid()), n.is_valid())
