@@ -34,7 +34,11 @@ MAX_BLOCK_ROWS = 65536
 # Hits that one task keeps at most: its queries times k.
 MAX_BLOCK_HITS = 1 << 21
 # Corpus rows and scores of one tile inside a task (4 bytes each), to fit a core's cache.
-TILE_COLUMNS, TILE_CELLS = 4096, 1 << 19
+TILE_COLUMNS, TILE_CELLS = 2048, 1 << 18
+# Columns whose scores set a query's first bound.
+BOUND_COLUMNS = 512
+# Pairs that are scored exactly at once, so that copies of their rows fit it too.
+SCORED_PAIRS = 1024
 DEFAULT_BLOCK_ROWS = None
 
 
@@ -47,8 +51,10 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     widths = np.diff(offsets)
     if widths.min() != widths.max():
         raise ValueError("vectors of unequal width in one search block")
-    values = np.asarray(arr.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
-    return values.reshape(n, int(widths[0]))
+    values = arr.flatten().to_numpy(zero_copy_only=False)
+    # Single precision stays as it is, to take half the memory; scores are double all the same.
+    return values.astype(np.promote_types(values.dtype, np.float32), copy=False).reshape(
+        n, int(widths[0]))
 
 
 def _exact_rows(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -56,19 +62,28 @@ def _exact_rows(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", a, b)
 
 
-def _scores(q: np.ndarray, c: np.ndarray, qi: np.ndarray, ci: np.ndarray) -> np.ndarray:
-    """Exact cosines of pairs of rows, a bounded number of pairs at a time."""
-    out = np.zeros(len(qi))
-    for at in range(0, len(qi), MAX_BLOCK_ROWS):
-        a, b = q[qi[at:at + MAX_BLOCK_ROWS]], c[ci[at:at + MAX_BLOCK_ROWS]]
-        length = np.sqrt(_exact_rows(a, a) * _exact_rows(b, b))
-        np.divide(_exact_rows(a, b), length, out=out[at:at + MAX_BLOCK_ROWS], where=length != 0)
-    return out
+def _scores(q: np.ndarray, c: np.ndarray, qi: np.ndarray, ci: np.ndarray,
+            squares: np.ndarray) -> np.ndarray:
+    """Exact cosines of pairs of rows, a bounded number of pairs at a time.
+
+    ``squares`` holds the product of both rows' squared lengths for each pair.
+    """
+    dots = np.zeros(len(qi))
+    for at in range(0, len(qi), SCORED_PAIRS):
+        pairs = slice(at, at + SCORED_PAIRS)
+        dots[pairs] = _exact_rows(q[qi[pairs]].astype(np.float64, copy=False),
+                                  c[ci[pairs]].astype(np.float64, copy=False))
+    return np.divide(dots, np.sqrt(squares), out=np.zeros(len(qi)), where=squares != 0)
 
 
-def _unit_rows(x: np.ndarray) -> np.ndarray:
-    length = np.sqrt(_exact_rows(x, x))[:, None]
-    return np.divide(x, length, out=np.zeros_like(x), where=length != 0).astype(np.float32)
+def _unit_rows(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows scaled to unit length in single precision, and their squared lengths."""
+    unit, squares = np.zeros(x.shape, np.float32), np.zeros(len(x))
+    for at in range(0, len(x), TILE_COLUMNS):
+        rows = x[at:at + TILE_COLUMNS].astype(np.float64, copy=False)
+        squares[at:at + TILE_COLUMNS] = own = _exact_rows(rows, rows)
+        unit[at:at + TILE_COLUMNS] = rows / np.sqrt(np.where(own == 0, np.inf, own))[:, None]
+    return unit, squares
 
 
 def top_k_block(q: np.ndarray, c_keys: np.ndarray, c: np.ndarray, k: int, times=None,
@@ -83,15 +98,15 @@ def top_k_block(q: np.ndarray, c_keys: np.ndarray, c: np.ndarray, k: int, times=
     Returns ``(query index, rank from 1, corpus key, score)`` arrays ordered
     by query index, then score descending, then corpus key ascending.
 
-    Single-precision scores of small tiles pick the pairs that can be hits; only
-    those are scored exactly.  A query's k-th best score so far rises from tile
-    to tile, so few pairs are left after the first.
+    Single-precision scores of small tiles pick the pairs that can be hits.  A
+    query's k-th best score so far rises from tile to tile, so few pairs are left
+    after the first, and only those that are left at the end are scored exactly.
     """
     order = np.argsort(c_keys, kind="stable")
     c, c_keys = c[order], c_keys[order]
     if times is not None:
         asked, since, until = times[0], times[1][order], times[2][order]
-    q_unit, c_unit = _unit_rows(q), _unit_rows(c)
+    (q_unit, q_squares), (c_unit, c_squares) = _unit_rows(q), _unit_rows(c)
     # Twice the most that rounding can move a single-precision score.
     margin = (q.shape[1] + 4) * np.finfo(np.float32).eps
     width = min(max(TILE_COLUMNS, 4 * k), max(len(c), 1))
@@ -107,12 +122,14 @@ def top_k_block(q: np.ndarray, c_keys: np.ndarray, c: np.ndarray, k: int, times=
         barred, tile = (barred[0][order], barred[1][order]), tile[order]
     for start in range(0, len(q), chunk):
         rows = q_unit[start:start + chunk]
-        least = np.full(len(rows), -2.0, np.float32)  # below every score
+        # The k best scores of each query so far, the lowest first.
+        top = np.full((len(rows), k), -np.inf, np.float32)
         before = None
         if found is not None:
             first, last = np.searchsorted(found[0], (start, start + len(rows)))
             before = tuple(x[first:last] for x in found)
-            _raise(least, before[0] - start, before[2], k, margin)
+            own = before[0] - start
+            top[own, k - 1 - np.arange(len(own)) + np.searchsorted(own, own)] = before[2]
         best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         fresh, waiting = [], 0
         for at in range(0, len(c), width):
@@ -121,38 +138,70 @@ def top_k_block(q: np.ndarray, c_keys: np.ndarray, c: np.ndarray, k: int, times=
                 base = start // chunk * len(c)
                 own = slice(*np.searchsorted(tile, (base + at, base + min(at + width, len(c)))))
                 near[barred[0][own] - start, barred[1][own] - at] = -np.inf
-            if at == 0 and k < near.shape[1]:
-                if times is not None:
-                    when = asked[start:start + chunk, None]
-                    near[(when < since[:width]) | (when >= until[:width])] = -np.inf
-                # Every row tied with the k-th best stays a candidate.
-                kth = np.partition(near, near.shape[1] - k, axis=1)[:, near.shape[1] - k]
-                least = np.maximum(least, kth - margin)
-            qi, ci = np.divmod(np.flatnonzero(near >= least[:, None]), near.shape[1])
+            if at == 0 and times is not None:
+                when = asked[start:start + chunk, None]
+                near[(when < since[:width]) | (when >= until[:width])] = -np.inf
+            some = 0
+            if at == 0 and np.isinf(top[:, 0]).any():
+                # All pairs would be candidates, so the first columns set a bound.
+                some = max(BOUND_COLUMNS, 16 * k)
+                top = _highest(top, near[:, :some])
+            # Every row tied with the k-th best stays a candidate; -2 is below every score.
+            least = np.maximum(top[:, 0] - margin, np.float32(-2))
+            qi, ci = np.divmod(_true_places(near >= least[:, None]), near.shape[1])
+            score = near[qi, ci]
             ci += at
             if times is not None:
                 when = asked[start + qi]
                 valid = (when >= since[ci]) & (when < until[ci])
-                qi, ci = qi[valid], ci[valid]
+                qi, ci, score = qi[valid], ci[valid], score[valid]
             if len(qi):
-                fresh.append((qi, ci, _scores(q[start:start + chunk], c, qi, ci)))
+                fresh.append((qi, ci, score))
                 waiting += len(qi)
-            if waiting > len(rows) * k or at + width >= len(c):
+                new = ci >= some
+                _raise(top, qi[new], score[new])
+            if fresh and (waiting > 8 * len(rows) * k or at + width >= len(c)):
+                qi, ci, score = (np.concatenate(x) for x in zip(*fresh))
+                left = score >= top[qi, 0] - margin
+                qi, ci = qi[left], ci[left]
+                exact = _scores(q[start:start + chunk], c, qi, ci,
+                                q_squares[start + qi] * c_squares[ci])
                 # Columns follow key order, so the column index breaks ties.
-                best = _merge_top_k([best, *fresh], k)
+                best = _merge_top_k([best, (qi, ci, exact)], k)
                 fresh, waiting = [], 0
-                _raise(least, best[0], best[2], k, margin)
         hits = (best[0] + start, c_keys[best[1]], best[2])
-        parts.append(hits if before is None else _merge_top_k([before, hits], k))
+        if before is not None:
+            hits = _merge_top_k([before, hits], k) if len(best[0]) else before
+        parts.append(hits)
     qi, keys, score = (np.concatenate(x) for x in zip(*parts))
     return qi, np.arange(len(qi)) - np.searchsorted(qi, qi) + 1, keys, score
 
 
-def _raise(least: np.ndarray, query: np.ndarray, score: np.ndarray, k: int, margin: float) -> None:
-    """Raise the bound of queries with k hits to the last one's score, less the margin."""
-    full = np.flatnonzero(np.bincount(query, minlength=len(least)) >= k)
-    kth = score[np.searchsorted(query, full, "right") - 1]
-    least[full] = np.maximum(least[full], kth - margin)
+def _true_places(mask: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero``, faster where few values are true."""
+    if mask.size % 8:
+        return np.flatnonzero(mask)
+    eights = np.flatnonzero(mask.reshape(-1).view(np.uint64))
+    row, place = np.nonzero(mask.reshape(-1, 8)[eights])
+    return eights[row] * 8 + place
+
+
+def _highest(top: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Per row, the highest of both, as many as ``top`` has, with the lowest of them first."""
+    more = scores.shape[1]
+    return np.partition(np.concatenate([top, scores], axis=1), more, axis=1)[:, more:].copy()
+
+
+def _raise(top: np.ndarray, query: np.ndarray, score: np.ndarray) -> None:
+    """Put scores, given by ascending query, among the highest of their queries."""
+    if not len(query):
+        return
+    first = np.flatnonzero(np.diff(query, prepend=-1))
+    count = np.diff(np.append(first, len(query)))
+    rows = np.full((len(first), count.max()), -np.inf, np.float32)
+    rows[np.repeat(np.arange(len(first)), count),
+         np.arange(len(query)) - np.repeat(first, count)] = score
+    top[query[first]] = _highest(top[query[first]], rows)
 
 
 def top_k_pruned(q: np.ndarray, c_keys: np.ndarray, c: np.ndarray, k: int):
@@ -163,6 +212,7 @@ def top_k_pruned(q: np.ndarray, c_keys: np.ndarray, c: np.ndarray, k: int):
     its two nearest clusters first, and then only those that can still hold one
     of its k best rows.
     """
+    q, c = q.astype(np.float64, copy=False), c.astype(np.float64, copy=False)
     length = np.sqrt(_exact_rows(c, c))
     unit = c / np.where(length == 0, 1, length)[:, None]
     asked = q / np.maximum(np.sqrt(_exact_rows(q, q)), 1e-300)[:, None]
