@@ -64,9 +64,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``spark.sql.variant.allowDuplicateKeys``.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    doc = F.try_parse_json(F.col("body"))
-    data = F.try_variant_get(doc, "$.data", "variant")
-    elements = F.try_variant_get(doc, "$.data", "array<variant>")
+    # As columns of their own, so that a body is parsed once for all that is read from it.
+    read = messages.withColumn("_doc", F.try_parse_json(F.col("body"))).withColumns({
+        "_data": F.try_variant_get("_doc", "$.data", "variant"),
+        "_elements": F.try_variant_get("_doc", "$.data", "array<variant>")})
+    doc, data, elements = F.col("_doc"), F.col("_data"), F.col("_elements")
     kind = F.schema_of_variant(doc)
     null_element = F.exists(elements, lambda e: F.is_variant_null(e))
     reason = (F.when(doc.isNull(), F.lit("body is not valid JSON"))
@@ -80,14 +82,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         _json_text(e, "product_id").alias("product_id"),
         _json_name(e, "product_name_th").alias("product_name_th"),
         _json_name(e, "product_name_en").alias("product_name_en")))
-    parsed = messages.withColumn("reason", reason)
+    parsed = read.withColumn("reason", reason)
     ok = F.col("reason").isNull()
     products_col = (F.when(ok & data.isNull(), F.array().cast(PRODUCT_TYPE))
                     .when(ok, products))
     return (parsed.withColumn("status", F.when(ok, "ok").otherwise("rejected"))
             .withColumn("products", products_col)
             .withColumn("n_products", F.size("products").cast("int"))
-            .withColumn("n_products", F.when(ok, F.col("n_products"))))
+            .withColumn("n_products", F.when(ok, F.col("n_products")))
+            .drop("_doc", "_data", "_elements"))
 
 
 def split_rejected(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

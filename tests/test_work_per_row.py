@@ -1,8 +1,9 @@
-"""Searches do no step more often than they need to."""
+"""Searches and the queue worker do no step more often than they need to."""
 
 import numpy as np
 
 from khonha.operators import search
+from khonha.streaming.queue import parse_messages
 
 
 def test_few_pairs_are_scored_exactly(monkeypatch):
@@ -20,3 +21,9 @@ def test_few_pairs_are_scored_exactly(monkeypatch):
     assert (keys.reshape(40, 50) == np.argsort(-cosines, axis=1)[:, :50]).all()
     assert np.allclose(score, cosines[qi, keys])
     assert sum(scored) < 1.2 * len(qi)
+
+
+def test_a_message_body_is_parsed_once(spark, capsys):
+    messages = spark.createDataFrame([("m", '{"data": []}')], "message_id string, body string")
+    parse_messages(messages).explain()
+    assert capsys.readouterr().out.lower().count("parsejson(body") == 1
